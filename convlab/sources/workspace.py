@@ -1,0 +1,30 @@
+"""The folder that every machine of the cluster can reach, for checkpoints and unnamed job output."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's part of `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if configured is None and not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="convlab-"))
+    return context.getCheckpointDir()
+
+
+def new_output_folder(spark: SparkSession, job: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once and keep it in the shared folder, where it outlives any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
