@@ -6,3 +6,37 @@ A query that runs a job writes to a fresh folder under `spark.checkpoint.dir`; c
 Where SQL can state a query's result, a constant `<NAME>_SQL` beside it does so in DuckDB's dialect, in the
 plainest way and with no regard for scale. The tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "model_jobs",
+    "raw_log",
+    "labels",
+    "apps",
+    "onehot",
+    "hashing",
+    "saved_models",
+    "evaluation",
+    "estimates",
+    "training",
+    "experiments",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the topic modules, by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
