@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -13,7 +14,7 @@ from convlab.queries import all_queries
 from convlab.session import build_session
 from convlab.sources import files
 from convlab.sources.app_store import FetchPolicy, UrlFetcher
-from convlab.sources.log_files import read_log_files
+from convlab.sources.log_files import open_log_files
 from convlab.sources.outputs import Output
 from convlab.sources.tables import read_table
 from convlab.training.rule import Descent
@@ -31,7 +32,9 @@ def _table(spark: SparkSession, options: Options, name: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, options: Options) -> DataFrame:
-    return read_log_files(spark, options.logs) if options.logs else _table(spark, options, "click_lines")
+    if options.logs:
+        return options.open_inputs.enter_context(open_log_files(spark, options.logs))
+    return _table(spark, options, "click_lines")
 
 
 def _current(spark: SparkSession, options: Options, stored: str, initial: str) -> DataFrame:
@@ -175,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = build_session()
-    options.run(spark, options)
+    with ExitStack() as options.open_inputs:
+        options.run(spark, options)
     if options.out and (latest := Output(spark, options.out).latest()):
         print(f"newest version: {latest.path}")

@@ -21,7 +21,7 @@ def merge_notices(clicks: DataFrame, notices: DataFrame) -> DataFrame:
     install_time = F.when(changed, format_log_time(F.col("_installed_at"))).otherwise(F.col("install_time"))
     label = F.when(changed, 1).otherwise(F.col("label"))
     return (
-        clicks.distinct()
+        clicks.dropDuplicates(["click_id"])
         .join(earliest, "click_id", "left")
         .withColumns({"install_time": install_time, "label": label, "changed": changed})
         .drop("_installed_at")

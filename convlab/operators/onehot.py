@@ -28,6 +28,15 @@ def copies(fields: Sequence[str]) -> Column:
     return F.expr(f"count(*) DIV {len(fields)}")
 
 
+def by_field(column: str, fields: Sequence[str]) -> Column:
+    """When feature pairs are grouped by click again: a numeric column of the pairs, as one array per click.
+
+    Unlike `collect_list`, this has a buffer of fixed size, so the aggregation needs no sort.
+    """
+    elements = ", ".join(f"max(if(field_no = {no}, {column}, NULL))" for no in range(len(fields)))
+    return F.expr(f"array({elements})")
+
+
 def feature_counts(clicks: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The rows (`n`) and `installs` of every feature of labelled clicks."""
     return (
@@ -65,6 +74,5 @@ def encode(clicks: DataFrame, fields: Sequence[str], vocabulary: DataFrame, keep
     Values that the vocabulary lacks are dropped; a click without any known value keeps an empty list.
     """
     indexed = lookup_join(feature_pairs(clicks, fields, keep), vocabulary.select(*FEATURE, "idx"), FEATURE)
-    return indexed.groupBy(*keep).agg(
-        copies(fields).alias("copies"), F.sort_array(F.collect_set("idx")).alias("features")
-    )
+    grouped = indexed.groupBy(*keep).agg(copies(fields).alias("copies"), by_field("idx", fields).alias("features"))
+    return grouped.withColumn("features", F.sort_array(F.array_except("features", F.array(F.lit(None)))))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlab.schema import APP_ATTRIBUTES, ATTRIBUTE_COLUMNS, AppAttribute
+from convlab.schema import APP_ATTRIBUTES, ATTRIBUTE_COLUMNS
 
 OK = "ok"
 INCOMPLETE = "incomplete"
@@ -27,27 +27,30 @@ def is_ok() -> Column:
     return F.col("status") == OK
 
 
-def _nested(body: Column) -> Column:
-    """Parse the body inside a larger document: on its own, `from_json` would ignore text after its end."""
-    document = F.concat(F.lit('{"body":'), body, F.lit(',"ended":true}'))
-    return F.from_json(document, "body struct<results: array<variant>>, ended boolean", _STRICT_JSON)
+def _results(body: Column) -> Column:
+    """The `results` of a valid JSON object, as JSON texts; null for any other body."""
+    # On its own, `from_json` would ignore text after the object's end. Nested, that breaks the document.
+    document = F.concat(F.lit('[{"body":'), body, F.lit(',"ended":true}]'))
+    parsed = F.from_json(document, "array<struct<body: struct<results: array<string>>, ended: boolean>>", _STRICT_JSON)
+    return F.get(F.filter(parsed, lambda wrapper: wrapper["ended"]), 0)["body"]["results"]
 
 
-def _typed(result: Column, attribute: AppAttribute) -> Column:
-    """The attribute if it has the right JSON type. A plain cast would accept "12" for 12, and the reverse."""
-    value = F.try_variant_get(result, f"$.{attribute.response_key}", "variant")
-    accepted = F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[attribute.data_type])
-    return F.when(accepted, value.try_cast(attribute.data_type))
+def _typed(value: Column, data_type: str) -> Column:
+    """The value if it has the right JSON type. A plain cast would accept "12" for 12, and the reverse."""
+    return F.when(F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[data_type]), value.try_cast(data_type))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` by a `status` and the attributes of its first result, which are null unless it is ok."""
     keep = [column for column in responses.columns if column != "body"]
-    results = F.when(F.col("_document.ended"), F.col("_document.body.results"))
-    first = responses.select(*keep, _nested(F.col("body")).alias("_document")).select(
-        *keep, F.array_size(results).alias("_found"), F.get(results, 0).alias("_first")
+    # A result that is a string of JSON text looks like an object in `_results`, but has no keys in the body.
+    has_keys = F.get_json_object("body", f"$.results[0].{APP_ATTRIBUTES[0].response_key}").isNotNull()
+    first = F.from_json(F.get("_results", 0), ", ".join(f"{key} variant" for _, key, _ in APP_ATTRIBUTES))
+    typed = (
+        responses.withColumn("_results", _results(F.col("body")))
+        .withColumns({"_found": F.array_size("_results"), "_first": F.when(has_keys, first)})
+        .withColumns({column: _typed(F.col("_first")[key], data_type) for column, key, data_type in APP_ATTRIBUTES})
     )
-    typed = first.withColumns({each.column: _typed(F.col("_first"), each) for each in APP_ATTRIBUTES})
     status = (
         F.when(F.col("_found").isNull(), ERROR)
         .when(F.col("_found") == 0, NOT_FOUND)

@@ -16,28 +16,27 @@ from convlab.functions.arrays import array_literal
 
 _TARGET_ROWS_PER_RANGE = 4_000_000
 _RANGES_PER_CORE = 4
-_MAX_RANGES = 20_000
+_MAX_RANGES = 2**15
 _SAMPLES_PER_RANGE = 20
 
 
 def with_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add `_range`, a number that never falls along `order`, a list of numeric keys without nulls."""
-    key = F.struct(*(column.alias(f"k{position}") for position, column in enumerate(order)))
-    keys = frame.select(key.alias("key")).select("key.*")
+    """Add `_range`, a number that never falls along `order`, a list of numeric keys without nulls or NaN."""
+    keyed = frame.withColumn("_key", F.struct(*(column.alias(f"k{no}") for no, column in enumerate(order))))
+    keys = keyed.select("_key.*")
     rows = keys.count()
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    ranges = min(_MAX_RANGES, max(_RANGES_PER_CORE * cores, math.ceil(rows / _TARGET_ROWS_PER_RANGE)))
-    sample = sorted(keys.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(rows, 1)), seed=0).collect())
-    cuts = [row.asDict() for row in sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
+    ranges = min(_MAX_RANGES, max(_RANGES_PER_CORE * cores, rows / _TARGET_ROWS_PER_RANGE))
+    depth = math.ceil(math.log2(ranges))
+    sample = sorted(keys.sample(min(1.0, _SAMPLES_PER_RANGE * 2**depth / max(rows, 1)), seed=0).collect())
 
-    # A binary search for the number of cuts at or before the key; `get` is null past the last cut.
-    cut_keys = array_literal(cuts, keys.schema.simpleString())
-    strides = array_literal([2**bit for bit in reversed(range(len(cuts).bit_length()))], "int")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cut_keys, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return frame.withColumn("_range", F.aggregate(strides, F.lit(0), advance))
+    # A binary search, unrolled so that Spark compiles it: each level halves every range at its sample median.
+    ranged = keyed.withColumn("_range", F.lit(0))
+    for level in range(depth if sample else 0):
+        medians = [sample[len(sample) * (2 * no + 1) // 2 ** (level + 1)].asDict() for no in range(2**level)]
+        in_upper_half = array_literal(medians, keys.schema.simpleString())[F.col("_range")] <= F.col("_key")
+        ranged = ranged.withColumn("_range", 2 * F.col("_range") + in_upper_half.cast("int"))
+    return ranged.drop("_key")
 
 
 def running_totals(
@@ -47,7 +46,7 @@ def running_totals(
 
     `order` ascends, and its keys together should be unique within a group.
     """
-    sort_keys = {f"_key{position}": column for position, column in enumerate(order)}
+    sort_keys = {f"_sort{position}": column for position, column in enumerate(order)}
     rows = with_ranges(frame, order).withColumns({**sort_keys, **amounts})
     totals = [f"{name}_total" for name in amounts]
 

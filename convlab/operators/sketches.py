@@ -6,50 +6,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlab.functions.arrays import array_literal
-from convlab.operators.onehot import feature_pairs
 from convlab.operators.sampling import is_install
 
-# A reported percentile is off by at most one part in this many of its group's rows.
+# A percentile from a sketch is off by at most one part in this many of the sketch's rows.
 _QUANTILE_ACCURACY = 10_000
-# Each label's scores are stood in for by this many percentiles, which moves the AUC by under 0.001.
+# This many percentiles stand in for a sketch's scores. Together the two move any share by under 0.0004.
 _SUMMARY_POINTS = 2_000
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_COUNT_BITS = 14
 # Counts are off by at most 0.05% of the rows.
 _TRACKED_VALUES = 4_096
-_SKETCH_MERGERS = 64
+_TASKS_PER_MERGER = 512
 
 
-def _percentiles(fractions: Sequence[float]) -> Column:
-    return F.percentile_approx("p", array_literal(fractions, "double"), _QUANTILE_ACCURACY)
+def _merger() -> Column:
+    """A key under which the tasks' sketches are merged first, so that no task merges all those of a group."""
+    return F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGER}").alias("merger")
 
 
-def score_quantiles(scores: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """A score of each group at about each of `percents`, beside the group's exact size."""
-    groups = scores.groupBy(*by).agg(
-        F.count("*").alias("n"), _percentiles([percent / 100 for percent in percents]).alias("p")
+def _summary_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Scores `p` whose `weight`s follow their group's distribution and add up to its size in points.
+
+    A size in points is the number of rows times `_SUMMARY_POINTS`, which keeps all sums exact.
+    """
+    middles = array_literal([(point + 0.5) / _SUMMARY_POINTS for point in range(_SUMMARY_POINTS)], "double")
+    return (
+        scores.select(*by, "p", _merger())
+        .groupBy(*by, "merger")
+        .agg(F.count("*").alias("weight"), F.percentile_approx("p", middles, _QUANTILE_ACCURACY).alias("points"))
+        .select(*by, "weight", F.explode("points").alias("p"))
     )
-    points = F.arrays_zip(array_literal(percents, "int").alias("pct"), "p")
-    return groups.select(*by, "n", F.inline(points)).select(*by, "pct", "n", "p")
 
 
-def _summary_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ROC segments of equally spaced percentiles of each label's scores: a few thousand per group.
+def score_quantiles(scores: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """A score of each group at about each of `percents` (1 to 100), beside the group's exact size."""
+    group = Window.partitionBy(*by)
+    points = _summary_points(scores, by).groupBy(*by, "p").agg(F.sum("weight").alias("weight"))
+    points = points.withColumns({"upto": F.sum("weight").over(group.orderBy("p")), "all": F.sum("weight").over(group)})
+    below, upto = (F.col("upto") - F.col("weight")) / F.col("all"), F.col("upto") / F.col("all")
+    reached = F.filter(array_literal(percents, "int"), lambda pct: (below < pct / 100) & (pct / 100 <= upto))
+    return points.select(*by, F.explode(reached).alias("pct"), F.expr(f"all DIV {_SUMMARY_POINTS} AS n"), "p")
 
-    A segment ends at (`fpr`, `tpr`) after moving `run` to the right and `rise` up. The shares are counted
-    in summary points, so they add up exactly.
-    """
-    middles = [(point + 0.5) / _SUMMARY_POINTS for point in range(_SUMMARY_POINTS)]
-    points = (
-        scores.groupBy(*by, "label")
-        .agg(F.count("*").alias("rows"), _percentiles(middles).alias("points"))
-        .select(*by, "label", "rows", F.explode("points").alias("p"))
-    )
-    segments = points.groupBy(*by, "p").agg(
-        F.count_if(is_install()).alias("rise"),
-        F.count_if(~is_install()).alias("run"),
-        F.max(F.when(is_install(), F.col("rows")).otherwise(0)).alias("installs"),
-        F.max(F.when(~is_install(), F.col("rows")).otherwise(0)).alias("others"),
+
+def _summary_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ROC segments of the summary. Each moves `run` right and `rise` up, to end at (`fp`, `tp`)."""
+    segments = (
+        _summary_points(scores, [*by, "label"])
+        .groupBy(*by, "p")
+        .agg(
+            F.sum(F.when(is_install(), F.col("weight")).otherwise(0)).alias("rise"),
+            F.sum(F.when(~is_install(), F.col("weight")).otherwise(0)).alias("run"),
+        )
     )
     so_far = Window.partitionBy(*by).orderBy(F.desc("p"))
     return segments.withColumns({"tp": F.sum("rise").over(so_far), "fp": F.sum("run").over(so_far)})
@@ -57,40 +64,55 @@ def _summary_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def approximate_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact `n` and `installs`, and `auc` to within 0.001, however the scores tie or crowd."""
-    totals = _summary_curve(scores, by).groupBy(*by)
     area = F.sum(F.col("run") * (F.col("tp") - F.col("rise") / 2))
-    return totals.agg(
-        (F.max("installs") + F.max("others")).alias("n"),
-        F.max("installs").alias("installs"),
-        F.try_divide(area, F.max("tp") * F.max("fp")).alias("auc"),
+    square = F.max("tp").cast("double") * F.max("fp")
+    return (
+        _summary_curve(scores, by)
+        .groupBy(*by)
+        .agg(
+            F.expr(f"max(tp + fp) DIV {_SUMMARY_POINTS}").alias("n"),
+            F.expr(f"max(tp) DIV {_SUMMARY_POINTS}").alias("installs"),
+            F.try_divide(F.least(area, square), square).alias("auc"),
+        )
     )
 
 
 def approximate_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `tpr` at each whole `fpr_percent`, for the groups that have both labels."""
-    per_percent = _SUMMARY_POINTS // 100
-    first = F.ceil((F.col("fp") - F.col("run")) / per_percent).cast("int")
-    last = F.floor(F.col("fp") / per_percent).cast("int")
-    crossings = (
+    group = Window.partitionBy(*by)
+    segments = (
         _summary_curve(scores, by)
-        .where((F.col("run") > 0) & (first <= last) | (F.col("fp") == _SUMMARY_POINTS))
-        .withColumn("fpr_percent", F.explode(F.sequence(first, last)))
+        .withColumns({"installs": F.sum("rise").over(group), "others": F.sum("run").over(group)})
+        .where("installs > 0 AND others > 0")
+    )
+    # Each segment gives its height at every whole percent that it touches; the highest one counts.
+    first, last = F.expr("(100 * (fp - run) + others - 1) DIV others"), F.expr("100 * fp DIV others")
+    touched = segments.withColumn("percent", F.explode(F.when(first <= last, F.sequence(first, last))))
+    still_to_go = F.expr("coalesce(try_divide(100 * fp - percent * others, 100 * run), 0)")
+    tpr = F.max((F.col("tp") - F.col("rise") * still_to_go) / F.col("installs"))
+    return touched.groupBy(*by, F.col("percent").cast("int").alias("fpr_percent")).agg(tpr.alias("tpr"))
+
+
+def _field_sketches(clicks: DataFrame, fields: Sequence[str], by: Sequence[str], sketch_of: str) -> DataFrame:
+    """Per `field_no`, group and merger: its `rows`, and the `sketch` that the SQL `sketch_of` makes of `{value}`.
+
+    The fields are sketched side by side and unpivoted afterwards. With a key per field, there would be more
+    groups than Spark keeps sketches for before it falls back to sorting all the rows.
+    """
+    sketches = ", ".join(sketch_of.format(value=f"coalesce(`{field}`, '')") for field in fields)
+    return (
+        clicks.select(*fields, *by, _merger())
+        .groupBy(*by, "merger")
+        .agg(F.count("*").alias("rows"), F.expr(f"array({sketches})").alias("sketches"))
+        .select(*by, "rows", F.posexplode("sketches").alias("field_no", "sketch"))
     )
-    remaining = F.try_divide(F.col("fp") - F.col("fpr_percent") * per_percent, "run")
-    height = F.col("tp") - F.col("rise") * F.coalesce(remaining, F.lit(0.0))
-    curve = crossings.groupBy(*by, "fpr_percent").agg((F.max(height) / _SUMMARY_POINTS).alias("tpr"))
-    has_installs = F.max("tpr").over(Window.partitionBy(*by)) > 0
-    return curve.withColumn("_keep", has_installs).where("_keep").drop("_keep")
 
 
 def vocabulary_growth(clicks: DataFrame, fields: Sequence[str], day: str) -> DataFrame:
     """About how many distinct values (`levels`) each field has had up to and including each `day`."""
-    daily = (
-        feature_pairs(clicks, fields, [day])
-        .groupBy("field_no", day)
-        # The sketch skips empty text, which is a category here, so it is fed hashes.
-        .agg(F.hll_sketch_agg(F.xxhash64("field_value"), _DISTINCT_COUNT_BITS).alias("sketch"))
-    )
+    # The sketch skips empty text, which is a category here, so it is fed hashes.
+    partial = _field_sketches(clicks, fields, [day], f"hll_sketch_agg(xxhash64({{value}}), {_DISTINCT_COUNT_BITS})")
+    daily = partial.groupBy("field_no", day).agg(F.hll_union_agg("sketch").alias("sketch"))
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("field_no").orderBy(day))
     return daily.select("field_no", day, F.hll_sketch_estimate(so_far).alias("levels"))
 
@@ -99,23 +121,12 @@ def frequent_features(clicks: DataFrame, fields: Sequence[str], min_share: float
     """The values that at least about `min_share` of the rows hold in a field, with estimated counts `n`."""
     if not 0.001 <= min_share <= 1:
         raise ValueError(f"min_share must lie from 0.001 to 1, not {min_share}")
-    # The tasks' sketches are merged in two stages, so that no task has to merge all those of a field.
-    merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
-    partial = (
-        feature_pairs(clicks, fields, [merger])
-        .groupBy("field_no", "merger")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(field_value, {_TRACKED_VALUES})").alias("sketch"),
-        )
-    )
-    merged = partial.groupBy("field_no").agg(
-        F.sum("rows").alias("rows"),
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES})").alias("sketch"),
-    )
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")
+    partial = _field_sketches(clicks, fields, [], f"approx_top_k_accumulate({{value}}, {_TRACKED_VALUES})")
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {int(2 / min_share)})"
     return (
-        merged.select("field_no", "rows", F.inline(candidates).alias("field_value", "n"))
+        partial.groupBy("field_no")
+        .agg(F.sum("rows").alias("rows"), F.expr(top).alias("top"))
+        .select("field_no", "rows", F.inline("top").alias("field_value", "n"))
         .where(F.col("n") >= min_share * F.col("rows"))
         .drop("rows")
     )

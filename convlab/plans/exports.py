@@ -36,7 +36,7 @@ def export_training_sets(
     lines: DataFrame, output: Output, split: Split = HALVES, width: int = HASH_WIDTH
 ) -> DataFrame:
     """Write and return `examples`: labels with hashed `pyspark.ml` vectors, in one folder per split."""
-    clicks = split.assign(parse_clicks(spread(lines)), "line_id")
+    clicks = split.assign(parse_clicks(spread(lines, "line_id")), "line_id")
     encoded = hashed.encode(clicks, ["line_id", "split", F.col("label").cast("double")], width=width)
     with output.commit() as version:
         version.write("rejected", rejected_lines(lines))
@@ -45,7 +45,7 @@ def export_training_sets(
 
 def score_lines(lines: DataFrame, weights: DataFrame, output: Output, width: int = HASH_WIDTH) -> DataFrame:
     """Write and return `scores`: the probability of each line, labelled or not, under every hashed model."""
-    examples = hashed.encode(parse_clicks(spread(lines), labelled=False), ["line_id"], width=width)
+    examples = hashed.encode(parse_clicks(spread(lines, "line_id"), labelled=False), ["line_id"], width=width)
     with output.commit() as version:
         version.write("rejected", rejected_lines(lines, labelled=False))
         return version.write("scores", score_hashed(examples, weights, width).drop("margin"))

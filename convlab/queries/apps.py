@@ -7,6 +7,7 @@ from convlab.operators.responses import parse_responses
 from convlab.operators.sampling import labelled
 from convlab.plans.apps import upsert_catalog
 from convlab.queries import sql_parts as sql
+from convlab.queries.inputs import all_clicks
 from convlab.schema import ATTRIBUTE_COLUMNS
 from convlab.sources.outputs import fresh_output
 from convlab.sources.tables import read_table
@@ -23,7 +24,7 @@ PARSE_LOOKUP_JSON_SQL = f"SELECT * EXCLUDE (fetched_at) FROM {sql.RESPONSES}"
 def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the status and attributes of its app's newest response."""
     apps = enrichment.apps_from_responses(read_table(spark, data_dir, "app_lookups"))
-    enriched = enrichment.enrich(read_table(spark, data_dir, "ad_clicks"), apps)
+    enriched = enrichment.enrich(all_clicks(spark, data_dir), apps)
     return enriched.select("click_id", "app_id", "status", *ATTRIBUTE_COLUMNS)
 
 
@@ -36,7 +37,7 @@ FROM ad_clicks LEFT JOIN {sql.NEWEST_RESPONSES} USING (app_id)
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dropping failed lookups loses, and whether the loss shifts the install rate."""
     apps = enrichment.apps_from_responses(read_table(spark, data_dir, "app_lookups"))
-    return enrichment.coverage(labelled(read_table(spark, data_dir, "ad_clicks")), apps)
+    return enrichment.coverage(labelled(all_clicks(spark, data_dir)), apps)
 
 
 LOOKUP_COVERAGE_SQL = f"""
@@ -49,7 +50,7 @@ FROM ad_clicks LEFT JOIN {sql.NEWEST_RESPONSES} USING (app_id) WHERE label IN (0
 def install_rate_by_app_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The install rate per value of each catalog attribute, to see which are worth being features."""
     apps = enrichment.apps_from_catalog(read_table(spark, data_dir, "app_catalog"))
-    return enrichment.rates_by_attribute(labelled(read_table(spark, data_dir, "ad_clicks")), apps)
+    return enrichment.rates_by_attribute(labelled(all_clicks(spark, data_dir)), apps)
 
 
 INSTALL_RATE_BY_APP_ATTRIBUTE_SQL = " UNION ALL ".join(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from convlab.operators import metrics, roc
 from convlab.queries import sql_parts as sql
-from convlab.queries.inputs import usable_scores
+from convlab.queries.inputs import all_clicks, usable_scores
 from convlab.sources.tables import read_table
 
 _GROUP = ["model", "split"]
@@ -106,7 +106,7 @@ FROM {_RANKED} AS ranked GROUP BY 1, 2, 3
 def per_app_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's held-out loss and AUC per advertised app, to find where it fails."""
     held_out = usable_scores(spark, data_dir).where("split = 'validation'")
-    return metrics.evaluate_by_field(held_out, read_table(spark, data_dir, "ad_clicks"), "app_id").drop("mean_p")
+    return metrics.evaluate_by_field(held_out, all_clicks(spark, data_dir), "app_id").drop("mean_p")
 
 
 PER_APP_METRICS_SQL = f"""

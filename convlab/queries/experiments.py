@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from convlab.operators.sampling import labelled
 from convlab.queries import sql_parts as sql
 from convlab.queries.hashing import COMPARED_WIDTHS
-from convlab.queries.inputs import all_clicks
+from convlab.queries.inputs import spread_clicks
 from convlab.schema import CLICK_FIELDS, LEAK_FREE_FIELDS, TIMELESS_FIELDS
 from convlab.training import experiments
 
@@ -26,7 +26,7 @@ def _held_out_sql(columns: str, runs: str, split: str = "split", features: str =
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the label leak is worth: the same model with and without the time fields."""
-    results = experiments.compare_feature_sets(labelled(all_clicks(spark, data_dir)), "click_id", FEATURE_SETS)
+    results = experiments.compare_feature_sets(labelled(spread_clicks(spark, data_dir)), "click_id", FEATURE_SETS)
     return results.select("feature_set", "log_loss", "auc")
 
 
@@ -41,7 +41,7 @@ COMPARE_FEATURE_SETS_SQL = _held_out_sql(
 
 def field_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields matter: the model retrained without each one in turn."""
-    results = experiments.field_ablation(labelled(all_clicks(spark, data_dir)), "click_id")
+    results = experiments.field_ablation(labelled(spread_clicks(spark, data_dir)), "click_id")
     return results.select("dropped", "log_loss", "auc")
 
 
@@ -54,7 +54,7 @@ FIELD_ABLATION_SQL = _held_out_sql(
 
 def bucket_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What collisions cost: the model at several vector widths."""
-    results = experiments.width_sweep(labelled(all_clicks(spark, data_dir)), "click_id", COMPARED_WIDTHS)
+    results = experiments.width_sweep(labelled(spread_clicks(spark, data_dir)), "click_id", COMPARED_WIDTHS)
     return results.select("width", "log_loss", "auc")
 
 
@@ -65,7 +65,7 @@ BUCKET_COUNT_SWEEP_SQL = _held_out_sql(
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether less data would do: the model on growing shares of the log, against one held-out half."""
-    results = experiments.learning_curve(labelled(all_clicks(spark, data_dir)), "click_id", TRAINING_SHARES)
+    results = experiments.learning_curve(labelled(spread_clicks(spark, data_dir)), "click_id", TRAINING_SHARES)
     return results.select("per_mille", "train_rows", "log_loss", "auc")
 
 
@@ -78,7 +78,7 @@ LEARNING_CURVE_SQL = _held_out_sql(
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the metrics vary: the model on five folds, with every click held out once."""
-    return experiments.cross_validation(labelled(all_clicks(spark, data_dir)), "click_id").drop("train_rows")
+    return experiments.cross_validation(labelled(spread_clicks(spark, data_dir)), "click_id").drop("train_rows")
 
 
 CROSS_VALIDATION_SQL = _held_out_sql(
@@ -88,7 +88,7 @@ CROSS_VALIDATION_SQL = _held_out_sql(
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model as it would be used: trained on all earlier deliveries and tested on the next week."""
-    return experiments.weekly_backtest(labelled(all_clicks(spark, data_dir)), "received_at").drop("train_rows")
+    return experiments.weekly_backtest(labelled(spread_clicks(spark, data_dir)), "received_at").drop("train_rows")
 
 
 _WEEK = "date_trunc('week', received_at)::DATE"

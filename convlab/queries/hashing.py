@@ -8,7 +8,7 @@ from convlab.operators import hashed
 from convlab.operators.enrichment import apps_from_catalog, with_attribute_fields
 from convlab.operators.fields import ascii_merges
 from convlab.queries import sql_parts as sql
-from convlab.queries.inputs import all_clicks
+from convlab.queries.inputs import all_clicks, spread_clicks
 from convlab.schema import CLICK_FIELDS, ENRICHED_FIELDS, HASH_WIDTH, LEAK_FREE_FIELDS
 from convlab.sources.tables import read_table
 
@@ -22,7 +22,7 @@ _NUMBERED_TOKENS = f"""(
 def feature_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position-prefixed ASCII token of every field that does not leak the label."""
     tokens = F.posexplode(positional_tokens(LEAK_FREE_FIELDS)).alias("token_no", "token")
-    return all_clicks(spark, data_dir).select("click_id", tokens)
+    return spread_clicks(spark, data_dir).select("click_id", tokens)
 
 
 FEATURE_TOKENS_SQL = f"SELECT click_id, token_no, token FROM {_NUMBERED_TOKENS}"
@@ -44,7 +44,7 @@ QUALIFY stripped <> field_value
 
 def ambiguous_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that two fields share for want of a separator; no number of buckets can part them."""
-    return hashed.ambiguous_tokens(all_clicks(spark, data_dir), LEAK_FREE_FIELDS)
+    return hashed.ambiguous_tokens(spread_clicks(spark, data_dir), LEAK_FREE_FIELDS)
 
 
 AMBIGUOUS_TOKENS_SQL = f"""
@@ -60,7 +60,7 @@ FROM sources AS low JOIN sources AS high USING (token) WHERE low.token_no < high
 def hash_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct token with its bucket at the standard width and at one that is no power of two."""
     tokens = positional_tokens(LEAK_FREE_FIELDS)
-    return hashed.token_buckets(all_clicks(spark, data_dir), tokens, [HASH_WIDTH, 1000])
+    return hashed.token_buckets(spread_clicks(spark, data_dir), tokens, [HASH_WIDTH, 1000])
 
 
 HASH_MAPPING_SQL = f"""
@@ -75,7 +75,7 @@ FROM (SELECT unnest(list_distinct({sql.tokens()})) AS token FROM ad_clicks) GROU
 def hash_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens share a bucket at several widths, to choose the number of buckets."""
     tokens = positional_tokens(LEAK_FREE_FIELDS)
-    return hashed.collision_report(all_clicks(spark, data_dir), tokens, COMPARED_WIDTHS)
+    return hashed.collision_report(spread_clicks(spark, data_dir), tokens, COMPARED_WIDTHS)
 
 
 HASH_COLLISION_REPORT_SQL = f"""
@@ -102,7 +102,7 @@ def _bucket_counts_sql(clicks: str, tokens: str) -> str:
 
 def hash_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct click as counts in hash buckets, without the install time."""
-    return _bucket_counts(all_clicks(spark, data_dir), positional_tokens(LEAK_FREE_FIELDS))
+    return _bucket_counts(spread_clicks(spark, data_dir), positional_tokens(LEAK_FREE_FIELDS))
 
 
 HASH_ENCODE_SQL = _bucket_counts_sql(sql.DISTINCT_CLICKS, sql.tokens())
@@ -110,7 +110,7 @@ HASH_ENCODE_SQL = _bucket_counts_sql(sql.DISTINCT_CLICKS, sql.tokens())
 
 def named_hash_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `hash_encode` with `name=value` tokens, which keep every script and never mix up two fields."""
-    return _bucket_counts(all_clicks(spark, data_dir), named_tokens(LEAK_FREE_FIELDS))
+    return _bucket_counts(spread_clicks(spark, data_dir), named_tokens(LEAK_FREE_FIELDS))
 
 
 NAMED_HASH_ENCODE_SQL = _bucket_counts_sql(
@@ -121,7 +121,7 @@ NAMED_HASH_ENCODE_SQL = _bucket_counts_sql(
 def enriched_hash_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `hash_encode` with the app's catalog attributes in place of the times, for fully known apps."""
     apps = apps_from_catalog(read_table(spark, data_dir, "app_catalog"))
-    clicks = with_attribute_fields(all_clicks(spark, data_dir), apps)
+    clicks = with_attribute_fields(spread_clicks(spark, data_dir), apps)
     return _bucket_counts(clicks, positional_tokens(ENRICHED_FIELDS))
 
 

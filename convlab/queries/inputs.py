@@ -9,18 +9,23 @@ from convlab.sources.tables import read_table, spread
 
 
 def all_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of `ad_clicks`, spread over the cores for work on all its fields."""
-    return spread(read_table(spark, data_dir, "ad_clicks"))
+    """Every row of `ad_clicks`."""
+    return read_table(spark, data_dir, "ad_clicks")
 
 
-def split_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled clicks, with a `split` into train and validation halves."""
-    return HALVES.assign(labelled(all_clicks(spark, data_dir)), "click_id")
+def spread_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of `ad_clicks`, spread over the cores for queries that hash or encode all its fields."""
+    return spread(all_clicks(spark, data_dir), "_metadata.row_index")
+
+
+def in_halves(clicks: DataFrame) -> DataFrame:
+    """The labelled clicks, with a `split` into train and validation."""
+    return HALVES.assign(labelled(clicks), "click_id")
 
 
 def hashed_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `label` and hashed `features` of every labelled click."""
-    return hashed.encode(labelled(all_clicks(spark, data_dir)), ["label"])
+    return hashed.encode(labelled(spread_clicks(spark, data_dir)), ["label"])
 
 
 def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:

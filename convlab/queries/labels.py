@@ -8,6 +8,7 @@ from convlab.operators.metrics import with_baseline
 from convlab.operators.sampling import EXPERIMENT_SPLITS, HALVES, install_rates, labelled
 from convlab.plans.ingest import merge_late_installs
 from convlab.queries import sql_parts as sql
+from convlab.queries.inputs import all_clicks
 from convlab.sources.outputs import fresh_output
 from convlab.sources.tables import read_table
 
@@ -15,7 +16,7 @@ from convlab.sources.tables import read_table
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of every click in each of the three standard experiments."""
     parts = (split.part("click_id").alias(f"split_{split.seed}") for split in EXPERIMENT_SPLITS)
-    return read_table(spark, data_dir, "ad_clicks").select("click_id", *parts)
+    return all_clicks(spark, data_dir).select("click_id", *parts)
 
 
 RANDOM_SPLIT_SQL = f"""
@@ -27,7 +28,7 @@ FROM ad_clicks
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The install rate in each split of each standard experiment, to see that the splits are alike."""
-    clicks = labelled(read_table(spark, data_dir, "ad_clicks"))
+    clicks = labelled(all_clicks(spark, data_dir))
     return sampling.class_balance(clicks, "click_id", EXPERIMENT_SPLITS)
 
 
@@ -40,7 +41,7 @@ CLASS_BALANCE_SQL = " UNION ALL ".join(
 
 def baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss of always predicting the training install rate: what any model has to beat."""
-    clicks = HALVES.assign(labelled(read_table(spark, data_dir, "ad_clicks")), "click_id")
+    clicks = HALVES.assign(labelled(all_clicks(spark, data_dir)), "click_id")
     return with_baseline(install_rates(clicks, ["split"])).select("split", "n", "train_rate", "baseline_log_loss")
 
 
@@ -53,7 +54,7 @@ GROUP BY split, train_rate
 
 def late_install_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clicks with late installs merged in, and show each one's label and whether it changed."""
-    clicks, notices = read_table(spark, data_dir, "ad_clicks"), read_table(spark, data_dir, "late_installs")
+    clicks, notices = all_clicks(spark, data_dir), read_table(spark, data_dir, "late_installs")
     merged = merge_late_installs(clicks, notices, fresh_output(spark, "merged-clicks"))
     return merged.select("click_id", "label", "install_time", "changed")
 
@@ -69,8 +70,8 @@ FROM (
 
 
 def install_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours from click to install, to judge how long to wait before calling a click a non-install."""
-    return delay_profile(read_table(spark, data_dir, "ad_clicks"), read_table(spark, data_dir, "late_installs"))
+    """Hours from click to install, to decide how long to wait before calling a click a non-install."""
+    return delay_profile(all_clicks(spark, data_dir), read_table(spark, data_dir, "late_installs"))
 
 
 INSTALL_DELAY_PROFILE_SQL = f"""

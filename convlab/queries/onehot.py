@@ -7,10 +7,9 @@ from convlab.operators import fields, onehot
 from convlab.operators.sampling import TRAIN, in_split, labelled
 from convlab.plans.vocabulary import append_deliveries, store_vocabulary
 from convlab.queries import sql_parts as sql
-from convlab.queries.inputs import all_clicks, split_clicks
+from convlab.queries.inputs import all_clicks, in_halves, spread_clicks
 from convlab.schema import CLICK_FIELDS
 from convlab.sources.outputs import fresh_output
-from convlab.sources.tables import read_table
 
 _PAIRS = sql.feature_pairs("ad_clicks")
 _SPLIT_PAIRS = sql.feature_pairs(sql.SPLIT_CLICKS)
@@ -18,7 +17,7 @@ _SPLIT_PAIRS = sql.feature_pairs(sql.SPLIT_CLICKS)
 
 def feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per click and field."""
-    return onehot.feature_pairs(read_table(spark, data_dir, "ad_clicks"), CLICK_FIELDS, ["click_id"])
+    return onehot.feature_pairs(all_clicks(spark, data_dir), CLICK_FIELDS, ["click_id"])
 
 
 FEATURE_PAIRS_SQL = f"SELECT click_id, field_no, field_value FROM {_PAIRS}"
@@ -26,7 +25,7 @@ FEATURE_PAIRS_SQL = f"SELECT click_id, field_no, field_value FROM {_PAIRS}"
 
 def distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the training clicks, with its rows and installs."""
-    return onehot.feature_counts(split_clicks(spark, data_dir).where(in_split(TRAIN)), CLICK_FIELDS)
+    return onehot.feature_counts(in_halves(all_clicks(spark, data_dir)).where(in_split(TRAIN)), CLICK_FIELDS)
 
 
 DISTINCT_FEATURES_SQL = f"""
@@ -49,7 +48,7 @@ GROUP BY ROLLUP (features.field_no)
 
 def unseen_feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how much of the validation data a training vocabulary would not recognise."""
-    return fields.unseen_rates(split_clicks(spark, data_dir), CLICK_FIELDS)
+    return fields.unseen_rates(in_halves(all_clicks(spark, data_dir)), CLICK_FIELDS)
 
 
 UNSEEN_FEATURE_RATES_SQL = f"""
@@ -62,7 +61,7 @@ WHERE split = 'validation' GROUP BY field_no
 
 def label_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields are filled only after an install, and so give the label away."""
-    return fields.leak_scan(labelled(read_table(spark, data_dir, "ad_clicks")), CLICK_FIELDS)
+    return fields.leak_scan(labelled(all_clicks(spark, data_dir)), CLICK_FIELDS)
 
 
 LABEL_LEAK_SCAN_SQL = f"""
@@ -78,7 +77,7 @@ FROM {_SPLIT_PAIRS} GROUP BY field_no
 
 def single_field_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each field alone predicts held-out installs: useless fields and too good ones stand out."""
-    return fields.single_field_auc(split_clicks(spark, data_dir), CLICK_FIELDS)
+    return fields.single_field_auc(in_halves(all_clicks(spark, data_dir)), CLICK_FIELDS)
 
 
 SINGLE_FIELD_AUC_SQL = f"""
@@ -93,14 +92,14 @@ SELECT field_no, if(mean_p IS NULL, NULL, auc) AS auc FROM {sql.metrics("rates",
 
 def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vocabulary of the training clicks: one index without gaps over the values of all fields."""
-    train = split_clicks(spark, data_dir).where(in_split(TRAIN))
+    train = in_halves(all_clicks(spark, data_dir)).where(in_split(TRAIN))
     return store_vocabulary(train, fresh_output(spark, "vocabulary"))
 
 
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct labelled click as the indices of its features in the stored training vocabulary."""
     vocabulary, keep = onehot_vocabulary(spark, data_dir), ["click_id", "split", "label"]
-    return onehot.encode(split_clicks(spark, data_dir), CLICK_FIELDS, vocabulary, keep).select(
+    return onehot.encode(in_halves(spread_clicks(spark, data_dir)), CLICK_FIELDS, vocabulary, keep).select(
         *keep,
         F.lit(vocabulary.count()).cast("bigint").alias("width"),
         F.size("features").alias("active"),

@@ -9,7 +9,7 @@ from convlab.plans.ingest import quarantine_lines
 from convlab.queries import sql_parts as sql
 from convlab.schema import CLICK_FIELDS
 from convlab.sources.outputs import fresh_output
-from convlab.sources.tables import read_table, spread
+from convlab.sources.tables import read_table
 
 
 def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ SELECT line_id, log_file, line FROM click_lines WHERE {sql.draw("line_id")} < fl
 def enriched_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log with seven app attributes after each line, without the lines whose lookup failed."""
     log, responses = read_table(spark, data_dir, "click_lines"), read_table(spark, data_dir, "app_lookups")
-    return export_enriched_log(spread(log), responses, fresh_output(spark, "enriched-log"))
+    return export_enriched_log(log, responses, fresh_output(spark, "enriched-log"))
 
 
 ENRICHED_LOG_EXPORT_SQL = f"""

@@ -7,7 +7,7 @@ from convlab.operators import hashed, scoring
 from convlab.operators.metrics import evaluate
 from convlab.plans.exports import score_lines
 from convlab.queries import sql_parts as sql
-from convlab.queries.inputs import all_clicks, hashed_examples
+from convlab.queries.inputs import hashed_examples, spread_clicks
 from convlab.schema import LEAK_FREE_FIELDS
 from convlab.sources.outputs import fresh_output
 from convlab.sources.tables import read_table
@@ -15,7 +15,7 @@ from convlab.sources.tables import read_table
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin and install probability of each distinct click under every saved model."""
-    examples = hashed.encode(all_clicks(spark, data_dir), ["click_id"]).distinct()
+    examples = hashed.encode(spread_clicks(spark, data_dir), ["click_id"]).distinct()
     return scoring.score_hashed(examples, read_table(spark, data_dir, "model_weights"))
 
 
@@ -62,7 +62,7 @@ SELECT model, 0, -1, coalesce(max(weight) FILTER (idx = -1), 0) FROM model_weigh
 def extreme_weight_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens behind the five lowest and five highest weights of every saved model."""
     weights = read_table(spark, data_dir, "model_weights")
-    return scoring.extreme_tokens(weights, all_clicks(spark, data_dir), positional_tokens(LEAK_FREE_FIELDS))
+    return scoring.extreme_tokens(weights, spread_clicks(spark, data_dir), positional_tokens(LEAK_FREE_FIELDS))
 
 
 EXTREME_WEIGHT_TOKENS_SQL = f"""

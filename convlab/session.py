@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over loopback TCP, each Python task waits for a delayed acknowledgement, which adds up over many short passes.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if sys.platform == "linux" else {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the choice is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("convlab").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("convlab").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

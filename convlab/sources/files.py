@@ -1,22 +1,24 @@
 """Small-file operations on any file system that the session can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under `folder` that match a glob pattern."""
-    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    file_system, path = resolve(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is an error."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())

@@ -1,24 +1,27 @@
 """Raw click logs: a flat folder of text files, gzipped or not, with one record per line."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convlab.operators.joins import lookup_join
-from convlab.sources.workspace import new_output_folder
+from convlab.sources.workspace import materialize, scratch_copy
 
 _SPLIT = ["log_file", "split_start"]
 
 
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line as (`line_id`, `log_file`, `line_no`, `line`).
+def open_log_files(spark: SparkSession, folder: str) -> AbstractContextManager[DataFrame]:
+    """Every line as (`line_id`, `log_file`, `line_no`, `line`), for the length of a `with` block.
 
     `line_id` runs through the files in order of their names, so it lasts as long as new files sort last.
     """
-    return number_lines(_with_origin(spark.read.text(folder)), across_files=True)
+    return numbered_lines(_with_origin(spark.read.text(folder)), across_files=True)
 
 
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of each file once, as files appear. Pass each micro-batch to `number_lines`."""
+    """The lines of each file once, as files appear. Pass each micro-batch to `numbered_lines`."""
     return _with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
 
 
@@ -32,26 +35,27 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame, across_files: bool = False) -> DataFrame:
+@contextmanager
+def numbered_lines(text: DataFrame, across_files: bool = False) -> Iterator[DataFrame]:
     """Give freshly read lines their `line_no`, counted from 1 in each file.
 
-    One task reads each split in order, so a running number minus its first value in the split is the
-    line's place there; nothing is sorted. The lines are first copied to Parquet. That fixes the running
-    numbers, and leaves a large gzip file in a form that many tasks can read.
+    One task reads each split in order, so a running number needs only a shift per split to become the line
+    number; nothing is sorted. The lines are first copied. That fixes the running numbers, unpacks each gzip
+    file only once, and lets many tasks share the work on a large one.
     """
-    spark = text.sparkSession
-    copy = new_output_folder(spark, "raw-lines")
-    text.withColumn("serial", F.monotonically_increasing_id()).write.parquet(copy)
-    lines = spark.read.parquet(copy)
-
+    # These windows hold one row per file split.
     scopes = {"line_no": Window.partitionBy("log_file").orderBy("split_start")}
     if across_files:
         scopes["line_id"] = Window.orderBy(*_SPLIT)
-    # These windows hold one row per file split.
-    shifts = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .select(*_SPLIT, *((F.sum("lines").over(by) - F.col("last")).alias(no) for no, by in scopes.items()))
-    )
-    numbered = lookup_join(lines, shifts, _SPLIT).withColumns({no: F.col("serial") + F.col(no) for no in scopes})
-    return numbered.select(*(["line_id"] if across_files else []), "log_file", "line_no", "line")
+
+    with scratch_copy(text.withColumn("serial", F.monotonically_increasing_id())) as lines:
+        shifts = materialize(
+            lines.groupBy(*_SPLIT)
+            .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+            .withColumns({number: F.sum("lines").over(scope) - F.col("last") for number, scope in scopes.items()})
+        )
+        yield (
+            lookup_join(lines, shifts, _SPLIT)
+            .withColumns({number: F.col("serial") + F.col(number) for number in scopes})
+            .select(*(["line_id"] if across_files else []), "log_file", "line_no", "line")
+        )

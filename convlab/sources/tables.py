@@ -10,21 +10,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5_000) -> DataFrame:
+    """Read a table as a stream that picks up files as they are added, and works off a backlog in parts."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a literal path for a folder; written as a pattern, it may be one file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than that, ahead of costly per-row work.
 
-    A large input already has enough splits and is left as it is.
+    A large input already has enough splits and is left as it is. A key saves the sort that Spark does
+    before it deals rows out in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convlab.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -28,3 +34,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def scratch_copy(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` as Parquet in a new folder, which is removed when the block ends.
+
+    Unlike a checkpoint, the copy of one large partition can be read by many tasks.
+    """
+    spark = frame.sparkSession
+    own_folder = new_output_folder(spark, "scratch")
+    try:
+        frame.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(own_folder)
+        yield spark.read.schema(frame.schema).parquet(own_folder)
+    finally:
+        file_system, path = files.resolve(spark, own_folder)
+        file_system.delete(path, True)

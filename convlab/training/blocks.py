@@ -33,9 +33,9 @@ class Block(NamedTuple):
     omitted: np.ndarray | None  # per row, a slot that counts once less, or 0 for none
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        margins = np.add.reduceat(weights.take(self.slots), np.cumsum(self.lengths) - self.lengths)
+        margins = np.add.reduceat(weights[self.slots], np.cumsum(self.lengths) - self.lengths)
         if self.omitted is not None:
-            margins -= np.where(self.omitted > 0, weights.take(self.omitted), 0.0)
+            margins -= np.where(self.omitted > 0, weights[self.omitted], 0.0)
         return np.where(margins < LOWEST_MARGIN, 0.0, 1 / (1 + np.exp(-np.maximum(margins, LOWEST_MARGIN))))
 
     def add_to(self, totals: np.ndarray, per_row: np.ndarray) -> None:

@@ -18,7 +18,7 @@ from convlab.operators.hashed import with_vectors
 from convlab.operators.metrics import loss_summary
 from convlab.operators.sampling import TRAIN, VALIDATION, Split, in_split
 from convlab.operators.scoring import score_hashed
-from convlab.schema import HASH_WIDTH, INTERCEPT
+from convlab.schema import HASH_WIDTH
 from convlab.sources.workspace import materialize
 from convlab.training.passes import even_partitions, vectors_to_table
 
@@ -43,8 +43,8 @@ def fit_converged(examples: DataFrame, l2: float = 1e-6, width: int = HASH_WIDTH
 
     Returns (`idx`, `weight`) for the intercept and every feature that occurs. `examples` is read twice.
     """
-    occurring = examples.select(F.explode(F.array_prepend("features", INTERCEPT)).alias("idx")).distinct()
-    return occurring.join(_solve(_as_vectors(examples, width), l2), "idx", "left").fillna({"weight": 0.0})
+    occurring = examples.select(F.explode("features").alias("idx")).distinct()
+    return occurring.join(_solve(_as_vectors(examples, width), l2), "idx", "full").fillna({"weight": 0.0})
 
 
 def tune_l2(

@@ -46,7 +46,7 @@ def fit_until_stable(
     view: View = View(),
     rule: Descent = Descent(steps=500),
     tolerance: float = 0.001,
-    save_every: int = 25,
+    save_every: int = 50,
 ) -> DataFrame:
     """Like `fit`, but stop once a step after the first moves the weights by under `tolerance` of their norm.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from convlab.functions.hashing import seeded_draw
 from convlab.operators.joins import lookup_join
-from convlab.operators.onehot import FEATURE, copies, feature_pairs
+from convlab.operators.onehot import FEATURE, by_field, copies, feature_pairs
 from convlab.operators.sampling import is_install
 from convlab.sources.outputs import Version
 from convlab.sources.workspace import materialize
@@ -42,16 +42,21 @@ class InstallForest:
         cls, clicks: DataFrame, fields: Sequence[str], key: str, trees: int = 40, depth: int = 6, seed: int = 7
     ) -> Self:
         """Learn from labelled clicks. Rows with the same `key` must be copies of each other."""
-        rate = clicks.agg(F.avg("label")).first()[0]
-        if rate is None:
-            raise ValueError("a forest needs at least one training click")
+        rate = clicks.agg((F.count_if(is_install()) + 1) / (F.count("*") + 2)).first()[0]
         folded = clicks.withColumn("fold", (seeded_draw(key, seed) % _FOLDS).cast("int"))
         lifts = materialize(
             feature_pairs(folded, fields, ["fold", "label"])
             .groupBy(*FEATURE)
             .agg(F.array(*(_lift_without(fold, rate) for fold in range(_NO_FOLD + 1))).alias("lifts"))
         )
-        examples = materialize(_encode(folded, fields, lifts, [key, "label"]))
+        # One more example says that a click without any lift installs at the overall rate, so there always is one.
+        neutral = clicks.sparkSession.range(1).select(
+            F.lit(rate).alias("label"),
+            F.lit(1).alias("copies"),
+            array_to_vector(F.array_repeat(F.lit(0.0), len(fields) + 1)).alias("features"),
+        )
+        encoded = _encode(folded, fields, lifts, [key, "label"])
+        examples = materialize(encoded.unionByName(neutral, allowMissingColumns=True))
         # Bagging draws by position, so a fixed layout makes the forest depend on the training clicks alone.
         ordered = examples.repartition(task_count(examples, trees), key).sortWithinPartitions(key)
         # A regression tree on labels 0 and 1 has install rates for leaves, even if only one label occurs.
@@ -79,17 +84,16 @@ class InstallForest:
 def _lift_without(fold: int, rate: float) -> Column:
     kept = F.col("fold") != fold
     expected = (F.count_if(kept) + _SMOOTHING_CLICKS) * rate
-    return F.log(F.try_divide(F.count_if(kept & is_install()) + _SMOOTHING_CLICKS * rate, expected))
+    return F.log((F.count_if(kept & is_install()) + _SMOOTHING_CLICKS * rate) / expected)
 
 
 def _encode(clicks: DataFrame, fields: Sequence[str], lifts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each field's lift, 0 for an unseen value, and their sum, which hands the trees the additive part."""
-    lift = F.coalesce(F.col("lifts")[F.col("fold")], F.lit(0.0)).alias("lift")
-    in_field_order = F.sort_array(F.collect_set(F.struct("field_no", lift)))["lift"]
     grouped = (
         lookup_join(feature_pairs(clicks, fields, [*keep, "fold"]), lifts, FEATURE)
+        .withColumn("lift", F.coalesce(F.col("lifts")[F.col("fold")], F.lit(0.0)))
         .groupBy(*keep)
-        .agg(copies(fields).alias("copies"), in_field_order.alias("lifts"))
+        .agg(copies(fields).alias("copies"), by_field("lift", fields).alias("lifts"))
     )
     total = F.aggregate("lifts", F.lit(0.0), lambda running, lift: running + lift)
     return grouped.select(*keep, "copies", array_to_vector(F.array_append("lifts", total)).alias("features"))

@@ -20,7 +20,8 @@ from convlab.schema import HASH_WIDTH, INTERCEPT
 from convlab.training.blocks import Layout, Packed, pack, presence, unpack
 
 WEIGHT_LIMIT_SETTING = "convlab.training.broadcastWeights"
-DEFAULT_BROADCAST_WEIGHTS = 2**21
+# About 9 MB. From here on, training in shards is no slower.
+DEFAULT_BROADCAST_WEIGHTS = 1_100_000
 
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 10_000_000
@@ -49,10 +50,14 @@ def weight_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(WEIGHT_LIMIT_SETTING, str(DEFAULT_BROADCAST_WEIGHTS)))
 
 
-def shared_passes(spark: SparkSession, views: Sequence[View]) -> list[range]:
+def shared_passes(spark: SparkSession, views: Sequence[View]) -> list[list[int]]:
     """Cut the positions of `views` into runs that are small enough to be trained together."""
-    size = max(1, weight_limit(spark) // max((view.width for view in views), default=1))
-    return [range(start, min(start + size, len(views))) for start in range(0, len(views), size)]
+    limit, runs = weight_limit(spark), []
+    for position, view in enumerate(views):
+        if not runs or sum(views[other].width for other in runs[-1]) + view.width > limit:
+            runs.append([])
+        runs[-1].append(position)
+    return runs
 
 
 def select_views(examples: DataFrame, views: Sequence[View]) -> tuple[DataFrame, list[Layout]]:
@@ -99,36 +104,42 @@ class TrainingSet:
         selected, self._layouts = select_views(examples, views)
         packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._used = self.spark.sparkContext.broadcast([np.ones(view.width + 1, bool) for view in views])
 
     def __enter__(self) -> Self:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         zeros = [np.zeros(view.width + 1) for view in self.views]
         self.occurrences = [counts for (counts,) in self.sums(zeros, presence)]
         self.sizes = [int(counts[0]) for counts in self.occurrences]
+        # From here on, only the slots that occur travel to and from the tasks.
+        self._used.destroy()
+        self._used = self.spark.sparkContext.broadcast([counts > 0 for counts in self.occurrences])
         return self
 
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
+        self._used.destroy()
 
     def sums(self, weights: Sequence[np.ndarray], *terms: RowTerm) -> list[np.ndarray]:
         """One pass: for each view, a matrix with one row per term that holds the term's sum per slot."""
-        shared, layouts = self.spark.sparkContext.broadcast(list(weights)), self._layouts
+        layouts, used = self._layouts, self._used
+        shared = self.spark.sparkContext.broadcast(_compact(weights, used.value))
 
         def partition_sums(blocks: Iterator[Packed]) -> Iterator[list[np.ndarray]]:
-            totals = [np.zeros((len(terms), len(vector))) for vector in shared.value]
+            vectors = _expand(shared.value, used.value)
+            totals = [np.zeros((len(terms), len(vector))) for vector in vectors]
             for packed in blocks:
-                for block, vector, matrix in zip(unpack(packed, layouts), shared.value, totals):
+                for block, vector, matrix in zip(unpack(packed, layouts), vectors, totals):
                     p = block.probabilities(vector)
                     for term, total in zip(terms, matrix):
                         block.add_to(total, term(p, block.labels))
-            yield totals
+            yield _compact(totals, used.value)
 
-        tasks = self._blocks.getNumPartitions()
         try:
-            if tasks == 0:
-                return next(partition_sums(iter(())))
-            depth = max(1, math.ceil(math.log(tasks, _TREE_FAN_IN)))
-            return self._blocks.mapPartitions(partition_sums).treeReduce(_add_each, depth)
+            if tasks := self._blocks.getNumPartitions():
+                depth = max(1, math.ceil(math.log(tasks, _TREE_FAN_IN)))
+                return _expand(self._blocks.mapPartitions(partition_sums).treeReduce(_add_each, depth), used.value)
+            return [np.zeros((len(terms), len(vector))) for vector in weights]
         finally:
             shared.destroy()
 
@@ -142,6 +153,17 @@ def _pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
 
 
+def _compact(arrays: Sequence[np.ndarray], masks: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return [array.compress(mask, axis=-1) for array, mask in zip(arrays, masks)]
+
+
+def _expand(arrays: Sequence[np.ndarray], masks: Sequence[np.ndarray]) -> list[np.ndarray]:
+    expanded = [np.zeros((*array.shape[:-1], len(mask))) for array, mask in zip(arrays, masks)]
+    for full, array, mask in zip(expanded, arrays, masks):
+        full[..., np.flatnonzero(mask)] = array
+    return expanded
+
+
 def _add_each(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     return [one + other for one, other in zip(left, right)]
 

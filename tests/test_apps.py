@@ -1,4 +1,5 @@
 import itertools
+import json
 import time
 from collections import Counter
 from datetime import timedelta
@@ -39,7 +40,9 @@ def test_statuses_of_responses(spark):
     # The corrupt bodies are made up for the test.
     expected = {
         body(result(), result(currency="EUR")): "ok",
+        body(result(note=1, other=2)).replace("other", "note"): "ok",
         body(): "not_found",
+        body(json.dumps(result())): "incomplete",
         body(result(without="averageUserRating")): "incomplete",
         body(result(primaryGenreId=6014.0)): "incomplete",
         body(result(userRatingCount=2**70)): "incomplete",

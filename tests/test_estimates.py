@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from convlab.operators import sketches
 from convlab.queries import estimates
 from tests import brute_force
 from tests.builders import click, deliver, read_rows, score
@@ -34,7 +35,9 @@ def crowded_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir", "crowded_dir"])
-def data_dir(request):
+def data_dir(request, monkeypatch):
+    if request.param == "crowded_dir":
+        monkeypatch.setattr(sketches, "_TASKS_PER_MERGER", 2)
     return request.getfixturevalue(request.param)
 
 

@@ -1,11 +1,13 @@
 import gzip
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from convlab.operators.lines import InvalidLinesError
 from convlab.plans import ingest
-from convlab.sources.log_files import read_log_files
+from convlab.sources.log_files import open_log_files
 from tests.builders import click, line, notice, record, table, tuples
 
 
@@ -65,13 +67,18 @@ def test_numbers_run_on_through_splits_and_files(spark, logs, configure):
     write_log(logs / "b.tsv.gz", range(1, 4))
     expected = [(no, "a.tsv", no, str(no)) for no in range(1, 1001)]
     expected += [(1000 + no, "b.tsv.gz", no, str(no)) for no in range(1, 4)]
-    assert tuples(read_log_files(spark, str(logs))) == expected
+    with open_log_files(spark, str(logs)) as lines:
+        assert tuples(lines) == expected
+        copies = [Path(urlparse(location).path) for location in lines.inputFiles()]
+    assert copies and not any(copy.exists() for copy in copies)
+    assert len(list(logs.iterdir())) == 2
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, logs):
     # The corrupt byte is made up for the test.
     (logs / "a.tsv").write_bytes(b"caf\xe9\tx")
-    assert read_log_files(spark, str(logs)).first().line == "caf�\tx"
+    with open_log_files(spark, str(logs)) as lines:
+        assert lines.first().line == "caf�\tx"
 
 
 def test_strict_mode_fails_after_quarantining(spark, output):

@@ -1,4 +1,4 @@
-"""The models without a fixed result: judged by their optimum, or by their accuracy on held-out clicks."""
+"""The models without a fixed result: checked against their optimum, or on held-out clicks."""
 
 import numpy as np
 import pytest
