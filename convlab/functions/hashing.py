@@ -64,5 +64,5 @@ def named_tokens(fields: Sequence[str]) -> Column:
 
 
 def hashed_features(tokens: Column, width: int = HASH_WIDTH) -> Column:
-    """The bucket of each distinct token. A bucket that two different tokens share is listed twice."""
+    """The bucket of each distinct token, in order. A bucket that two different tokens share is listed twice."""
     return F.transform(F.array_distinct(tokens), lambda token: bucket(token, width))

@@ -37,14 +37,14 @@ def rejection_reason(labelled: bool = True) -> Column:
 
 def parse_clicks(lines: DataFrame, labelled: bool = True) -> DataFrame:
     """The usable lines, with their 24 fields under their names and, if `labelled`, their `label`."""
-    columns = [f"_fields[{position}] AS {name}" for position, name in enumerate(CLICK_FIELDS)]
-    if labelled:
-        columns.append(f"CAST(_fields[{RECORD_WIDTH - 1}] AS INT) AS label")
-    return (
+    # Told that a field is never null, Spark does not split the line a second time to check a join key.
+    columns = [f"coalesce(_fields[{position}], '') AS {name}" for position, name in enumerate(CLICK_FIELDS)]
+    clicks = (
         lines.where(rejection_reason(labelled).isNull())
         .withColumn("_fields", F.split("line", SEPARATOR, RECORD_WIDTH + 1))
         .selectExpr("* EXCEPT (_fields)", *columns)
     )
+    return clicks.withColumn("label", (_label_text() == "1").cast("int")) if labelled else clicks
 
 
 def rejected_lines(lines: DataFrame, labelled: bool = True) -> DataFrame:

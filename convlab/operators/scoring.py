@@ -113,7 +113,8 @@ def extreme_tokens(
     )
     uses = F.collect_list(F.struct("model", "side", "weight")).alias("uses")
     chosen = materialize(low.unionByName(high).groupBy("idx").agg(uses))
-    bucketed = token_counts(clicks, tokens).withColumn("idx", bucket(F.col("token"), width))
+    # Were the key nullable, Spark would test it below the aggregation and so hash every occurrence of a token.
+    bucketed = token_counts(clicks, tokens).withColumn("idx", F.coalesce(bucket(F.col("token"), width), F.lit(0)))
     found = materialize(lookup_join(bucketed, chosen, ["idx"], "inner"))
     empty = chosen.join(found.select("idx").distinct(), "idx", "left_anti")
     return (

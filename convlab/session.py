@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scoring puts weights into the plan, and Spark keeps the text of recent plans in memory.
+    "spark.sql.maxPlanStringLength": "100000",
+    # A micro-batch then uploads only what it changed in the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Over loopback TCP, each Python task waits for a delayed acknowledgement, which adds up over many short passes.

@@ -11,23 +11,27 @@ from convlab.functions.text import parse_log_time
 from convlab.operators.lines import parse_clicks
 from convlab.operators.metrics import is_usable, loss_summary
 from convlab.operators.sampling import install_rates
-from convlab.sources.outputs import Output
+from convlab.sources.outputs import Output, Version
 from convlab.streaming.runner import start_commits
 
 
-def _start_table(figures: DataFrame, output: Output, table: str, interval: str | None) -> StreamingQuery:
-    return start_commits(figures, output, lambda batch, version: version.write(table, batch), interval, "complete")
-
-
 def start_hourly_rates(lines: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
     """Keep `hourly_rates`: the install rate of the valid raw lines per hour of their click time."""
-    timed = parse_clicks(lines).where(parse_log_time(F.col("click_time")).isNotNull())
-    hour = F.concat(F.substring_index("click_time", ":", 1), F.lit(":00:00")).try_cast("timestamp_ntz")
-    return _start_table(install_rates(timed, [hour.alias("hour_start")]), output, "hourly_rates", interval)
+    hour = F.concat(F.substring_index("click_time", ":", 1), F.lit(":00:00")).cast("timestamp_ntz")
+    hour_start = F.when(parse_log_time(F.col("click_time")).isNotNull(), hour).alias("hour_start")
+
+    def write(rates: DataFrame, version: Version) -> None:
+        version.write("hourly_rates", rates.where(F.col("hour_start").isNotNull()))
+
+    return start_commits(install_rates(parse_clicks(lines), [hour_start]), output, write, interval, "complete")
 
 
 def start_loss_monitor(scores: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
     """Keep `daily_losses`: mean prediction and log loss per model, split and day of scoring."""
     day = F.col("scored_at").cast("date").alias("score_date")
     figures = loss_summary(scores.where(is_usable()), ["model", "split", day])
-    return _start_table(figures, output, "daily_losses", interval)
+
+    def write(losses: DataFrame, version: Version) -> None:
+        version.write("daily_losses", losses)
+
+    return start_commits(figures, output, write, interval, "complete")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlab.functions.hashing import DRAW_RANGE, hashed_features, positional_tokens, seeded_draw
+from convlab.functions.hashing import DRAW_RANGE, bucket, hashed_features, positional_tokens, seeded_draw
 from convlab.operators import hashed
 from convlab.operators.sampling import HALVES, TRAIN, VALIDATION, Split, in_split
 from convlab.schema import LEAK_FREE_FIELDS
@@ -52,16 +52,14 @@ def field_ablation(
 
     def own_bucket(token: Column) -> Column:
         """Null if another field gives the same token, which then stays."""
-        bucket = F.element_at("features", F.array_position("distinct", token).cast("int"))
-        all_differ = F.size("distinct") == len(fields)
-        return F.when(all_differ | (F.size(F.array_remove("tokens", token)) == len(fields) - 1), bucket)
+        return F.when(F.size(F.array_remove("tokens", token)) == len(fields) - 1, bucket(token))
 
+    own = F.when(F.size("features") == len(fields), F.col("features")).otherwise(F.transform("tokens", own_bucket))
     examples = materialize(
         split.assign(clicks, key)
-        .select("label", "split", positional_tokens(fields).alias("tokens"))
-        .withColumn("distinct", F.array_distinct("tokens"))
-        .withColumn("features", hashed_features(F.col("distinct")))
-        .select("label", "split", "features", F.transform("tokens", own_bucket).alias("own"))
+        .withColumn("tokens", positional_tokens(fields))
+        .withColumn("features", hashed_features(F.col("tokens")))
+        .select("label", "split", "features", own.alias("own"))
     )
     train, held_out = in_split(TRAIN), in_split(VALIDATION)
     trials = [Trial("none", View(copies=train), held_out)]
