@@ -9,14 +9,17 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from convlab.operators.sampling import HALVES
-from convlab.plans import apps, exports, ingest, install_models
+from convlab.plans import apps, exports, ingest, install_models, vocabulary
 from convlab.queries import all_queries
+from convlab.queries.inputs import hashed_examples
 from convlab.session import build_session
 from convlab.sources import files
 from convlab.sources.app_store import FetchPolicy, UrlFetcher
 from convlab.sources.log_files import open_log_files
 from convlab.sources.outputs import Output
-from convlab.sources.tables import read_table
+from convlab.sources.tables import read_table, stream_table
+from convlab.streaming import clicks, models, monitors
+from convlab.training import descent
 from convlab.training.rule import Descent
 
 Options = argparse.Namespace
@@ -24,6 +27,19 @@ Command = Callable[[SparkSession, Options], None]
 
 _MODELS = {model.name: model for model in install_models.STANDARD_MODELS}
 
+# Each streaming job with the tables that it streams and those that it reads whole.
+_STREAMS = {
+    "ingest": (clicks.start_ingest, ["click_lines"], []),
+    "enrich": (clicks.start_enrichment, ["ad_clicks"], ["app_catalog"]),
+    "lookup-queue": (clicks.start_lookup_queue, ["ad_clicks"], ["app_catalog"]),
+    "label-corrections": (clicks.start_label_corrections, ["ad_clicks", "late_installs"], []),
+    "hourly-rates": (monitors.start_hourly_rates, ["click_lines"], []),
+    "loss-monitor": (monitors.start_loss_monitor, ["score_log"], []),
+    "score": (models.start_scoring, ["ad_clicks"], ["model_weights"]),
+    "live-score": (models.start_live_scoring, ["ad_clicks"], []),
+    "learn": (models.start_online_training, ["ad_clicks"], []),
+}
+
 
 def _table(spark: SparkSession, options: Options, name: str) -> DataFrame:
     if options.data is None:
@@ -45,8 +61,8 @@ def _current(spark: SparkSession, options: Options, stored: str, initial: str) -
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """add new log files to a validated click table"""
-    clicks = ingest.ingest_log_files(options.logs, Output(spark, options.out))
-    print(f"{clicks.count()} clicks stored")
+    stored = ingest.ingest_log_files(options.logs, Output(spark, options.out))
+    print(f"{stored.count()} clicks stored")
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -72,10 +88,22 @@ def _score(spark: SparkSession, options: Options) -> None:
     if options.trained is None:
         exports.score_lines(lines, _table(spark, options, "model_weights"), output)
         return
-    trained = Output(spark, options.trained)
-    model = _MODELS[trained.read_latest("weights").first().model]
-    responses = _table(spark, options, "app_lookups") if model.needs_apps else None
-    install_models.apply_install_model(model, trained, lines, output, responses)
+    run = Output(spark, options.trained).latest()
+    if run is None:
+        raise SystemExit(f"convlab: {options.trained} holds no finished run")
+    responses = _table(spark, options, "app_lookups") if install_models.InstallModel.of_run(run).needs_apps else None
+    install_models.apply_install_model(run, lines, output, responses)
+
+
+def _train_until_stable(spark: SparkSession, options: Options) -> None:
+    """fit the hashed model on ad_clicks until its weights settle; run it again to resume"""
+    descent.fit_until_stable(hashed_examples(spark, options.data), Output(spark, options.out))
+
+
+def _append_vocabulary(spark: SparkSession, options: Options) -> None:
+    """add the new features of ad_clicks to a stored vocabulary"""
+    stored = vocabulary.append_deliveries(_table(spark, options, "ad_clicks"), Output(spark, options.out))
+    print(f"{stored.count()} features stored")
 
 
 def _export_examples(spark: SparkSession, options: Options) -> None:
@@ -91,8 +119,8 @@ def _export_enriched(spark: SparkSession, options: Options) -> None:
 
 def _merge_installs(spark: SparkSession, options: Options) -> None:
     """merge late install notices into the click labels"""
-    clicks, notices = _table(spark, options, "ad_clicks"), _table(spark, options, "late_installs")
-    ingest.merge_late_installs(clicks, notices, Output(spark, options.out))
+    logged, notices = _table(spark, options, "ad_clicks"), _table(spark, options, "late_installs")
+    ingest.merge_late_installs(logged, notices, Output(spark, options.out))
 
 
 def _merge_responses(spark: SparkSession, options: Options) -> None:
@@ -114,6 +142,18 @@ def _refresh_catalog(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """run a streaming job over tables to which files are being added"""
+    start, streamed, static = _STREAMS[options.name]
+    inputs = [stream_table(spark, options.data, name) for name in streamed]
+    inputs += [read_table(spark, options.data, name) for name in static]
+    if start is models.start_live_scoring:
+        if options.follow is None:
+            raise SystemExit("convlab: name the folder of the published models with --follow")
+        inputs.append(Output(spark, options.follow))
+    start(*inputs, Output(spark, options.out), options.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """run a ready-made query and show or save its result"""
     result = all_queries()[options.name](spark, options.data)
@@ -151,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     job("score", _score, reads_log=True).add_argument("--trained", help="the --out folder of a train run")
     job("export-examples", _export_examples, reads_log=True)
     job("export-enriched", _export_enriched, reads_log=True)
+    job("train-until-stable", _train_until_stable)
+    job("append-vocabulary", _append_vocabulary)
     job("merge-installs", _merge_installs)
     job("merge-responses", _merge_responses)
 
@@ -163,6 +205,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--requests-per-second", type=float, default=10.0)
     refresh.add_argument("--attempts", type=int, default=FetchPolicy.attempts)
 
+    stream = job("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when the backlog is done")
+    stream.add_argument("--follow", help="for live-score: where models are published, such as learn's --out")
+
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in all_queries().items())
     query = commands.add_parser(
         "query", help=_query.__doc__, epilog=f"queries:\n{listing}", formatter_class=argparse.RawTextHelpFormatter

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convlab.operators.joins import lookup_join
+from convlab.sources.tables import file_stream
 from convlab.sources.workspace import materialize, scratch_copy
 
 _SPLIT = ["log_file", "split_start"]
@@ -21,8 +22,8 @@ def open_log_files(spark: SparkSession, folder: str) -> AbstractContextManager[D
 
 
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of each file once, as files appear. Pass each micro-batch to `numbered_lines`."""
-    return _with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    """The lines of each file name once, as files appear. Pass each micro-batch to `numbered_lines`."""
+    return _with_origin(file_stream(spark, files_per_batch).option("fileNameOnly", True).text(folder))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

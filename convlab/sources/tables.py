@@ -1,18 +1,26 @@
 """The input tables: `<name>.parquet` in a data folder, each one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from convlab.schema import TABLE_SCHEMAS
 
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that works off a backlog in parts, and takes a new file however old its timestamp is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5_000) -> DataFrame:
-    """Read a table as a stream that picks up files as they are added, and works off a backlog in parts."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Read a table as a stream that picks up files as they are added."""
+    reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # The file source takes a literal path for a folder; written as a pattern, it may be one file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from convlab.sources.outputs import Output
 from convlab.training.blocks import loss, residual
-from convlab.training.passes import TrainingSet, View, shared_passes, table_to_vectors, weight_limit
+from convlab.training.passes import TrainingSet, View, shared_passes, table_to_vectors, training_set, weight_limit
 from convlab.training.rule import Descent, initial_weights
 from convlab.training.sharded import fit_sharded
 
@@ -23,7 +23,7 @@ def step(data: TrainingSet, weights: Sequence[np.ndarray], rule: Descent, t: int
 
 def descend(data: TrainingSet, rule: Descent, start: Sequence[np.ndarray] | None = None) -> list[np.ndarray]:
     """The weights of every model of a training set after all the steps."""
-    weights = list(start or [initial_weights(view.width) for view in data.views])
+    weights = list(start or [initial_weights(width) for width in data.widths])
     for t in range(1, rule.steps + 1):
         weights = step(data, weights, rule, t)
     return weights
@@ -36,7 +36,7 @@ def fit(examples: DataFrame, view: View = View(), rule: Descent = Descent()) ->
     """
     if view.width > weight_limit(examples.sparkSession):
         return fit_sharded(examples, view, rule)
-    with TrainingSet(examples, [view]) as data:
+    with training_set(examples, [view]) as data:
         return data.weights_table(0, descend(data, rule)[0])
 
 
@@ -60,7 +60,7 @@ def fit_until_stable(
             return table.drop("finished")
         (weights,), t = table_to_vectors(table, view.width, "weight"), saved.number
 
-    with TrainingSet(examples, [view]) as data:
+    with training_set(examples, [view]) as data:
         while True:
             t += 1
             previous, (weights,) = weights, step(data, [weights], rule, t)
@@ -83,7 +83,7 @@ def continue_training(
     for positions in shared_passes(examples.sparkSession, [view] * len(names)):
         group = [names[position] for position in positions]
         start = [table_to_vectors(saved.where(saved.model == name), view.width, "weight")[0] for name in group]
-        with TrainingSet(examples, [view] * len(group)) as data:
+        with training_set(examples, [view] * len(group)) as data:
             for position, (name, weights) in enumerate(zip(group, descend(data, rule, start))):
                 tables.append(data.weights_table(position, weights).withColumn("model", F.lit(name)))
     trained = reduce(DataFrame.unionByName, tables)
@@ -98,7 +98,7 @@ def trace_losses(examples: DataFrame, rules: Sequence[Descent], view: View = Vie
     The pass that computes a step's gradient also measures the loss that the step before has left.
     """
     trace = []
-    with TrainingSet(examples, [view] * len(rules)) as data:
+    with training_set(examples, [view] * len(rules)) as data:
         n = data.sizes[0]
         weights = [initial_weights(view.width) for _ in rules]
         for t in range(max(rule.steps for rule in rules) + 1):

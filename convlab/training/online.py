@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from convlab.training.blocks import residual, variance
-from convlab.training.passes import TrainingSet, View, table_to_vectors, vectors_to_table
+from convlab.training.passes import TrainingSet, View, table_to_vectors, training_set, vectors_to_table
 
 
 def learn_batch(
@@ -27,7 +27,7 @@ def learn_batch(
     if model is not None:
         before, evidence = table_to_vectors(model, view.width, "weight", "precision")
 
-    with TrainingSet(examples, [view]) as data:
+    with training_set(examples, [view]) as data:
         (n,), (occurrences,) = data.sizes, data.occurrences
         seen = (evidence > 0) | (occurrences > 0)
         if n == 0:
@@ -48,6 +48,6 @@ def learn_batch(
 
 def _log_odds(data: TrainingSet) -> float:
     """The smoothed log odds of an install. At zero weights every residual is a half minus the label."""
-    ((gradient,),) = data.sums([np.zeros(data.views[0].width + 1)], residual)
+    ((gradient,),) = data.sums([np.zeros(data.widths[0] + 1)], residual)
     installs = data.sizes[0] / 2 - gradient[0]
     return math.log((installs + 1) / (data.sizes[0] - installs + 1))

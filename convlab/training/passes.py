@@ -7,12 +7,12 @@ shuffled after the first pass, and several models share each pass.
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ DEFAULT_BROADCAST_WEIGHTS = 1_100_000
 _MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 10_000_000
 _TREE_FAN_IN = 16
-_WEIGHTS_PER_ROW = 2**15
+_WEIGHTS_PER_CHUNK = 2**15
 
 RowTerm = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -89,35 +89,44 @@ def even_partitions(examples: DataFrame, models: int = 1) -> DataFrame:
     return examples.repartition(task_count(examples, models))
 
 
+@contextmanager
+def training_set(examples: DataFrame, views: Sequence[View]) -> Iterator["TrainingSet"]:
+    """Pack the examples and cache them for the length of a `with` block."""
+    spark = examples.sparkSession
+    if sum(view.width for view in views) > weight_limit(spark):
+        raise ValueError(f"the models have more weights than {WEIGHT_LIMIT_SETTING} allows")
+    selected, layouts = select_views(examples, views)
+    packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The first pass counts the slots, so it has to assume that each of them occurs.
+        ones = [np.ones(view.width + 1) for view in views]
+        with closing(TrainingSet(spark, blocks, layouts, ones)) as uncounted:
+            occurrences = [counts for (counts,) in uncounted.sums(ones, presence)]
+        with closing(TrainingSet(spark, blocks, layouts, occurrences)) as counted:
+            yield counted
+    finally:
+        blocks.unpersist()
+
+
 class TrainingSet:
-    """Examples packed and cached for the length of a `with` block.
+    """Cached blocks of examples, with each view's `occurrences` per slot and its number of examples.
 
     The blocks are an RDD because a pass is imperative work per partition, and planning a query for each
     pass would cost more than the pass. If an executor is lost, Spark packs its blocks again.
     """
 
-    def __init__(self, examples: DataFrame, views: Sequence[View]) -> None:
-        self.spark = examples.sparkSession
-        if sum(view.width for view in views) > weight_limit(self.spark):
-            raise ValueError(f"the models have more weights than {WEIGHT_LIMIT_SETTING} allows")
-        self.views = list(views)
-        selected, self._layouts = select_views(examples, views)
-        packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
-        self._used = self.spark.sparkContext.broadcast([np.ones(view.width + 1, bool) for view in views])
-
-    def __enter__(self) -> Self:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        zeros = [np.zeros(view.width + 1) for view in self.views]
-        self.occurrences = [counts for (counts,) in self.sums(zeros, presence)]
-        self.sizes = [int(counts[0]) for counts in self.occurrences]
-        # From here on, only the slots that occur travel to and from the tasks.
-        self._used.destroy()
-        self._used = self.spark.sparkContext.broadcast([counts > 0 for counts in self.occurrences])
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._blocks.unpersist()
+    def __init__(
+        self, spark: SparkSession, blocks: RDD[Packed], layouts: Sequence[Layout], occurrences: Sequence[np.ndarray]
+    ) -> None:
+        self.spark, self._blocks, self._layouts = spark, blocks, layouts
+        self.occurrences = occurrences
+        self.sizes = [int(counts[0]) for counts in occurrences]
+        self.widths = [len(counts) - 1 for counts in occurrences]
+        # Only the slots that occur travel to and from the tasks.
+        self._used = spark.sparkContext.broadcast([counts > 0 for counts in occurrences])
+
+    def close(self) -> None:
         self._used.destroy()
 
     def sums(self, weights: Sequence[np.ndarray], *terms: RowTerm) -> list[np.ndarray]:
@@ -171,7 +180,7 @@ def _add_each(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarra
 def vectors_to_table(spark: SparkSession, wanted: np.ndarray, **vectors: np.ndarray) -> DataFrame:
     """Rows of `idx` and one column per vector, for the intercept and the slots where `wanted` is true."""
     slots = np.union1d([0], np.flatnonzero(wanted))
-    chunks = np.array_split(slots, math.ceil(len(slots) / _WEIGHTS_PER_ROW))
+    chunks = np.array_split(slots, math.ceil(len(slots) / _WEIGHTS_PER_CHUNK))
     columns = {"idx": [(chunk - 1).astype(np.int32) for chunk in chunks]}
     columns |= {name: [vector[chunk] for chunk in chunks] for name, vector in vectors.items()}
     return spark.createDataFrame(pa.table(columns)).select(F.inline(F.arrays_zip(*columns)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from convlab.operators.metrics import evaluate
 from convlab.training.blocks import pack, unpack
 from convlab.training.descent import descend
-from convlab.training.passes import TrainingSet, View, select_views, shared_passes
+from convlab.training.passes import View, select_views, shared_passes, training_set
 from convlab.training.rule import Descent
 
 _SCORES = "trial int, label int, p double"
@@ -35,7 +35,7 @@ def run_trials(examples: DataFrame, trials: Sequence[Trial], name: pa.Field, rul
     train_rows, scores = [], [spark.createDataFrame([], _SCORES).limit(0)]
     for positions in shared_passes(spark, [trial.view for trial in trials]):
         group = [trials[position] for position in positions]
-        with TrainingSet(examples, [trial.view for trial in group]) as data:
+        with training_set(examples, [trial.view for trial in group]) as data:
             weights = descend(data, rule)
         train_rows += data.sizes
         scores.append(_held_out_scores(examples, group, positions, weights))

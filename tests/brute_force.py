@@ -1,11 +1,12 @@
 """Slow, plain versions of what the library computes, to compare it with."""
 
 import hashlib
+import json
 import math
 
 import numpy as np
 
-from convlab.schema import CLICK_FIELDS, LEAK_FREE_FIELDS
+from convlab.schema import APP_ATTRIBUTES, CLICK_FIELDS, LEAK_FREE_FIELDS
 
 
 def md5(text):
@@ -33,6 +34,21 @@ def usable(scores):
     return [row for row in labelled(scores) if row["p"] is not None and 0 <= row["p"] <= 1]
 
 
+def parse_response(text):
+    """The status and the seven attributes."""
+    try:
+        results = json.loads(text)["results"]
+    except (ValueError, KeyError, TypeError):
+        results = None
+    if not isinstance(results, list) or not results:
+        return ["not_found" if results == [] else "error", *[None] * 7]
+    first = results[0] if isinstance(results[0], dict) else {}
+    accepted = {"string": [str], "bigint": [int], "double": [int, float]}
+    if any(type(first.get(key)) not in accepted[data_type] for _, key, data_type in APP_ATTRIBUTES):
+        return ["incomplete", *[None] * 7]
+    return ["ok", *(first[key] for _, key, _ in APP_ATTRIBUTES)]
+
+
 def auc(p, labels):
     """Compares every install with every non-install."""
     p, labels = np.asarray(p), np.asarray(labels)

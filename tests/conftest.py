@@ -6,6 +6,8 @@ from convlab.session import build_session
 from convlab.sources.outputs import Output
 from tests.awkward_tables import write_awkward_tables
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +19,7 @@ def spark():
         # This zone skips an hour on 10 March 2024, which shows up any time that passes through it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from convlab.operators.responses import parse_responses
 from convlab.plans import apps
 from convlab.sources.app_store import FetchPolicy, PacedClient, UrlFetcher
+from tests import brute_force
 from tests.builders import ATTRIBUTE_VALUES, NOON, app, body, click, response, result, table, tuples
 
 QUICK = FetchPolicy(workers=2, backoff_seconds=0)
@@ -58,6 +59,16 @@ def test_statuses_of_responses(spark):
         assert tuple(attributes) == (ATTRIBUTE_VALUES if status == "ok" else (None,) * 7)
 
 
+def test_every_slightly_damaged_response_is_read_as_python_reads_it(spark):
+    # The corrupt bodies are made up for the test.
+    whole = body(result(primaryGenreName='Caf\u00e9 "1"', tags=[{"results": []}]), {})
+    texts = {whole[:at] for at in range(len(whole))}
+    texts |= {whole[:at] + new + whole[at + 1 :] for at in range(len(whole) + 1) for new in ["", *'{}[]",:0.\\ ']}
+    responses = table(spark, "app_lookups", [response(0, text, text) for text in texts])
+    for text, *parsed in parse_responses(responses.select("app_id", "body")).collect():
+        assert parsed == brute_force.parse_response(text), text
+
+
 def test_each_key_is_requested_once_and_failures_are_recorded(spark, output, tmp_path):
     store = logging_store(tmp_path / "log", {"a": "A", " a": "", "null": None})
     clicks = clicks_on(spark, ["a"] * 50 + [" a", "gone", "down", "null", "", None])

@@ -12,7 +12,7 @@ from convlab.training import descent
 from convlab.training.blocks import residual
 from convlab.training.experiments import cross_validation
 from convlab.training.onehot import fit_onehot
-from convlab.training.passes import WEIGHT_LIMIT_SETTING, TrainingSet, View
+from convlab.training.passes import WEIGHT_LIMIT_SETTING, View, training_set
 from convlab.training.rule import Descent
 from tests import brute_force
 from tests.builders import read_rows, tuples
@@ -73,7 +73,7 @@ def test_models_that_exceed_one_broadcast_take_turns(spark, awkward_dir, configu
 
 def test_a_pass_rebuilds_blocks_that_were_lost(spark):
     weights = [np.linspace(-1, 1, 4)]
-    with TrainingSet(examples(spark), [View(width=3)]) as data:
+    with training_set(examples(spark), [View(width=3)]) as data:
         before = data.sums(weights, residual)
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)

@@ -1,4 +1,5 @@
 import gzip
+import os
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -56,6 +57,8 @@ def test_neither_a_stop_nor_a_rerun_adds_a_line_twice(logs, output, monkeypatch)
         patch.setattr(ingest, "write_clicks", write_and_stop_in_the_second_batch)
         ingest.ingest_log_files(str(logs), output, files_per_commit=1)
     write_log(logs / "c.tsv.gz", [record(), record()])
+    years_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(logs / "c.tsv.gz", (years_ago, years_ago))
     for _ in range(2):
         clicks = ingest.ingest_log_files(str(logs), output)
         assert tuples(clicks, "log_file", "line_no") == [(f"{n}.tsv.gz", no) for n in "abc" for no in (1, 2)]

@@ -52,7 +52,7 @@ def test_a_model_job_accounts_for_every_line_and_its_reports_agree(spark, lines,
         assert tuples(best, "place", "p") == list(enumerate([row.p for row in ranking if row.label][:5], 1))
         assert tuples(curve, "place", "line_id") == list(enumerate((row.line_id for row in ranking), 1))
 
-    rescored = install_models.apply_install_model(model, output, lines, output.child("new"), responses)
+    rescored = install_models.apply_install_model(run, lines, output.child("new"), responses)
     again = dict(rescored.collect())
     assert [again[row.line_id] for row in scores] == pytest.approx([row.p for row in scores])
 
@@ -86,6 +86,9 @@ def test_a_stopped_comparison_fits_only_the_unfinished_models(lines, responses,
     assert install_models.compare_install_models(lines, responses, output, models).count() == 4
     assert sorted(fitted) == ["enriched", "enriched", "hashed"]
 
+    install_models.compare_install_models(lines, responses, output, [replace(models[0], hash_width=64), models[1]])
+    assert fitted[3:] == ["hashed"]
+
 
 def test_the_enriched_log_has_32_fields_on_every_line(spark, output):
     texts = [record("1\textra", app_id="a"), record(app_id="b"), record(app_id="c"), record(app_id="c"), "cut"]
