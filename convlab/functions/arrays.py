@@ -29,9 +29,9 @@ def distinct_indices(features: Column) -> Column:
 
 def index_counts(features: Column, indices: Column) -> Column:
     """How often each of `distinct_indices(features)` occurs. Most rows repeat nothing and skip the search."""
-    counted = F.transform(indices, lambda idx: F.size(F.filter(features, lambda x: x == idx)).cast("double"))
+    counted = F.transform(indices, lambda idx: F.size(features) - F.size(F.array_remove(features, idx)))
     all_ones = F.array_repeat(F.lit(1.0), F.size(indices))
-    return F.when(F.size(indices) == F.size(features), all_ones).otherwise(counted)
+    return F.when(F.size(indices) == F.size(features), all_ones).otherwise(counted.cast("array<double>"))
 
 
 def sparse_vector(width: Column, indices: Column, values: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from convlab.functions.text import format_log_time, parse_log_time
 from convlab.operators.joins import lookup_join
-from convlab.operators.running import running_totals
+from convlab.operators.running import running_count
 from convlab.sources.workspace import materialize
 
 
@@ -60,6 +60,6 @@ def delay_profile(clicks: DataFrame, notices: DataFrame) -> DataFrame:
         .agg(F.expr("min(installed_at - clicked_at) DIV INTERVAL 1 HOUR").alias("delay_hours"))
     )
     hours = materialize(delays.groupBy("delay_hours").agg(F.count("*").alias("installs")))
-    running = running_totals(hours, [], [F.col("delay_hours")], {"so_far": F.col("installs")})
+    running = running_count(hours, [F.col("delay_hours")], "so_far", F.col("installs"))
     share = F.col("so_far") / F.col("so_far_total")
     return running.select("delay_hours", "installs", share.alias("cumulative_share"))

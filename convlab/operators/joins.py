@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "convlab.join.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_BYTES_PER_COLUMN = 16
+_BYTES_PER_VALUE = 16
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 10_000
@@ -17,11 +17,8 @@ _MAX_HOT_KEYS = 10_000
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the measured size of `frame` is within the session's `convlab.join.broadcastBytes`."""
-    row_bytes = F.lit(_BYTES_PER_COLUMN * len(frame.columns)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    size = frame.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return size <= int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -46,6 +43,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return hot.unionByName(facts.where(~is_hot).join(lookup.hint("merge"), keys, how))
 
 
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """About how much room a value takes in a hash table."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element_type):
+            content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes(element, element_type))
+        case StructType():
+            content = F.lit(sum(_bytes(value[field.name], field.dataType) for field in data_type))
+        case AtomicType():
+            return _BYTES_PER_VALUE
+        case _:
+            content = F.octet_length(value.cast("string"))
+    return _BYTES_PER_VALUE + F.coalesce(content, F.lit(0))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     # Hashing the text makes an int key on one side agree with a bigint key on the other.
     return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS STRING)" for key in keys))

@@ -21,7 +21,7 @@ _SAMPLES_PER_RANGE = 20
 
 
 def with_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add `_range`, a number that never falls along `order`, a list of numeric keys without nulls or NaN."""
+    """Add `_range`, a number that never falls along `order`, whose keys are numbers or text, never null or NaN."""
     keyed = frame.withColumn("_key", F.struct(*(column.alias(f"k{no}") for no, column in enumerate(order))))
     keys = keyed.select("_key.*")
     rows = keys.count()
@@ -79,13 +79,20 @@ def running_totals(
     )
 
 
+def running_count(frame: DataFrame, order: Sequence[Column], name: str, amount: Column) -> DataFrame:
+    """`running_totals` of one whole-number `amount` over all the rows, which have only one total per range."""
+    rows = with_ranges(frame, order)
+    totals = dict(rows.groupBy("_range").agg(F.sum(amount)).collect())
+    before = list(accumulate((totals.get(no, 0) for no in range(max(totals, default=0) + 1)), initial=0))
+    so_far = Window.partitionBy("_range").orderBy(*order, *frame.columns).rowsBetween(Window.unboundedPreceding, 0)
+    running = array_literal(before, "bigint")[F.col("_range")] + F.sum(amount).over(so_far)
+    return rows.withColumns({name: running, f"{name}_total": F.lit(before[-1]).cast("bigint")}).drop("_range")
+
+
 def with_dense_index(frame: DataFrame, order: Sequence[Column], start: int = 0) -> DataFrame:
     """Add `idx`, which numbers the rows from `start` without gaps along `order`."""
-    rows = with_ranges(frame, order)
-    sizes = dict(rows.groupBy("_range").count().collect())
-    firsts = list(accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order, *frame.columns))
-    return rows.withColumn("idx", array_literal(firsts, "bigint")[F.col("_range")] + place - 1).drop("_range")
+    counted = running_count(frame, order, "_place", F.lit(1))
+    return counted.select(*frame.columns, (F.col("_place") + (start - 1)).alias("idx"))
 
 
 def top_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convlab.operators.joins import lookup_join
+from convlab.operators.running import running_count
 from convlab.sources.tables import file_stream
 from convlab.sources.workspace import materialize, scratch_copy
 
@@ -44,19 +45,16 @@ def numbered_lines(text: DataFrame, across_files: bool = False) -> Iterator[Data
     number; nothing is sorted. The lines are first copied. That fixes the running numbers, unpacks each gzip
     file only once, and lets many tasks share the work on a large one.
     """
-    # These windows hold one row per file split.
-    scopes = {"line_no": Window.partitionBy("log_file").orderBy("split_start")}
-    if across_files:
-        scopes["line_id"] = Window.orderBy(*_SPLIT)
-
     with scratch_copy(text.withColumn("serial", F.monotonically_increasing_id())) as lines:
-        shifts = materialize(
+        # One row per split, with the numbers that its last line must get.
+        splits = materialize(
             lines.groupBy(*_SPLIT)
-            .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-            .withColumns({number: F.sum("lines").over(scope) - F.col("last") for number, scope in scopes.items()})
-        )
-        yield (
-            lookup_join(lines, shifts, _SPLIT)
-            .withColumns({number: F.col("serial") + F.col(number) for number in scopes})
-            .select(*(["line_id"] if across_files else []), "log_file", "line_no", "line")
+            .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+            .withColumn("line_no", F.sum("lines").over(Window.partitionBy("log_file").orderBy("split_start")))
         )
+        lines_to_go = F.col("last_serial") - F.col("serial")
+        columns = ["log_file", (F.col("line_no") - lines_to_go).alias("line_no"), "line"]
+        if across_files:
+            splits = materialize(running_count(splits, list(map(F.col, _SPLIT)), "line_id", F.col("lines")))
+            columns.insert(0, (F.col("line_id") - lines_to_go).alias("line_id"))
+        yield lookup_join(lines, splits, _SPLIT).select(*columns)

@@ -13,9 +13,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from convlab.sources import files
+from convlab.sources.tables import no_rows
 from convlab.sources.workspace import new_output_folder
 
 _MARKER = "_COMMITTED"
@@ -82,14 +82,14 @@ class Output:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         return version.read(table)
 
-    def read_all(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+    def read_all(self, table: str, schema: str | None = None) -> DataFrame:
         """The table's rows from every version. With a `schema`, an output without versions reads as empty."""
         paths = [f"{path}/{table}" for path in self._committed(self.root, f"{_ANY_VERSION}/*")]
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        if not paths:
+        if paths:
+            return self.spark.read.load(paths, "parquet", schema)
+        if schema is None:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
-        return self.spark.read.parquet(*paths)
+        return no_rows(self.spark, schema)
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/v{number:0{_DIGITS}}"

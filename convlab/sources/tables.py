@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that works off a backlog in parts, and takes a new file however old its timestamp is."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)

@@ -14,12 +14,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCRATCH_ROW_GROUP_BYTES = 8 * 2**20
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="convlab-"))
     return context.getCheckpointDir()

@@ -10,7 +10,9 @@ from convlab.operators.installs import is_open
 from convlab.operators.lines import parse_clicks, rejected_lines
 from convlab.operators.responses import is_ok
 from convlab.sources.outputs import Output, Version
-from convlab.streaming.runner import first_arrivals, start_commits, state_on_disk
+from convlab.streaming.runner import first_arrivals, start_commits
+
+_NOTICE_SALTS = 1024
 
 
 def write_clicks(lines: DataFrame, version: Version) -> None:
@@ -46,8 +48,7 @@ def start_lookup_queue(
     def write(batch: DataFrame, version: Version) -> None:
         version.write("queue", lookups_due(batch, catalog))
 
-    with state_on_disk(clicks.sparkSession):
-        return start_commits(new_apps, output, write, interval)
+    return start_commits(new_apps, output, write, interval)
 
 
 def start_label_corrections(
@@ -56,10 +57,13 @@ def start_label_corrections(
     """Append to `corrections` each distinct notice whose click is not labelled as an install.
 
     Either may come first, by any length of time, so both sides stay in state; only the columns of the
-    result do.
+    result do. A click's notices are spread over several salts. The click is copied only to the salts that
+    its notices use, so one with a flood of them is shared out, and the many without any are stored once.
     """
     open_clicks = clicks.where(is_open()).select("click_id", "app_id", F.col("label").alias("old_label"))
     installs = notices.select("click_id", "installed_at").dropna()
-    matched = first_arrivals(installs, installs.columns).join(first_arrivals(open_clicks, ["click_id"]), "click_id")
-    with state_on_disk(clicks.sparkSession):
-        return start_commits(matched, output, lambda batch, version: version.write("corrections", batch), interval)
+    salted = installs.withColumn("salt", F.pmod(F.xxhash64("installed_at"), _NOTICE_SALTS))
+    salts = first_arrivals(salted.select("click_id", "salt"), ["click_id", "salt"])
+    notified_clicks = salts.join(first_arrivals(open_clicks, ["click_id"]), "click_id")
+    matched = first_arrivals(salted, installs.columns).join(notified_clicks, ["click_id", "salt"]).drop("salt")
+    return start_commits(matched, output, lambda batch, version: version.write("corrections", batch), interval)

@@ -13,7 +13,7 @@ from convlab.schema import LEAK_FREE_FIELDS
 from convlab.sources.models import WEIGHTS, named
 from convlab.sources.outputs import Output, Version
 from convlab.sources.tables import spread
-from convlab.streaming.runner import first_arrivals, start_commits, state_on_disk
+from convlab.streaming.runner import first_arrivals, start_commits
 from convlab.training.online import learn_batch
 
 
@@ -24,8 +24,7 @@ def _start_scores(
         version.write("scores", score(hashed.encode(batch, ["click_id"])).drop("margin"))
 
     new_clicks = first_arrivals(clicks.select("click_id", *LEAK_FREE_FIELDS), ["click_id"])
-    with state_on_disk(clicks.sparkSession):
-        return start_commits(new_clicks, output, write, interval)
+    return start_commits(new_clicks, output, write, interval)
 
 
 def start_scoring(

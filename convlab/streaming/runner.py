@@ -1,5 +1,6 @@
-"""What all the streaming jobs share: exactly-once output, state on disk and removal of repeats."""
+"""What all the streaming jobs share: exactly-once output, state settings and removal of repeats."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from convlab.sources.outputs import Output, Version
+from convlab.sources.workspace import is_local
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start_commits(
@@ -34,29 +38,31 @@ def start_commits(
             write(batch, version)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(commit_once)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{output.root}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(commit_once).outputMode(mode).trigger(**trigger)
+    with state_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{output.root}/_checkpoint").start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started in the block in RocksDB, unless the session names a state store.
+def state_defaults(spark: SparkSession) -> Iterator[None]:
+    """For the queries started in the block, fill in the state settings that the session leaves open.
 
-    For state that grows with the stream: Spark's default store holds all of it on the heap.
+    Spark's own defaults keep all state on the heap, and in 200 partitions on a laptop and a cluster alike.
+    A query keeps the settings of its first start for good.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing when the query starts, so there the number is never lowered.
+    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
+    defaults = {_STATE_STORE_SETTING: _ROCKSDB, _PARTITIONS_SETTING: str(partitions)}
+    with _SETTINGS_LOCK:
+        left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in left_open:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

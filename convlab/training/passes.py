@@ -97,7 +97,7 @@ def training_set(examples: DataFrame, views: Sequence[View]) -> Iterator["Traini
         raise ValueError(f"the models have more weights than {WEIGHT_LIMIT_SETTING} allows")
     selected, layouts = select_views(examples, views)
     packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         # The first pass counts the slots, so it has to assume that each of them occurs.
         ones = [np.ones(view.width + 1) for view in views]

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from convlab.operators.metrics import evaluate
+from convlab.sources.tables import no_rows
 from convlab.training.blocks import pack, unpack
 from convlab.training.descent import descend
 from convlab.training.passes import View, select_views, shared_passes, training_set
@@ -32,7 +33,7 @@ def run_trials(examples: DataFrame, trials: Sequence[Trial], name: pa.Field, rul
     `examples` is read for training and again for testing, so it should be stored or materialized.
     """
     spark = examples.sparkSession
-    train_rows, scores = [], [spark.createDataFrame([], _SCORES).limit(0)]
+    train_rows, scores = [], [no_rows(spark, _SCORES)]
     for positions in shared_passes(spark, [trial.view for trial in trials]):
         group = [trials[position] for position in positions]
         with training_set(examples, [trial.view for trial in group]) as data:

@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.mllib.classification import LogisticRegressionWithSGD
+from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import functions as F
 
 from convlab.operators.joins import BROADCAST_LIMIT_SETTING
@@ -41,6 +43,17 @@ def test_known_weights(spark, steps, expected):
     assert weights_of(fitted) == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.filterwarnings("ignore::FutureWarning")
+def test_the_rule_and_its_early_stop_are_those_of_mllib(spark, output):
+    points = [LabeledPoint(label, np.bincount(row, minlength=3)) for row, label in zip(FEATURES, LABELS)]
+    expected = LogisticRegressionWithSGD.train(
+        spark.sparkContext.parallelize(points, 1), 50, step=2.0, regParam=0.01, intercept=True, convergenceTol=0.05
+    )
+    fitted = descent.fit_until_stable(examples(spark), output, View(width=3), Descent(50, 2.0, 0.01), tolerance=0.05)
+    assert fitted.first().steps_run < 50
+    assert weights_of(fitted) == pytest.approx({-1: expected.intercept, **dict(enumerate(expected.weights))})
+
+
 @pytest.mark.parametrize("limit", [10**6, 10], ids=["broadcast", "sharded"])
 def test_copies_omissions_and_empty_rows_count_as_in_a_dense_matrix(spark, configure, limit):
     configure(WEIGHT_LIMIT_SETTING, limit)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from convlab.operators.running import running_totals, with_dense_index, with_ranges
+from convlab.operators.running import running_count, running_totals, with_dense_index, with_ranges
 from tests.builders import tuples
 
 
@@ -22,6 +22,13 @@ def test_running_totals_equal_those_of_a_plain_window(rows, by):
     assert tuples(actual, "id", "sum", "sum_total") == tuples(expected)
 
 
+def test_a_running_count_follows_the_order_of_text_in_any_script(spark):
+    texts = sorted(f"{start}{number}" for start in ["", "Z", "a", "é", "\uffee", "😀"] for number in range(40))
+    frame = spark.createDataFrame([(text,) for text in reversed(texts)], "text string")
+    counted = running_count(frame, [F.col("text")], "n", F.lit(2))
+    assert tuples(counted) == [(text, 2 * place, 2 * len(texts)) for place, text in enumerate(texts, 1)]
+
+
 def test_ranges_cut_through_a_heavy_tie(rows):
     sizes = with_ranges(rows, [F.col("x"), F.col("id")]).groupBy("_range").count().collect()
     assert max(row["count"] for row in sizes) < 20_000 / 7

@@ -11,7 +11,7 @@ from convlab.sources.models import WEIGHTS, publish_weights
 from convlab.sources.outputs import Output
 from convlab.sources.tables import stream_table
 from convlab.streaming.models import start_live_scoring, start_online_training
-from convlab.streaming.runner import state_on_disk
+from convlab.streaming.runner import state_defaults
 from tests import brute_force
 from tests.builders import click, deliver, model_rows, read_rows, table, tuples
 from tests.sql_check import assert_matches_sql
@@ -123,11 +123,11 @@ def test_online_training_learns_from_uneven_batches_and_from_none_twice(
     assert output.latest() == before_restart and before_restart.number == 4
 
 
-def test_growing_state_goes_to_disk_unless_the_session_says_otherwise(spark, configure):
+def test_state_goes_to_disk_unless_the_session_says_otherwise(spark, configure):
     setting = "spark.sql.streaming.stateStore.providerClass"
-    with state_on_disk(spark):
+    with state_defaults(spark):
         assert "RocksDB" in spark.conf.get(setting)
     assert spark.conf.get(setting, None) is None
     configure(setting, "own.Provider")
-    with state_on_disk(spark):
+    with state_defaults(spark):
         assert spark.conf.get(setting) == "own.Provider"
