@@ -20,11 +20,11 @@ from convlab.schema import HASH_WIDTH, INTERCEPT
 from convlab.training.blocks import Layout, Packed, pack, presence, unpack
 
 WEIGHT_LIMIT_SETTING = "convlab.training.broadcastWeights"
-# About 9 MB. From here on, training in shards is no slower.
+# About 9 MB, which every task receives and sends back in every pass.
 DEFAULT_BROADCAST_WEIGHTS = 1_100_000
 
 _MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 10_000_000
+_MAX_ROWS_PER_TASK = 5_000_000
 _TREE_FAN_IN = 16
 _WEIGHTS_PER_CHUNK = 2**15
 

@@ -57,6 +57,7 @@ def test_the_rule_and_its_early_stop_are_those_of_mllib(spark, output):
 @pytest.mark.parametrize("limit", [10**6, 10], ids=["broadcast", "sharded"])
 def test_copies_omissions_and_empty_rows_count_as_in_a_dense_matrix(spark, configure, limit):
     configure(WEIGHT_LIMIT_SETTING, limit)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rng = np.random.default_rng(2)
     features = [rng.choice([0, 5, 69_999, *range(300, 600)], rng.integers(6)).tolist() for _ in range(200)]
     labels = rng.integers(2, size=200).tolist()

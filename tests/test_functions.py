@@ -30,7 +30,7 @@ def test_known_buckets(spark):
     assert apply(spark, lambda token: bucket(token, 1000), tokens) == [991, 4, 896, 688]
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.text(), min_size=1), st.integers(1, 2**31) | st.sampled_from([1, 2, 16, 2**17, 2**31]))
 def test_a_bucket_is_the_whole_digest_modulo_the_width(spark, tokens, width):
     assert apply(spark, lambda token: bucket(token, width), tokens) == [brute_force.md5(t) % width for t in tokens]

@@ -31,7 +31,7 @@ def test_without_installs_there_is_no_true_positive_rate_and_no_area(spark):
     assert evaluate(rows, ["model"]).first().auc is None
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.floats(0, 1) | st.floats(0.5, 0.5 + 1e-12), st.integers(0, 1)), min_size=20))
 def test_auc_equals_the_comparison_of_all_pairs(spark, pairs):
     assert evaluate(scores(spark, pairs), ["model"]).first().auc == pytest.approx(brute_force.auc(*zip(*pairs)))
