@@ -8,12 +8,12 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convlab import files
 from convlab.operators.sampling import HALVES
 from convlab.plans import apps, exports, ingest, install_models, vocabulary
 from convlab.queries import all_queries
 from convlab.queries.inputs import hashed_examples
 from convlab.session import build_session
-from convlab.sources import files
 from convlab.sources.app_store import FetchPolicy, UrlFetcher
 from convlab.sources.log_files import open_log_files
 from convlab.sources.outputs import Output

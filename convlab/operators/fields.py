@@ -13,7 +13,7 @@ from convlab.operators.joins import lookup_join
 from convlab.operators.metrics import auc_of_ties
 from convlab.operators.onehot import FEATURE, feature_pairs
 from convlab.operators.sampling import TRAIN, VALIDATION, in_split, is_install
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 ALL_FIELDS = -1
 

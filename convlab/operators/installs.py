@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from convlab.functions.text import format_log_time, parse_log_time
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import running_count
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 
 def is_open() -> Column:

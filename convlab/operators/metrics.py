@@ -9,14 +9,17 @@ from convlab.functions.logistic import log_loss
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import top_rows
 from convlab.operators.sampling import TRAIN, in_split, is_install
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 # Scores that the library computes itself are compared at this precision, so that the order in which a
 # margin was summed cannot split a tie.
 SCORE_DECIMALS = 12
 
+# A band spans 2^20 scores or narrower bands.
 _BAND_BITS = 20
+# With this many bands per unit of ln(p), at most 2^21 doubles fall into one.
 _FINEST_LOG_BANDS = 2.0**32
+# Stands for ln(0); the smallest positive double has a logarithm of about -744.4.
 _BELOW_ALL_LOGS = -746.0
 
 
@@ -89,19 +92,20 @@ def _area(ties: DataFrame, by: Sequence[str], bands: Sequence[Column]) -> DataFr
 
     A run of scores is described by its rows, its installs and the pairs won inside it. When runs merge, an
     install also beats the non-installs of every lower run. Each step merges at most a few million runs in
-    one window, whatever the size of the group, and no step needs a sample or a join.
+    one window, whatever the size of the group. A merged run takes its band's number as its `score`.
     """
     others = F.col("n") - F.col("installs")
-    runs = ties.withColumn("wins", F.col("installs") / 2 * others)
-    sums = [F.sum(name).alias(name) for name in runs.columns if name not in (*by, "score")]
-    for band in (*bands, None):
-        keys = [*by] if band is None else [*by, "band"]
-        runs = runs if band is None else runs.withColumn("band", band)
+
+    def merge(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         lower = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
         beaten = F.coalesce(F.sum(others).over(lower), F.lit(0)).cast("double")
-        runs = runs.withColumn("wins", F.col("wins") + F.col("installs") * beaten)
-        runs = runs.groupBy(*keys).agg(*sums).withColumnRenamed("band", "score")
-    return runs.withColumn("auc", pair_share(F.col("wins"))).drop("wins")
+        sums = (F.sum(name).alias(name) for name in runs.columns if name not in (*keys, "score"))
+        return runs.withColumn("wins", F.col("wins") + F.col("installs") * beaten).groupBy(*keys).agg(*sums)
+
+    runs = ties.withColumn("wins", F.col("installs") / 2 * others)
+    for band in bands:
+        runs = merge(runs.withColumn("band", band), [*by, "band"]).withColumnRenamed("band", "score")
+    return merge(runs, by).withColumn("auc", pair_share(F.col("wins"))).drop("wins")
 
 
 def with_baseline(splits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

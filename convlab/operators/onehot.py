@@ -12,7 +12,7 @@ from convlab.functions.text import or_empty
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import with_dense_index
 from convlab.operators.sampling import is_install
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 FEATURE = ("field_no", "field_value")
 

@@ -18,7 +18,7 @@ from convlab.operators.hashed import token_counts
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import top_rows
 from convlab.schema import HASH_WIDTH, INTERCEPT
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 INLINE_LIMIT_SETTING = "convlab.scoring.inlineWeights"
 DEFAULT_INLINE_WEIGHTS = 300_000

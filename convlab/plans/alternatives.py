@@ -15,9 +15,9 @@ from convlab.operators.scoring import score_hashed
 from convlab.schema import ENRICHED_FIELDS
 from convlab.sources.models import WEIGHTS, named
 from convlab.sources.outputs import Output, Version
-from convlab.sources.workspace import materialize
 from convlab.training.converged import tune_l2
 from convlab.training.forest import InstallForest
+from convlab.workspace import materialize
 
 
 def train_tuned_model(clicks: DataFrame, key: str, output: Output) -> DataFrame:

@@ -10,7 +10,7 @@ from convlab.operators.catalog import clicked_apps, lookups_due, merge_responses
 from convlab.operators.responses import is_ok, parse_responses
 from convlab.sources.app_store import RESPONSE_SCHEMA, Fetcher, FetchPolicy, fetch_responses
 from convlab.sources.outputs import Output
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 
 def fetch_apps(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import running_count
 from convlab.sources.tables import file_stream
-from convlab.sources.workspace import materialize, scratch_copy
+from convlab.workspace import materialize, scratch_copy
 
 _SPLIT = ["log_file", "split_start"]
 

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convlab.sources import files
+from convlab import files
 from convlab.sources.tables import no_rows
-from convlab.sources.workspace import new_output_folder
+from convlab.workspace import new_output_folder
 
 _MARKER = "_COMMITTED"
 _DIGITS = 10

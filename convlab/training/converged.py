@@ -19,8 +19,8 @@ from convlab.operators.metrics import loss_summary
 from convlab.operators.sampling import TRAIN, VALIDATION, Split, in_split
 from convlab.operators.scoring import score_hashed
 from convlab.schema import HASH_WIDTH
-from convlab.sources.workspace import materialize
 from convlab.training.passes import even_partitions, vectors_to_table
+from convlab.workspace import materialize
 
 L2_CANDIDATES = (1e-6, 1e-4, 1e-3, 1e-2)
 TUNING_SPLIT = Split(7, {TRAIN: 0.8, VALIDATION: 0.2})

@@ -14,10 +14,10 @@ from convlab.functions.hashing import DRAW_RANGE, bucket, hashed_features, posit
 from convlab.operators import hashed
 from convlab.operators.sampling import HALVES, TRAIN, VALIDATION, Split, in_split
 from convlab.schema import LEAK_FREE_FIELDS
-from convlab.sources.workspace import materialize
 from convlab.training.passes import View
 from convlab.training.rule import Descent
 from convlab.training.trials import Trial, run_trials
+from convlab.workspace import materialize
 
 
 def compare_feature_sets(

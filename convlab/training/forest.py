@@ -19,8 +19,8 @@ from convlab.operators.joins import lookup_join
 from convlab.operators.onehot import FEATURE, by_field, copies, feature_pairs
 from convlab.operators.sampling import is_install
 from convlab.sources.outputs import Version
-from convlab.sources.workspace import materialize
 from convlab.training.passes import task_count
+from convlab.workspace import materialize
 
 _FOLDS = 5
 # No click is in this fold, so leaving it out gives the lifts measured on all training clicks.

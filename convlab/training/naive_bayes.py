@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from convlab.functions.arrays import array_literal
 from convlab.operators.onehot import FEATURE, feature_counts
 from convlab.schema import INTERCEPT
-from convlab.sources.workspace import materialize
+from convlab.workspace import materialize
 
 
 def fit_naive_bayes(clicks: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convlab.sources import files
+from convlab import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,11 +5,11 @@ from dataclasses import replace
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from convlab import files
 from convlab.operators.lines import InvalidLinesError
 from convlab.operators.sampling import HALVES
 from convlab.plans import exports, install_models
 from convlab.plans.install_models import ENRICHED, HASHED, STANDARD_MODELS, SUMMARY, InstallModel
-from convlab.sources import files
 from convlab.sources.tables import read_table
 from convlab.training.rule import Descent
 from tests.builders import body, line, model_rows, record, response, result, table, tuples

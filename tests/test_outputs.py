@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from convlab.sources.workspace import CHECKPOINT_SETTING, shared_folder
+from convlab.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.builders import tuples
 
 

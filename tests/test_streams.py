@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from convlab import files
 from convlab.queries import streams
-from convlab.sources import files
 from convlab.sources.models import WEIGHTS, publish_weights
 from convlab.sources.outputs import Output
 from convlab.sources.tables import stream_table
