@@ -1,7 +1,7 @@
 """The arithmetic that tasks do on a block of examples.
 
-Weight vectors hold the intercept in slot 0 and feature `idx` in slot `idx + 1`. Every packed example starts
-with slot 0, so the intercept needs no special treatment and no example is empty.
+Weight vectors hold the intercept in slot 0 and feature `idx` in slot `idx + 1`. Among an example's features,
+slot 0 stands for none.
 """
 
 from collections.abc import Sequence
@@ -24,26 +24,36 @@ class Layout(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Examples as one model sees them: a sparse matrix of ones, row after row."""
+    """Examples as one model sees them.
+
+    `slots[k]` holds the k-th feature of every example. Working through one such layer at a time keeps all
+    temporary arrays small enough for the processor's cache.
+    """
 
     slots: np.ndarray
     lengths: np.ndarray
     labels: np.ndarray
     copies: np.ndarray
-    omitted: np.ndarray | None  # per row, a slot that counts once less, or 0 for none
+    omitted: np.ndarray | None  # per example, a slot that counts once less
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        margins = np.add.reduceat(weights[self.slots], np.cumsum(self.lengths) - self.lengths)
+        # Every place that an example leaves empty adds the intercept below, so those are taken off first.
+        margins = weights[0] * (1.0 + self.lengths - len(self.slots))
+        for layer in self.slots:
+            margins += weights.take(layer)
         if self.omitted is not None:
-            margins -= np.where(self.omitted > 0, weights[self.omitted], 0.0)
+            margins -= weights.take(self.omitted) * (self.omitted > 0)
         return np.where(margins < LOWEST_MARGIN, 0.0, 1 / (1 + np.exp(-np.maximum(margins, LOWEST_MARGIN))))
 
-    def add_to(self, totals: np.ndarray, per_row: np.ndarray) -> None:
-        """Add each row's value, once per copy, to the total of each of its slots."""
-        values = per_row * self.copies
-        np.add.at(totals, self.slots, np.repeat(values, self.lengths))
+    def add_to(self, totals: np.ndarray, per_example: np.ndarray) -> None:
+        """Add each example's value, once per copy, to the totals of the intercept and of its features."""
+        values = per_example * self.copies
+        intercept_total = totals[0] + values.sum()
+        for layer in self.slots:
+            np.add.at(totals, layer, values)
         if self.omitted is not None:
-            np.subtract.at(totals, self.omitted, np.where(self.omitted > 0, values, 0.0))
+            np.subtract.at(totals, self.omitted, values)
+        totals[0] = intercept_total
 
 
 def narrowest(values: np.ndarray) -> np.ndarray:
@@ -57,8 +67,10 @@ def pack(batch: pa.RecordBatch) -> Packed:
     for name, column in zip(batch.schema.names, batch.columns):
         if pa.types.is_list(column.type):
             lengths = column.value_lengths().to_numpy()
-            slots = np.insert(column.flatten().to_numpy().astype(np.int64) + 1, np.cumsum(lengths) - lengths, 0)
-            packed[name] = narrowest(slots), narrowest(lengths + 1)
+            filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
+            slots = np.zeros(filled.shape, np.int64)
+            slots[filled] = column.flatten().to_numpy() + np.int64(1)
+            packed[name] = np.ascontiguousarray(narrowest(slots).T), narrowest(lengths)
         else:
             packed[name] = narrowest(column.to_numpy())
     return packed
@@ -66,9 +78,8 @@ def pack(batch: pa.RecordBatch) -> Packed:
 
 def unpack(packed: Packed, layouts: Sequence[Layout]) -> list[Block]:
     """One block per layout. Models that read the same features share the arrays."""
-    matrices = {name: [part.astype(np.intp) for part in packed[name]] for name in {x.features for x in layouts}}
     return [
-        Block(*matrices[layout.features], packed["label"], packed[layout.copies], packed.get(layout.omitted))
+        Block(*packed[layout.features], packed["label"], packed[layout.copies], packed.get(layout.omitted))
         for layout in layouts
     ]
 

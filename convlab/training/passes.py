@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from convlab.schema import HASH_WIDTH, INTERCEPT
 from convlab.training.blocks import Layout, Packed, pack, presence, unpack
+from convlab.workspace import shared_folder
 
 WEIGHT_LIMIT_SETTING = "convlab.training.broadcastWeights"
 # About 9 MB, which every task receives and sends back in every pass.
@@ -98,6 +99,8 @@ def training_set(examples: DataFrame, views: Sequence[View]) -> Iterator["Traini
     selected, layouts = select_views(examples, views)
     packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    shared_folder(spark)
+    blocks.checkpoint()
     try:
         # The first pass counts the slots, so it has to assume that each of them occurs.
         ones = [np.ones(view.width + 1) for view in views]
@@ -113,7 +116,7 @@ class TrainingSet:
     """Cached blocks of examples, with each view's `occurrences` per slot and its number of examples.
 
     The blocks are an RDD because a pass is imperative work per partition, and planning a query for each
-    pass would cost more than the pass. If an executor is lost, Spark packs its blocks again.
+    pass would cost more than the pass. If an executor is lost, its blocks are read from their checkpoint.
     """
 
     def __init__(
