@@ -16,6 +16,8 @@ def spark():
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Over loopback TCP a small result waits for a delayed acknowledgement, which halves the training speed.
+        "spark.python.unix.domain.socket.enabled": "true",
         # This zone skips an hour on 10 March 2024, which shows up any time that passes through it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
