@@ -29,3 +29,12 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     return spark.read.text(location, wholetext=True).first().value
+
+
+def as_pattern(spark: SparkSession, location: str) -> str:
+    """A glob pattern that matches just one existing file or folder."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(location)
+    qualified = file_system.makeQualified(path)
+    return qualified.toString() + ("" if qualified.isRoot() else "{}")

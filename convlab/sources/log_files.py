@@ -1,4 +1,7 @@
-"""Raw click logs: a flat folder of text files, gzipped or not, with one record per line."""
+"""Raw click logs: a flat folder of text files, gzipped or not, with one record per line.
+
+As everywhere in Spark, a file whose name starts with '_' or '.' is not read; use such names while uploading.
+"""
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -6,6 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from convlab import files
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import running_count
 from convlab.sources.tables import file_stream
@@ -24,7 +28,9 @@ def open_log_files(spark: SparkSession, folder: str) -> AbstractContextManager[D
 
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of each file name once, as files appear. Pass each micro-batch to `numbered_lines`."""
-    return _with_origin(file_stream(spark, files_per_batch).option("fileNameOnly", True).text(folder))
+    reader = file_stream(spark, files_per_batch).option("fileNameOnly", True)
+    # Given a literal path, the source could not be resumed on another folder.
+    return _with_origin(reader.text(files.as_pattern(spark, folder)))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

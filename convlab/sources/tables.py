@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from convlab import files
 from convlab.schema import TABLE_SCHEMAS
 
 _ANY_AGE = "36500d"
@@ -27,7 +28,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a table as a stream that picks up files as they are added."""
     reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # The file source takes a literal path for a folder; written as a pattern, it may be one file too.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(files.as_pattern(spark, f"{data_dir}/{name}.parquet"))
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:

@@ -43,6 +43,11 @@ def test_an_empty_folder_gives_an_empty_table(logs, output):
     assert ingest.ingest_log_files(str(logs), output).collect() == []
 
 
+def test_a_missing_folder_is_an_error(logs, output):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        ingest.ingest_log_files(str(logs / "mistyped"), output)
+
+
 def test_neither_a_stop_nor_a_rerun_adds_a_line_twice(logs, output, monkeypatch):
     for name in "ab":
         write_log(logs / f"{name}.tsv.gz", [record(), record()])
@@ -64,6 +69,15 @@ def test_neither_a_stop_nor_a_rerun_adds_a_line_twice(logs, output, monkeypatch)
         assert tuples(clicks, "log_file", "line_no") == [(f"{n}.tsv.gz", no) for n in "abc" for no in (1, 2)]
 
 
+def test_a_file_delivered_again_in_another_folder_is_not_added_twice(logs, tmp_path, output):
+    again = tmp_path / "again"
+    again.mkdir()
+    for path in (logs / "a.tsv.gz", again / "a.tsv.gz", again / "b.tsv.gz"):
+        write_log(path, [record()])
+    ingest.ingest_log_files(str(logs), output)
+    assert tuples(ingest.ingest_log_files(str(again), output), "log_file") == [("a.tsv.gz",), ("b.tsv.gz",)]
+
+
 def test_numbers_run_on_through_splits_and_files(spark, logs, configure):
     configure("spark.sql.files.maxPartitionBytes", 500)
     write_log(logs / "a.tsv", range(1, 1001))
