@@ -4,7 +4,7 @@ The library holds a row's features as a plain array of indices; an index listed
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often, and inside whichever lambda, `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def distinct_indices(features: Column) -> Column:
     """The indices with a nonzero value, ascending."""
     return F.sort_array(F.array_distinct(features))

@@ -1,6 +1,8 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ _BYTES_PER_VALUE = 16
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_SALT = 3
+_SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -33,14 +37,53 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hashes = _frequent_key_hashes(facts, keys)
+    counts = _frequent_keys(facts, keys)
+    hashes = list(counts)
     while hashes and not fits_broadcast(lookup.where(_has_hash(keys, hashes))):
         hashes = hashes[: len(hashes) // 4]
     if not hashes:
-        return facts.join(lookup.hint("merge"), keys, how)
+        return _join_with_salts(facts, lookup, keys, how, _salt_counts(facts, counts))
     is_hot = _has_hash(keys, hashes)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return hot.unionByName(facts.where(~is_hot).join(lookup.hint("merge"), keys, how))
+    salts = _salt_counts(facts, dict(list(counts.items())[len(hashes) :]))
+    return hot.unionByName(_join_with_salts(facts.where(~is_hot), lookup, keys, how, salts))
+
+
+def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join in which the facts of a frequent key are dealt to several tasks.
+
+    Each of those tasks gets the key's rows of `other`, of which there may be many. `how` is as in
+    `lookup_join`. Nothing is broadcast; `facts` is read up to three times.
+    """
+    return _join_with_salts(facts, other, keys, how, _salt_counts(facts, _frequent_keys(facts, keys)))
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt_counts(facts: DataFrame, counts: Mapping[int, int]) -> dict[int, list[int]]:
+    """The key hashes by the power of two of parts that makes each part a fraction of an average partition."""
+    hashes = defaultdict(list)
+    if counts:
+        sampled = facts.sample(_SAMPLE_FRACTION, seed=0).count()
+        per_salt = max(_SAMPLED_ROWS_PER_SALT, sampled / (_SALTS_PER_PARTITION * shuffle_partitions(facts)))
+        for key_hash, count in counts.items():
+            if count > per_salt:
+                hashes[2 ** math.ceil(math.log2(count / per_salt))].append(key_hash)
+    return hashes
+
+
+def _join_with_salts(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, salts: Mapping[int, Sequence[int]]
+) -> DataFrame:
+    if not salts:
+        return facts.join(other.hint("merge"), list(keys), how)
+    parts = F.coalesce(*(F.when(_has_hash(keys, hashes), count) for count, hashes in salts.items()), F.lit(1))
+    # A salt from the row's content sends the row to the same task when its stage is run again.
+    salt = F.when(parts > 1, F.pmod(F.xxhash64(F.struct("*")), parts).cast("int")).otherwise(0)
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return facts.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:
@@ -68,8 +111,11 @@ def _has_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr("{} IN ({})".format(_key_hash(keys), ", ".join(f"{value}L" for value in hashes)))
 
 
-def _frequent_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Most frequent first. The sample decides which way a key is joined, never what the join returns."""
+def _frequent_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Sampled rows by key hash, most frequent first. A key that is not listed fills little of a partition.
+
+    The sample decides which way a key is joined, never what the join returns.
+    """
     counts = facts.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.expr(_key_hash(keys)).alias("hash")).count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row.hash for row in frequent.take(_MAX_HOT_KEYS)]
+    return dict(frequent.take(max(_MAX_HOT_KEYS, _SALTS_PER_PARTITION * shuffle_partitions(facts))))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,10 @@ from convlab import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SCRATCH_ROW_GROUP_BYTES = 8 * 2**20
+Keep = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,17 +44,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def scratch_copy(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` as Parquet in a new folder, which is removed when the block ends.
+def store(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: columns can be read singly, and a large partition by many tasks."""
+    return _written(frame, new_output_folder(frame.sparkSession, "table"))
 
-    Unlike a checkpoint, the copy of one large partition can be read by many tasks.
-    """
-    spark = frame.sparkSession
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like `store` whose tables lie in a new folder, which is removed when the block ends."""
     own_folder = new_output_folder(spark, "scratch")
     try:
-        frame.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(own_folder)
-        yield spark.read.schema(frame.schema).parquet(own_folder)
+        yield lambda frame: _written(frame, f"{own_folder}/{uuid.uuid4().hex[:12]}")
     finally:
         file_system, path = files.resolve(spark, own_folder)
         file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_copy(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame` as a table that lasts until the block ends."""
+    with scratch(frame.sparkSession) as keep:
+        yield keep(frame)
+
+
+def _written(frame: DataFrame, location: str) -> DataFrame:
+    """The shuffle files behind the table are freed at once; otherwise they wait for a garbage collection."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location)
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(location)

@@ -1,19 +1,16 @@
 """Comparing a query's result with that of its SQL in DuckDB."""
 
-import os
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from convlab.schema import TABLE_SCHEMAS
-
 
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = f"{data_dir}/{name}.parquet"
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from convlab.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from convlab.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join, salted_join
 from tests.builders import tuples
 from tests.query_plans import physical_plan
 
@@ -38,6 +38,20 @@ def test_hot_keys_bypass_the_shuffle_of_a_large_lookup(facts, lookup, configure)
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 20_000 / 5
 
 
+def test_a_hot_key_is_salted_when_no_lookup_row_fits_the_broadcast(facts, lookup, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 16)
+    joined = lookup_join(facts, lookup, ["key"])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 20_000 / 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_may_be_many_to_many(facts, lookup, how):
+    twice = lookup.union(lookup.withColumn("value", F.upper("value")))
+    assert tuples(salted_join(facts, twice, ["key"], how)) == tuples(facts.join(twice, "key", how))
+
+
 def test_the_size_check_counts_bytes_and_not_rows(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, 1_000)
     assert fits_broadcast(spark.range(10))
