@@ -3,12 +3,14 @@
 Long outputs are reduced to digests. A constant `<NAME>_SQL` states the same result in DuckDB's dialect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convlab.llm.corpus import covered_length
 from convlab.llm.decontamination import find_contamination
 from convlab.llm.exact_dedup import exact_duplicates
+from convlab.llm.line_dedup import deduplicate_lines
+from convlab.llm.pii.detection import find_personal_data
 from convlab.llm.tables import read_benchmark, read_documents
 
 
@@ -62,3 +64,26 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
        sha256(coalesce(items, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
 """
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus up to two edits."""
+    return deduplicate_lines(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the counts and a digest of the certain spans of personal data, and all spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
