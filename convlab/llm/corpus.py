@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from convlab.functions.arrays import bind
 
+KEY = "struct<doc_id:bigint,text_hash:bigint>"
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -22,7 +23,7 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Names a row by its id and text. Being a struct, it can be joined on even where the id is null."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(KEY).alias("key")
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -87,3 +88,8 @@ def merge_spans(spans: Column) -> Column:
 def covered_length(runs: Column) -> Column:
     """How many positions an array of disjoint spans covers."""
     return F.aggregate(runs, F.lit(0).cast("bigint"), lambda total, run: total + run["end"] - run["start"])
+
+
+def join_bytes(parts: Column) -> Column:
+    """An array of binary values end to end. The casts only relabel the bytes, which need not be valid UTF-8."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")

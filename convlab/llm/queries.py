@@ -6,12 +6,17 @@ Long outputs are reduced to digests. A constant `<NAME>_SQL` states the same res
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convlab.llm.backoff import score_documents
 from convlab.llm.corpus import covered_length
 from convlab.llm.decontamination import find_contamination
 from convlab.llm.exact_dedup import exact_duplicates
+from convlab.llm.jaccard.join import near_duplicate_classes
 from convlab.llm.line_dedup import deduplicate_lines
+from convlab.llm.packing.sequences import cut_documents, pack
 from convlab.llm.pii.detection import find_personal_data
-from convlab.llm.tables import read_benchmark, read_documents
+from convlab.llm.quality.classifier import is_held_out, score_quality, train_quality_model
+from convlab.llm.tables import read_benchmark, read_documents, read_labels
+from convlab.llm.tokenizing import SharedTokenizer
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +92,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the labels of the `held_out` third."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(F.col("doc_id"))
+    model = train_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    pieces = cut_documents(read_documents(spark, data_dir), SharedTokenizer(spark))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stupid-backoff score and perplexity under the trigram counts of all other documents."""
+    return score_documents(read_documents(spark, data_dir))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: those linked by a Jaccard similarity of 0.8 on 5-word shingles."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
