@@ -15,6 +15,7 @@ from convlab.llm.line_dedup import deduplicate_lines
 from convlab.llm.packing.sequences import cut_documents, pack
 from convlab.llm.pii.detection import find_personal_data
 from convlab.llm.quality.classifier import is_held_out, score_quality, train_quality_model
+from convlab.llm.repeats.removal import remove_repeats
 from convlab.llm.tables import read_benchmark, read_documents, read_labels
 from convlab.llm.tokenizing import SharedTokenizer
 
@@ -116,3 +117,14 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: those linked by a Jaccard similarity of 0.8 on 5-word shingles."""
     return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        covered_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
