@@ -1,5 +1,8 @@
 """Small-file operations on any file system that the session can reach."""
 
+import re
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,19 +19,55 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a UTF-8 file. An existing file is an error."""
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files that lie directly in a folder."""
+    file_system, path = resolve(spark, folder)
+    if not file_system.exists(path):
+        raise FileNotFoundError(folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path) if status.isFile())
+
+
+def write_text(spark: SparkSession, location: str, text: str, replace: bool = False) -> None:
+    """Create a UTF-8 file. Unless it is to be replaced, an existing file is an error."""
     file_system, path = resolve(spark, location)
-    stream = file_system.create(path, False)
-    try:
+    with closing(file_system.create(path, replace)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    return spark.read.text(location, wholetext=True).first().value
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(location)
+    folder, _, name = location.rpartition("/")
+    with closing(_open(spark, folder, name)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def first_bytes(spark: SparkSession, folder: str, name: str, count: int) -> bytes:
+    """The start of a file's content, unpacked if its name says that it is compressed."""
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec = codecs.getCodec(resolve(spark, f"{folder}/{name}")[1])
+    with closing(_open(spark, folder, name)) as raw, closing(codec.createInputStream(raw) if codec else raw) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def copy(spark: SparkSession, folder: str, name: str, target: str) -> None:
+    """Copy a file to a new location."""
+    file_system, path = resolve(spark, target)
+    with closing(_open(spark, folder, name)) as source, closing(file_system.create(path, False)) as sink:
+        source.transferTo(sink)
+
+
+def _open(spark: SparkSession, folder: str, name: str) -> JavaObject:
+    """Local files are opened past their checksums, whose path Hadoop cannot form for a name with a colon."""
+    file_system, path = resolve(spark, f"{folder}/{name}")
+    return (file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system).open(path)
+
+
+def escape(location: str) -> str:
+    """A path for Spark's readers in which no character counts as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def as_pattern(spark: SparkSession, location: str) -> str:

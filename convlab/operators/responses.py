@@ -32,7 +32,9 @@ def _results(body: Column) -> Column:
     # On its own, `from_json` would ignore text after the object's end. Nested, that breaks the document.
     document = F.concat(F.lit('[{"body":'), body, F.lit(',"ended":true}]'))
     parsed = F.from_json(document, "array<struct<body: struct<results: array<string>>, ended: boolean>>", _STRICT_JSON)
-    return F.get(F.filter(parsed, lambda wrapper: wrapper["ended"]), 0)["body"]["results"]
+    # A tail such as `,"x":1` would continue the wrapper, but cannot also continue an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(is_one_value, F.get(F.filter(parsed, lambda wrapper: wrapper["ended"]), 0)["body"]["results"])
 
 
 def _typed(value: Column, data_type: str) -> Column:

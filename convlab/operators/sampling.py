@@ -31,7 +31,7 @@ class Split:
         if len(self.weights) < 2 or min(self.weights.values()) <= 0:
             raise ValueError(f"a split needs two or more positive weights, not {dict(self.weights)}")
 
-    def part(self, key: str) -> Column:
+    def part(self, key: Column | str) -> Column:
         """The name of the part that the row with this key belongs to."""
         # Exact fractions: in floating point 0.9 + 0.05 is not 0.95.
         running = list(accumulate(Fraction(str(weight)) for weight in self.weights.values()))
@@ -43,7 +43,7 @@ class Split:
             choice = choice.when(draw < cut, name)
         return choice.otherwise(last)
 
-    def assign(self, rows: DataFrame, key: str) -> DataFrame:
+    def assign(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """Add the column `split`."""
         return rows.withColumn("split", self.part(key))
 

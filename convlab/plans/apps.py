@@ -6,11 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convlab import files
 from convlab.operators.catalog import clicked_apps, lookups_due, merge_responses
 from convlab.operators.responses import is_ok, parse_responses
 from convlab.sources.app_store import RESPONSE_SCHEMA, Fetcher, FetchPolicy, fetch_responses
 from convlab.sources.outputs import Output
-from convlab.workspace import materialize
+from convlab.workspace import materialize, scratch_folder
 
 
 def fetch_apps(
@@ -26,11 +27,14 @@ def fetch_apps(
     """
     answered = output.read_all("responses", RESPONSE_SCHEMA)
     pending = materialize(clicked_apps(keys).join(answered, "app_id", "left_anti"))
-    waves = math.ceil(pending.count() / keys_per_commit)
-    for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("app_id"), waves) == wave)
-        with output.commit() as version:
-            version.write("responses", fetch_responses(due, fetcher, policy))
+    waves = max(1, math.ceil(pending.count() / keys_per_commit))
+    with scratch_folder(output.spark) as folder:
+        by_wave = pending.withColumn("wave", F.pmod(F.xxhash64(F.expr(policy.locality)), waves))
+        by_wave.repartition("wave").write.parquet(folder, partitionBy="wave")
+        for wave in files.matching(output.spark, folder, "wave=*"):
+            due = output.spark.read.schema(pending.schema).parquet(wave)
+            with output.commit() as version:
+                version.write("responses", fetch_responses(due, fetcher, policy))
     return output.read_all("responses", RESPONSE_SCHEMA)
 
 

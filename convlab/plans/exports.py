@@ -19,17 +19,24 @@ from convlab.sources.tables import spread
 def export_enriched_log(lines: DataFrame, responses: DataFrame, output: Output) -> DataFrame:
     """Append the app's seven attributes to each valid line whose lookup is ok; return (`line_id`, `record`).
 
-    `records` holds them as tab-separated text, and `lookups` counts the lines kept and dropped by status.
-    The text has no escapes, so there, and only there, a tab or line break in an attribute becomes a space.
+    The table `records` holds them exactly, and `text` as one tab-separated line each. The text has no escapes,
+    so there a tab or line break in an attribute becomes a space; `totals` counts the records so `altered`.
+    `lookups` counts the lines kept and dropped by status.
     """
     clicks, apps = parse_clicks(lines), apps_from_responses(responses)
-    enriched = with_attribute_fields(clicks, apps)
-    one_line = (F.translate(column, "\t\r\n", "   ") for column in ATTRIBUTE_COLUMNS)
+    one_line = F.concat_ws(SEPARATOR, click_record(), *(F.translate(name, "\t\r\n", "   ") for name in ATTRIBUTE_COLUMNS))
+    enriched = with_attribute_fields(clicks, apps).select(
+        "line_id",
+        F.concat_ws(SEPARATOR, click_record(), *ATTRIBUTE_COLUMNS).alias("record"),
+        F.when(F.concat(*ATTRIBUTE_COLUMNS).rlike(r"[\t\r\n]"), one_line).alias("written_as"),
+    )
     with output.commit() as version:
         version.write("rejected", rejected_lines(lines))
         version.write("lookups", coverage(clicks, apps))
-        enriched.select(F.concat_ws(SEPARATOR, click_record(), *one_line)).write.text(version.location("records"))
-    return enriched.select("line_id", F.concat_ws(SEPARATOR, click_record(), *ATTRIBUTE_COLUMNS).alias("record"))
+        records = version.write("records", enriched)
+        records.select(F.coalesce("written_as", "record")).write.text(version.location("text"))
+        version.write("totals", records.agg(F.count("*").alias("records"), F.count("written_as").alias("altered")))
+    return records.drop("written_as")
 
 
 def export_training_sets(

@@ -108,6 +108,17 @@ def descent(examples: str, steps: int = 50, step_size: str = "1", start: str | N
         FROM cells JOIN weights USING (run, idx) GROUP BY run, id, split, label)"""
 
 
+def job_metrics(examples: str, name_columns: str = "split") -> str:
+    """The `metrics` of a model job for each `run` of `examples`, which are as in `descent`."""
+    return f"""{descent(examples)},
+    baselines AS (
+        SELECT run, split, avg({loss("rate")}) AS baseline_log_loss
+        FROM scores JOIN (SELECT run, avg(label) AS rate FROM scores WHERE split = 'train' GROUP BY run) USING (run)
+        GROUP BY run, split)
+    SELECT {name_columns}, n, installs, baseline_log_loss, log_loss AS model_log_loss, auc
+    FROM {metrics("scores", "run, split", "round(p, 12)")} JOIN baselines USING (run, split)"""
+
+
 ATTRIBUTES = ", ".join(ATTRIBUTE_COLUMNS)
 ATTRIBUTES_AS_TEXT = ", ".join(f"{column}::TEXT AS {column}" for column in ATTRIBUTE_COLUMNS)
 IS_COMPLETE = "(" + " AND ".join(f"{column} IS NOT NULL" for column in ATTRIBUTE_COLUMNS) + ")"

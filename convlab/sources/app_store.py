@@ -3,29 +3,55 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
+from http import HTTPStatus
+from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = "app_id string, fetched boolean, body string, failure string"
 
 # Takes an app id and returns the response body, or raises. Spark may run a task again, so asking twice must
-# be harmless. A `LookupError` says that the store has no such app, and is not retried.
+# be harmless. Errors other than the three below are retried, and then recorded as the app's failure.
 Fetcher = Callable[[str], str]
 
 _RESPONSES_PER_BATCH = 500
 
 
+class AppNotFound(Exception):
+    """The store has no such app. This is recorded at once, without a retry."""
+
+
+class StoreBusy(Exception):
+    """The store asks for a pause before the next request."""
+
+    def __init__(self, seconds: float) -> None:
+        super().__init__(f"retry after {seconds:g} s")
+        self.seconds = seconds
+
+
+class FetcherBroken(Exception):
+    """No request can succeed, as with refused credentials. The job stops, and records nothing against the app."""
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the store may be pressed. `requests_per_second` holds for all workers and retries together."""
+    """How hard the store may be pressed. `requests_per_second` holds for all workers and retries together.
+
+    `locality` is a SQL expression of `app_id`. Apps that agree in it are requested one after another by one
+    worker, for a store that answers faster so.
+    """
 
     workers: int = 8
     requests_per_second: float | None = None
     attempts: int = 3
     backoff_seconds: float = 1.0
+    longest_pause_seconds: float = 600.0
+    locality: str = "app_id"
 
     def __post_init__(self) -> None:
         if self.workers < 1 or self.attempts < 1:
@@ -41,8 +67,18 @@ class UrlFetcher:
 
     def __call__(self, app_id: str) -> str:
         url = self.url_template.format(app_id=quote(app_id, safe=""))
-        with urlopen(url, timeout=self.timeout_seconds) as response:
-            return response.read().decode("utf-8", errors="replace")
+        try:
+            with urlopen(url, timeout=self.timeout_seconds) as response:
+                return response.read().decode("utf-8", errors="replace")
+        except HTTPError as error:
+            if error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
+                raise AppNotFound(str(error)) from error
+            if error.code == HTTPStatus.UNAUTHORIZED:
+                raise FetcherBroken(str(error)) from error
+            if pause := error.headers.get("Retry-After", "").strip():
+                seconds = int(pause) if pause.isdigit() else parsedate_to_datetime(pause).timestamp() - time.time()
+                raise StoreBusy(seconds) from error
+            raise
 
 
 class PacedClient:
@@ -65,10 +101,15 @@ class PacedClient:
                 if not isinstance(body, str):
                     raise TypeError(f"the fetcher returned {type(body).__name__}, not text")
                 return body, None
+            except FetcherBroken:
+                raise
             except Exception as error:
                 failure = f"{type(error).__name__}: {error}"
-                if isinstance(error, LookupError):
+                if isinstance(error, AppNotFound):
                     break
+                if isinstance(error, StoreBusy):
+                    pause = min(error.seconds, self._policy.longest_pause_seconds)
+                    self._not_before = max(self._not_before, time.monotonic() + pause)
         return None, failure
 
 
@@ -86,4 +127,6 @@ def fetch_responses(keys: DataFrame, fetcher: Fetcher, policy: FetchPolicy = Fet
                     {"app_id": app_ids, "fetched": bodies.is_valid(), "body": bodies, "failure": failures}
                 )
 
-    return keys.select("app_id").repartition(policy.workers, "app_id").mapInArrow(fetch, RESPONSE_SCHEMA)
+    locality = F.expr(policy.locality)
+    ordered = keys.select("app_id").repartition(policy.workers, locality).sortWithinPartitions(locality)
+    return ordered.mapInArrow(fetch, RESPONSE_SCHEMA)

@@ -1,66 +1,126 @@
 """Raw click logs: a flat folder of text files, gzipped or not, with one record per line.
 
-As everywhere in Spark, a file whose name starts with '_' or '.' is not read; use such names while uploading.
+Every file is read whatever it is called, except that a name which starts with '_' or '.' must end in `.tsv` or
+`.gz`. So markers such as `_SUCCESS` are left alone, and so is an upload under a name like `.a.tsv.gz.part`.
 """
 
-from collections.abc import Iterator
+import codecs
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convlab import files
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import running_count
-from convlab.sources.tables import file_stream
-from convlab.workspace import materialize, scratch_copy
+from convlab.sources.tables import no_rows
+from convlab.workspace import materialize, scratch_copy, scratch_folder
 
-_SPLIT = ["log_file", "split_start"]
+_SPLIT = ["read_as", "split_start"]
+_HIDDEN = ("_", ".")
+_LOG_ENDINGS = (".tsv", ".gz")
+# Spark skips hidden files and unfinished copies without a word, and Hadoop's patterns fail on a colon.
+_UNREADABLE_NAME = re.compile(r"^[_.]|[:\\]|\._COPYING_$")
+_OPENING_THREADS = 32
 
 
-def open_log_files(spark: SparkSession, folder: str) -> AbstractContextManager[DataFrame]:
-    """Every line as (`line_id`, `log_file`, `line_no`, `line`), for the length of a `with` block.
+@dataclass(frozen=True)
+class LogFolder:
+    """With `escaped_names`, file names are percent-decoded, for stores that forbid some characters in a name."""
 
-    `line_id` runs through the files in order of their names, so it lasts as long as new files sort last.
-    """
-    return numbered_lines(_with_origin(spark.read.text(folder)), across_files=True)
+    spark: SparkSession
+    location: str
+    escaped_names: bool = False
+
+    def stored_names(self) -> list[str]:
+        """The sorted names of the log files, as they are in the folder."""
+        names = files.file_names(self.spark, self.location)
+        return [name for name in names if not name.startswith(_HIDDEN) or name.endswith(_LOG_ENDINGS)]
+
+    def log_file(self, stored_name: str) -> str:
+        return unquote(stored_name) if self.escaped_names else stored_name
+
+    @contextmanager
+    def open(self, stored_names: Sequence[str], with_line_id: bool = False) -> Iterator[DataFrame]:
+        """The files' lines as (`log_file`, `line_no`, `line`), counted from 1 in each file.
+
+        One task reads each split in order, so a running number needs only a shift per split to become the line
+        number; nothing is sorted. The lines are first copied. That fixes the running numbers, unpacks each gzip
+        file only once, and lets many tasks share the work on a large one.
+        """
+        if not stored_names:
+            yield no_rows(self.spark, "line_id bigint, " * with_line_id + "log_file string, line_no bigint, line string")
+            return
+        with scratch_folder(self.spark) as copies:
+            with ThreadPoolExecutor(_OPENING_THREADS) as pool:
+                sources = list(pool.map(lambda each: self._source(*each, copies), enumerate(stored_names)))
+            text = _with_origin(self.spark.read.text([source.pop("pattern") for source in sources]))
+            with scratch_copy(text) as lines:
+                yield _numbered(lines, self.spark.createDataFrame(pa.Table.from_pylist(sources)), with_line_id)
 
+    def _source(self, number: int, name: str, copies: str) -> dict:
+        """Where Spark can read the file: in its folder, or else in `copies` under a harmless name."""
+        folder, read_as = self.location, name
+        if _UNREADABLE_NAME.search(name):
+            extension = "".join(re.findall(r"\.[a-z0-9]+$", name))
+            folder, read_as = copies, f"{copies.rpartition('/')[2]}-{number}{extension}"
+            files.copy(self.spark, self.location, name, f"{folder}/{read_as}")
+        return {
+            "pattern": files.escape(f"{folder}/{read_as}"),
+            "read_as": read_as,
+            "log_file": self.log_file(name),
+            # Spark drops a byte order mark, but here it is a part of the first field like any other.
+            "has_mark": files.first_bytes(self.spark, folder, read_as, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8,
+        }
 
-def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of each file name once, as files appear. Pass each micro-batch to `numbered_lines`."""
-    reader = file_stream(spark, files_per_batch).option("fileNameOnly", True)
-    # Given a literal path, the source could not be resumed on another folder.
-    return _with_origin(reader.text(files.as_pattern(spark, folder)))
+
+def open_log_files(spark: SparkSession, folder: str, escaped_names: bool = False) -> AbstractContextManager[DataFrame]:
+    """Every line as (`line_id`, `log_file`, `line_no`, `line`), for the length of a `with` block.
+
+    `log_file` and `line_no` name a line for good. `line_id` runs through the files in order of their names, so
+    a file that is added later may change it.
+    """
+    logs = LogFolder(spark, folder, escaped_names)
+    return logs.open(logs.stored_names(), with_line_id=True)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     # Spark reports the name percent-encoded but leaves '+' as it is, which `url_decode` would make a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
-        name.alias("log_file"),
+        name.alias("read_as"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
         F.make_valid_utf8("value").alias("line"),
     )
 
 
-@contextmanager
-def numbered_lines(text: DataFrame, across_files: bool = False) -> Iterator[DataFrame]:
-    """Give freshly read lines their `line_no`, counted from 1 in each file.
+def _numbered(lines: DataFrame, sources: DataFrame, with_line_id: bool) -> DataFrame:
+    # A file that holds nothing but a byte order mark has one line, of which Spark reports none.
+    unreported = sources.where("has_mark").join(lines.select("read_as").distinct(), "read_as", "left_anti")
+    only_mark = unreported.select("read_as", F.lit(0), F.lit(0), F.lit(""))
+    lines = lines if sources.where("has_mark").isEmpty() else lines.union(materialize(only_mark))
 
-    One task reads each split in order, so a running number needs only a shift per split to become the line
-    number; nothing is sorted. The lines are first copied. That fixes the running numbers, unpacks each gzip
-    file only once, and lets many tasks share the work on a large one.
-    """
-    with scratch_copy(text.withColumn("serial", F.monotonically_increasing_id())) as lines:
-        # One row per split, with the numbers that its last line must get.
-        splits = materialize(
-            lines.groupBy(*_SPLIT)
-            .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-            .withColumn("line_no", F.sum("lines").over(Window.partitionBy("log_file").orderBy("split_start")))
-        )
-        lines_to_go = F.col("last_serial") - F.col("serial")
-        columns = ["log_file", (F.col("line_no") - lines_to_go).alias("line_no"), "line"]
-        if across_files:
-            splits = materialize(running_count(splits, list(map(F.col, _SPLIT)), "line_id", F.col("lines")))
-            columns.insert(0, (F.col("line_id") - lines_to_go).alias("line_id"))
-        yield lookup_join(lines, splits, _SPLIT).select(*columns)
+    # One row per split, with the numbers that its last line must get.
+    read_once = F.max("serial") - F.min("serial") + 1 == F.count("*")
+    count = F.when(read_once, F.count("*")).otherwise(F.raise_error(F.concat("read_as", F.lit(" was read twice"))))
+    splits = materialize(
+        lines.groupBy(*_SPLIT)
+        .agg(count.alias("lines"), F.max("serial").alias("last_serial"))
+        .withColumn("line_no", F.sum("lines").over(Window.partitionBy("read_as").orderBy("split_start")))
+        .join(sources, "read_as")
+    )
+    lines_to_go = F.col("last_serial") - F.col("serial")
+    line_no = F.col("line_no") - lines_to_go
+    line = F.when(F.col("has_mark") & (line_no == 1), F.concat(F.lit("﻿"), "line")).otherwise(F.col("line"))
+    columns = ["log_file", line_no.alias("line_no"), line.alias("line")]
+    if with_line_id:
+        splits = materialize(running_count(splits, [F.col("log_file"), F.col("split_start")], "line_id", F.col("lines")))
+        columns.insert(0, (F.col("line_id") - lines_to_go).alias("line_id"))
+    return lookup_join(lines, splits, _SPLIT).select(*columns)

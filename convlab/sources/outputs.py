@@ -2,11 +2,16 @@
 
     <root>/v0000000003/<attempt>/<table>/part-*.parquet
     <root>/v0000000003/<attempt>/_COMMITTED
+    <root>/_NEWEST
 
-Nothing is overwritten, renamed or deleted. A job that stops halfway leaves an attempt without a marker,
+No table is overwritten, renamed or deleted. A job that stops halfway leaves an attempt without a marker,
 which readers ignore, so the layout is safe on object stores. One job at a time may write to a root.
+
+`_NEWEST` is written just before each marker. It names the version being committed and the newest one before
+that, so finding the latest takes the same few requests however many versions there are.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +24,7 @@ from convlab.sources.tables import no_rows
 from convlab.workspace import new_output_folder
 
 _MARKER = "_COMMITTED"
+_NEWEST = "_NEWEST"
 _DIGITS = 10
 _ANY_VERSION = "v" + "[0-9]" * _DIGITS
 
@@ -64,6 +70,9 @@ class Output:
         yield version
         if self.version(number):
             raise FileExistsError(f"version {number} of {self.root} was committed by another run")
+        earlier = self.latest()
+        candidates = json.dumps([number, earlier.number] if earlier else [number])
+        files.write_text(self.spark, f"{self.root}/{_NEWEST}", candidates, replace=True)
         files.write_text(self.spark, version.location(_MARKER), "")
 
     def version(self, number: int) -> Version | None:
@@ -71,10 +80,11 @@ class Output:
         return Version(self.spark, number, paths[0]) if paths else None
 
     def latest(self) -> Version | None:
-        for folder in reversed(files.matching(self.spark, self.root, _ANY_VERSION)):
-            if version := self.version(int(folder[-_DIGITS:])):
-                return version
-        return None
+        try:
+            numbers = json.loads(files.read_text(self.spark, f"{self.root}/{_NEWEST}"))
+        except (FileNotFoundError, json.JSONDecodeError):
+            numbers = [int(folder[-_DIGITS:]) for folder in files.matching(self.spark, self.root, _ANY_VERSION)]
+        return next(filter(None, map(self.version, sorted(numbers, reverse=True))), None)
 
     def read_latest(self, table: str) -> DataFrame:
         """The table as the newest version holds it."""

@@ -7,23 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from convlab.operators.catalog import lookups_due
 from convlab.operators.enrichment import UNKNOWN, apps_from_catalog, enrich
 from convlab.operators.installs import is_open
-from convlab.operators.lines import parse_clicks, rejected_lines
 from convlab.operators.responses import is_ok
+from convlab.plans.ingest import write_clicks
 from convlab.sources.outputs import Output, Version
 from convlab.streaming.runner import first_arrivals, start_commits
+from convlab.workspace import cached
 
 _NOTICE_SALTS = 1024
 
 
-def write_clicks(lines: DataFrame, version: Version) -> None:
-    """Write each raw line to one of two tables: parsed to `clicks`, or with a reason to `rejected`."""
-    version.write("clicks", parse_clicks(lines).drop("line"))
-    version.write("rejected", rejected_lines(lines))
-
-
 def start_ingest(lines: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
     """Validate and parse raw lines into `clicks` and `rejected`."""
-    return start_commits(lines, output, write_clicks, interval)
+
+    def write(batch: DataFrame, version: Version) -> None:
+        with cached(batch):
+            write_clicks(batch, version)
+
+    return start_commits(lines, output, write, interval)
 
 
 def start_enrichment(
@@ -32,9 +32,9 @@ def start_enrichment(
     """Append clicks to `enriched` if the catalog knows their app fully, and otherwise to `set_aside`."""
 
     def write(batch: DataFrame, version: Version) -> None:
-        joined = enrich(batch, apps_from_catalog(catalog), absent=UNKNOWN)
-        version.write("enriched", joined.where(is_ok()).drop("status"))
-        version.write("set_aside", joined.where(~is_ok()).select(*batch.columns, "status"))
+        with cached(enrich(batch, apps_from_catalog(catalog), absent=UNKNOWN)) as joined:
+            version.write("enriched", joined.where(is_ok()).drop("status"))
+            version.write("set_aside", joined.where(~is_ok()).select(*batch.columns, "status"))
 
     return start_commits(clicks, output, write, interval)
 

@@ -21,9 +21,10 @@ def _start_scores(
     clicks: DataFrame, score: Callable[[DataFrame], DataFrame], output: Output, interval: str | None
 ) -> StreamingQuery:
     def write(batch: DataFrame, version: Version) -> None:
-        version.write("scores", score(hashed.encode(batch, ["click_id"])).drop("margin"))
+        version.write("scores", score(batch).drop("margin"))
 
-    new_clicks = first_arrivals(clicks.select("click_id", *LEAK_FREE_FIELDS), ["click_id"])
+    # Hashed first, a click is a few numbers by the time that its repeats are dropped.
+    new_clicks = first_arrivals(hashed.encode(clicks, ["click_id"]), ["click_id"])
     return start_commits(new_clicks, output, write, interval)
 
 

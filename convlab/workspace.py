@@ -44,22 +44,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Let the actions in the block share one computation of `frame`. What an executor loses is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: columns can be read singly, and a large partition by many tasks."""
     return _written(frame, new_output_folder(frame.sparkSession, "table"))
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Keep]:
-    """Yield a function like `store` whose tables lie in a new folder, which is removed when the block ends."""
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder, which is removed when the block ends."""
     own_folder = new_output_folder(spark, "scratch")
     try:
-        yield lambda frame: _written(frame, f"{own_folder}/{uuid.uuid4().hex[:12]}")
+        yield own_folder
     finally:
         file_system, path = files.resolve(spark, own_folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like `store` whose tables last until the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
 @contextmanager
 def scratch_copy(frame: DataFrame) -> Iterator[DataFrame]:
     """`frame` as a table that lasts until the block ends."""

@@ -79,7 +79,7 @@ def _lines(rng):
     texts += ["", "\t", "a,b,c", "\t" * 22, "\t" * 23, "\t" * 24, "\t".join([*CLICK_FIELDS, "label"])]
     texts += [record(label, app_id="hot") for label in ("1 ", "01", "1.0", "1\textra", "0\t", "\t1")]
     rng.shuffle(texts)
-    files = ["big.tsv.gz"] * 3 + ["a b+c%20.tsv.gz", "x=1.tsv.gz"]
+    files = ["big.tsv.gz"] * 3 + ["a b+c%20.tsv.gz", "x=1.tsv.gz", "_b[1].tsv.gz", "10:00?.tsv.gz"]
     return [line(3 * number - 7, text, rng.choice(files)) for number, text in enumerate(texts)]
 
 

@@ -3,13 +3,15 @@ import json
 import time
 from collections import Counter
 from datetime import timedelta
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
 from convlab.operators.responses import parse_responses
 from convlab.plans import apps
-from convlab.sources.app_store import FetchPolicy, PacedClient, UrlFetcher
+from convlab.sources import app_store
+from convlab.sources.app_store import AppNotFound, FetcherBroken, FetchPolicy, PacedClient, UrlFetcher
 from tests import brute_force
 from tests.builders import ATTRIBUTE_VALUES, NOON, app, body, click, response, result, table, tuples
 
@@ -28,6 +30,8 @@ def logging_store(log, bodies):
             requests.write(f"{app_id}|{time.time()}\n")
         if app_id == "down":
             raise TimeoutError
+        if app_id == "gone":
+            raise AppNotFound
         return bodies[app_id]
 
     return fetch
@@ -64,6 +68,9 @@ def test_every_slightly_damaged_response_is_read_as_python_reads_it(spark):
     whole = body(result(primaryGenreName='Caf\u00e9 "1"', tags=[{"results": []}]), {})
     texts = {whole[:at] for at in range(len(whole))}
     texts |= {whole[:at] + new + whole[at + 1 :] for at in range(len(whole) + 1) for new in ["", *'{}[]",:0.\\ ']}
+    pieces = [",", "}", "]", '"x":1', '"ended":true', '{"body":', "[", whole, " "]
+    tails = ["".join(tail) for length in range(1, 5) for tail in itertools.product(pieces, repeat=length)]
+    texts |= {start + tail for start in (whole, body()) for tail in tails}
     responses = table(spark, "app_lookups", [response(0, text, text) for text in texts])
     for text, *parsed in parse_responses(responses.select("app_id", "body")).collect():
         assert parsed == brute_force.parse_response(text), text
@@ -71,15 +78,16 @@ def test_every_slightly_damaged_response_is_read_as_python_reads_it(spark):
 
 def test_each_key_is_requested_once_and_failures_are_recorded(spark, output, tmp_path):
     store = logging_store(tmp_path / "log", {"a": "A", " a": "", "null": None})
-    clicks = clicks_on(spark, ["a"] * 50 + [" a", "gone", "down", "null", "", None])
+    clicks = clicks_on(spark, ["a"] * 50 + [" a", "bug", "gone", "down", "null", "", None])
     assert tuples(apps.fetch_apps(clicks, store, output, QUICK)) == [
         (" a", True, "", None),
         ("a", True, "A", None),
+        ("bug", False, None, "KeyError: 'bug'"),
         ("down", False, None, "TimeoutError: "),
-        ("gone", False, None, "KeyError: 'gone'"),
+        ("gone", False, None, "AppNotFound: "),
         ("null", False, None, "TypeError: the fetcher returned NoneType, not text"),
     ]
-    assert requests_in(tmp_path / "log") == {"a": 1, " a": 1, "gone": 1, "down": 3, "null": 3}
+    assert requests_in(tmp_path / "log") == {"a": 1, " a": 1, "bug": 3, "gone": 1, "down": 3, "null": 3}
 
 
 def test_a_restart_requests_only_what_was_not_stored(spark, output, tmp_path, monkeypatch):
@@ -117,6 +125,22 @@ def test_retries_back_off_until_one_succeeds(monkeypatch):
     assert waits == [0.5, 1.0, 2.0]
 
 
+def test_http_errors_are_told_apart(monkeypatch):
+    def refuse(url, timeout):
+        # The refusals are made up for the test; no request is sent.
+        raise HTTPError(url, int(url), "refused", {"Retry-After": "30"} if url == "429" else {}, None)
+
+    waits = []
+    monkeypatch.setattr(time, "sleep", waits.append)
+    monkeypatch.setattr(app_store, "urlopen", refuse)
+    client = PacedClient(UrlFetcher("{app_id}"), FetchPolicy(attempts=2))
+    assert client.request("404")[1].startswith("AppNotFound") and waits == []
+    with pytest.raises(FetcherBroken):
+        client.request("401")
+    assert client.request("500")[1].startswith("HTTPError") and waits == [1]
+    assert client.request("429")[1].startswith("StoreBusy") and waits == pytest.approx([1, 30], abs=0.5)
+
+
 def test_the_url_fetcher_escapes_the_key(tmp_path):
     (tmp_path / "a b?#.json").write_bytes("café".encode())
     assert UrlFetcher(f"{tmp_path.as_uri()}/{{app_id}}.json")("a b?#") == "café"

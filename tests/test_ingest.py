@@ -1,14 +1,20 @@
 import gzip
 import os
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from convlab import files
 from convlab.operators.lines import InvalidLinesError
+from convlab.operators.sampling import HALVES
 from convlab.plans import ingest
+from convlab.plans.install_models import HASHED, SUMMARY, train_from_log_files
 from convlab.sources.log_files import open_log_files
+from convlab.training.rule import Descent
+from tests import brute_force
 from tests.builders import click, line, notice, record, table, tuples
 
 
@@ -39,6 +45,34 @@ def test_lines_keep_their_text_file_and_number(logs, output):
     assert rejected == [(1, 1, "too_short"), (3, 2, "too_short"), (5, 25, "bad_label")]
 
 
+def test_no_file_name_or_leading_mark_loses_or_doubles_a_line(logs, output):
+    stems = ["a", "_a", ".b", "x[1]", "x1", "a?", "ab", "*", "{a,b}", "back\\slash", "10:00", "é #"]
+    for stem in stems:
+        write_log(logs / f"{stem}.tsv.gz", [record(click_time=f"\ufeff{stem}"), "cut", record(click_time=stem)])
+    (logs / "mark only.tsv").write_text("\ufeff")
+    for ignored in ("_SUCCESS", ".c.tsv.gz.part"):
+        write_log(logs / ignored, [record()])
+
+    expected = sorted((f"{stem}.tsv.gz", *line) for stem in stems for line in [(1, f"\ufeff{stem}"), (3, stem)])
+    for _ in range(2):
+        clicks = ingest.ingest_log_files(str(logs), output, files_per_commit=7)
+        assert tuples(clicks, "log_file", "line_no", "click_time") == expected
+    rejected = [("mark only.tsv", 1, "\ufeff"), *((f"{stem}.tsv.gz", 2, "cut") for stem in stems)]
+    assert tuples(output.read_all("rejected"), "log_file", "line_no", "line") == sorted(rejected)
+
+
+def test_a_late_file_that_sorts_first_moves_no_line_to_another_split(spark, logs, output):
+    model = replace(HASHED, split=HALVES, rule=Descent(1))
+    write_log(logs / "m.tsv.gz", [record(no % 2, f02=str(no)) for no in range(40)])
+    expected = [("m.tsv.gz", no, brute_force.half(f"m.tsv.gz:{no}")) for no in range(1, 41)]
+    for _ in range(2):
+        run = train_from_log_files(model, str(logs), output)
+        assert tuples(run.read("scores"), "log_file", "line_no", "split")[-40:] == expected
+        write_log(logs / "a.tsv.gz", [record(), "cut", record()])
+    assert tuples(run.read("rejected"), "log_file", "line_no", "reason") == [("a.tsv.gz", 2, "too_short")]
+    assert "m.tsv.gz:" in files.read_text(spark, run.location(SUMMARY))
+
+
 def test_an_empty_folder_gives_an_empty_table(logs, output):
     assert ingest.ingest_log_files(str(logs), output).collect() == []
 

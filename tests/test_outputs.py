@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from convlab import files
 from convlab.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.builders import tuples
 
@@ -36,6 +37,26 @@ def test_a_version_is_committed_only_once(spark, output):
     assert tuples(output.read_all("numbers")) == [(0,)]
 
 
+def test_the_latest_version_is_found_without_a_listing_even_after_a_stop(spark, output, monkeypatch):
+    for number in (3, 50, 7):
+        with output.commit(number):
+            pass
+    real_write, real_matching, listed = files.write_text, files.matching, []
+
+    def stop_at_the_marker(spark, location, *arguments, **options):
+        if location.endswith("_COMMITTED"):
+            raise InterruptedError
+        real_write(spark, location, *arguments, **options)
+
+    monkeypatch.setattr(files, "write_text", stop_at_the_marker)
+    monkeypatch.setattr(files, "matching", lambda *arguments: listed.append(arguments[1]) or real_matching(*arguments))
+    with pytest.raises(InterruptedError), output.commit(90):
+        pass
+    assert output.latest().number == 50 and output.root not in listed
+    real_write(spark, f"{output.root}/_NEWEST", "[9", replace=True)
+    assert output.latest().number == 50
+
+
 def test_an_output_without_versions(output):
     assert output.latest() is None
     assert output.read_all("numbers", "id bigint").collect() == []
