@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -19,11 +19,19 @@ _SAMPLED_ROWS_PER_SALT = 3
 _SALTS_PER_PARTITION = 4
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a broadcast table may take."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """About how much room a row of `frame` takes in a broadcast."""
+    return F.lit(sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the measured size of `frame` is within the session's `convlab.join.broadcastBytes`."""
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    size = frame.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return size <= int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= broadcast_limit(frame.sparkSession)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,13 +57,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return hot.unionByName(_join_with_salts(facts.where(~is_hot), lookup, keys, how, salts))
 
 
-def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", strategy: str = "merge"
+) -> DataFrame:
     """A shuffle join in which the facts of a frequent key are dealt to several tasks.
 
     Each of those tasks gets the key's rows of `other`, of which there may be many. `how` is as in
-    `lookup_join`. Nothing is broadcast; `facts` is read up to three times.
+    `lookup_join`. Nothing is broadcast; `facts` is read up to three times. The `strategy` shuffle_hash saves
+    both sorts, and suits an `other` with one thin row per key.
     """
-    return _join_with_salts(facts, other, keys, how, _salt_counts(facts, _frequent_keys(facts, keys)))
+    return _join_with_salts(facts, other, keys, how, _salt_counts(facts, _frequent_keys(facts, keys)), strategy)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -75,15 +86,20 @@ def _salt_counts(facts: DataFrame, counts: Mapping[int, int]) -> dict[int, list[
 
 
 def _join_with_salts(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, salts: Mapping[int, Sequence[int]]
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    salts: Mapping[int, Sequence[int]],
+    strategy: str = "merge",
 ) -> DataFrame:
     if not salts:
-        return facts.join(other.hint("merge"), list(keys), how)
+        return facts.join(other.hint(strategy), list(keys), how)
     parts = F.coalesce(*(F.when(_has_hash(keys, hashes), count) for count, hashes in salts.items()), F.lit(1))
     # A salt from the row's content sends the row to the same task when its stage is run again.
     salt = F.when(parts > 1, F.pmod(F.xxhash64(F.struct("*")), parts).cast("int")).otherwise(0)
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return facts.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return facts.withColumn("_salt", salt).join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes(value: Column, data_type: DataType) -> Column | int:

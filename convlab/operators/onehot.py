@@ -4,18 +4,24 @@ Time and id fields add features as fast as the log grows, so the vocabulary is a
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlab.functions.text import or_empty
-from convlab.operators.joins import lookup_join
+from convlab.operators.joins import broadcast_limit, row_bytes
 from convlab.operators.running import with_dense_index
 from convlab.operators.sampling import is_install
 from convlab.workspace import materialize
 
 FEATURE = ("field_no", "field_value")
 
+# A value is hot if it is among the most frequent of a sample. This decides its way through a lookup, never the result.
+_SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_CLICKS = 2
+_MAX_HOT_VALUES = 100_000
+
 
 def feature_pairs(clicks: DataFrame, fields: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per click and field: the `keep` columns, the field's position and its value, null as ''."""
@@ -68,11 +74,73 @@ def vocabulary_additions(
     return with_dense_index(new, [F.unix_date("first_date"), F.xxhash64(*FEATURE)], vocabulary.count())
 
 
+def look_up(clicks: DataFrame, fields: Sequence[str], table: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+    """One row per click and field: `keep`, `field_no` and the feature's `column` in `table`, or null.
+
+    A `table` within the broadcast limit is broadcast whole. Of a larger one, the smallest fields and the hot values
+    of the others are, and only the remaining values are shuffled. Beside a sample, `clicks` is read once.
+    """
+    table = table.where(F.col("field_no").between(0, len(fields) - 1)).select(*FEATURE, column)
+    limit = broadcast_limit(clicks.sparkSession)
+    sizes = dict(table.groupBy("field_no").agg(F.sum(row_bytes(table))).collect())
+    if sum(sizes.values()) <= limit:
+        found = feature_pairs(clicks, fields, keep).join(F.broadcast(table), list(FEATURE), "left")
+        return found.select(*keep, "field_no", column)
+
+    by_size = sorted(sizes, key=sizes.get)
+    large = [no for no, total in zip(by_size, accumulate(map(sizes.get, by_size))) if total > limit // 2]
+    is_large = F.col("field_no").isin(large)
+    resident = table.where(~is_large).unionByName(_hot_rows(clicks, fields, table, is_large, limit // 2))
+    rows = _with_resident_answers(clicks, fields, resident, column, keep, large)
+
+    # A click's answers so far travel with its first open value. If it has none, they go by a key that matches nothing.
+    requests = rows.select("_click", "_settled", F.posexplode_outer("_open")).select(
+        "_click",
+        F.when(F.zeroifnull("pos") == 0, F.col("_settled")).alias("_settled"),
+        F.coalesce("col.field_no", F.lit(len(fields))).alias("field_no"),
+        F.coalesce("col.field_value", F.hash("_click").cast("string")).alias("field_value"),
+    )
+    answered = requests.join(table.where(is_large).hint("merge"), list(FEATURE), "left")
+    answers = F.array_append(F.coalesce("_settled", F.array()), F.struct("field_no", column))
+    return answered.select("_click.*", F.inline(answers)).where(F.col("field_no") < len(fields))
+
+
+def _hot_rows(clicks: DataFrame, fields: Sequence[str], table: DataFrame, wanted: Column, limit: int) -> DataFrame:
+    """`table`'s rows, or nulls, for the most frequent `wanted` features, as many as fit in `limit` bytes."""
+    counts = feature_pairs(clicks.sample(_SAMPLE_FRACTION, seed=0), fields).where(wanted).groupBy(*FEATURE).count()
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_CLICKS).orderBy(F.desc("count")).limit(_MAX_HOT_VALUES)
+    rows = materialize(frequent.join(table.where(wanted).hint("merge"), list(FEATURE), "left"))
+    sizes = dict(sorted(rows.groupBy("count").agg(F.sum(row_bytes(table))).collect(), reverse=True))
+    fitting = [count for count, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+    return rows.where(F.col("count") >= fitting[-1] if fitting else F.lit(False)).drop("count")
+
+
+def _with_resident_answers(
+    clicks: DataFrame, fields: Sequence[str], resident: DataFrame, column: str, keep: Sequence[str], large: Sequence[int]
+) -> DataFrame:
+    """Per click: `keep` as `_click`, the answers that `resident` has `_settled`, and the features still `_open`.
+
+    With field and value in one key, all the fields probe the same broadcast.
+    """
+    shared = materialize(resident.select(F.concat_ws(":", *FEATURE).alias("key"), column))
+    rows = clicks.select(F.struct(*keep).alias("_click"), *(or_empty(f).alias(f"_value{no}") for no, f in enumerate(fields)))
+    settled, still_open = [], []
+    for no in range(len(fields)):
+        key, value, answer = F.col(f"_key{no}"), F.col(f"_value{no}"), F.col(f"_answer{no}")
+        rows = rows.join(F.broadcast(shared.toDF(f"_key{no}", f"_answer{no}")), key == F.concat(F.lit(f"{no}:"), value), "left")
+        is_open, field_no = key.isNull() & F.lit(no in large), F.lit(no).alias("field_no")
+        settled.append(F.when(~is_open, F.struct(field_no, answer.alias(column))))
+        still_open.append(F.when(is_open, F.struct(field_no, value.alias("field_value"))))
+    return rows.select(
+        "_click", F.array_compact(F.array(*settled)).alias("_settled"), F.array_compact(F.array(*still_open)).alias("_open")
+    )
+
+
 def encode(clicks: DataFrame, fields: Sequence[str], vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per click: `keep`, which must identify it, its `copies` and its ascending `features`.
 
     Values that the vocabulary lacks are dropped; a click without any known value keeps an empty list.
     """
-    indexed = lookup_join(feature_pairs(clicks, fields, keep), vocabulary.select(*FEATURE, "idx"), FEATURE)
+    indexed = look_up(clicks, fields, vocabulary, "idx", keep)
     grouped = indexed.groupBy(*keep).agg(copies(fields).alias("copies"), by_field("idx", fields).alias("features"))
     return grouped.withColumn("features", F.sort_array(F.array_except("features", F.array(F.lit(None)))))

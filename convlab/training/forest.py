@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlab.functions.hashing import seeded_draw
-from convlab.operators.joins import lookup_join
-from convlab.operators.onehot import FEATURE, by_field, copies, feature_pairs
+from convlab.operators.onehot import FEATURE, by_field, copies, feature_pairs, look_up
 from convlab.operators.sampling import is_install
 from convlab.sources.outputs import Version
 from convlab.training.passes import task_count
@@ -90,7 +89,7 @@ def _lift_without(fold: int, rate: float) -> Column:
 def _encode(clicks: DataFrame, fields: Sequence[str], lifts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each field's lift, 0 for an unseen value, and their sum, which hands the trees the additive part."""
     grouped = (
-        lookup_join(feature_pairs(clicks, fields, [*keep, "fold"]), lifts, FEATURE)
+        look_up(clicks, fields, lifts, "lifts", [*keep, "fold"])
         .withColumn("lift", F.coalesce(F.col("lifts")[F.col("fold")], F.lit(0.0)))
         .groupBy(*keep)
         .agg(copies(fields).alias("copies"), by_field("lift", fields).alias("lifts"))

@@ -1,14 +1,18 @@
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from convlab.operators import onehot
 from convlab.operators.joins import BROADCAST_LIMIT_SETTING
 from convlab.operators.scoring import score_onehot
 from convlab.plans.vocabulary import append_deliveries
 from convlab.queries.onehot import onehot_encode, onehot_vocabulary, vocabulary_daily_append
+from convlab.workspace import materialize, store
 from tests import brute_force
 from tests.builders import NOON, click, read_rows, table, tuples
+from tests.query_plans import physical_plan
 
 
 @pytest.mark.parametrize(("tables", "limit"), [("awkward_dir", 10**9), ("medium_dir", 10_000)])
@@ -41,6 +45,20 @@ def test_a_click_with_only_unseen_values_stays_and_scores_as_the_intercept(spark
     assert tuples(score_onehot(unseen, fields, weights, ["click_id"]), "margin") == [(0.75,)]
 
 
+def test_a_large_lookup_scans_the_clicks_once_and_shuffles_only_the_large_fields(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 2_000)
+    fields = ["country", "device"]
+    clicks = store(spark.range(3_000).selectExpr("id", "string(id % 4) AS country", "string(if(id % 3 = 0, -1, id)) AS device"))
+    known = onehot.feature_pairs(clicks, fields).distinct().withColumn("number", F.col("field_value").cast("int"))
+    found = onehot.look_up(clicks, fields, materialize(known.where("number > 1")), "number", ["id"])
+
+    plan = physical_plan(found)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+    assert set(re.findall(r"field_no, (\d+), field_value", plan)) == {"1"}
+    values = [(no, field, value) for no in range(3_000) for field, value in enumerate([no % 4, no if no % 3 else -1])]
+    assert tuples(found) == [(no, field, value if value > 1 else None) for no, field, value in values]
+
+
 def test_the_daily_vocabulary_is_numbered_by_first_delivery(spark, awkward_dir):
     first_seen = {}
     for row in sorted(read_rows(awkward_dir, "ad_clicks"), key=lambda row: row["received_at"], reverse=True):
