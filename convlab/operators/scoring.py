@@ -18,7 +18,7 @@ from convlab.operators.hashed import token_counts
 from convlab.operators.joins import lookup_join
 from convlab.operators.running import top_rows
 from convlab.schema import HASH_WIDTH, INTERCEPT
-from convlab.workspace import materialize
+from convlab.workspace import materialize, store
 
 INLINE_LIMIT_SETTING = "convlab.scoring.inlineWeights"
 DEFAULT_INLINE_WEIGHTS = 300_000
@@ -28,8 +28,14 @@ def score_hashed(examples: DataFrame, weights: DataFrame, width: int = HASH_WIDT
     """Replace the `features` of each example by one row per `model`, with its `margin` and `p`.
 
     Models with at most `convlab.scoring.inlineWeights` buckets in all become a constant in the plan, and
-    nothing is shuffled. Larger ones are joined.
+    nothing is shuffled. Larger ones are joined, with the same result. Null features count as none. An index
+    outside `width` fails the query, since the example was then hashed for another model.
     """
+
+    def checked(idx: Column) -> Column:
+        return F.when(idx.between(0, width - 1), idx).otherwise(F.raise_error(f"a feature lies outside the width {width}"))
+
+    examples = examples.withColumn("features", F.transform(F.coalesce("features", F.array()), checked))
     limit = int(examples.sparkSession.conf.get(INLINE_LIMIT_SETTING, str(DEFAULT_INLINE_WEIGHTS)))
     models, rows = weights.agg(F.count_distinct("model"), F.count("*")).first()
     if max(models * (width + 1), rows) <= limit:
@@ -80,12 +86,33 @@ def _joined_margins(examples: DataFrame, weights: DataFrame) -> DataFrame:
 def score_onehot(clicks: DataFrame, fields: Sequence[str], weights: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per click: `keep`, which must identify it, its `margin` and `p`. Unseen values add nothing."""
     intercept = weights.where(F.col("field_no") == INTERCEPT).agg(F.sum("weight")).first()[0] or 0.0
-    pairs = onehot.feature_pairs(clicks, fields, keep)
-    terms = lookup_join(pairs, weights.select(*onehot.FEATURE, "weight"), onehot.FEATURE)
+    terms = onehot.look_up(clicks, fields, weights, "weight", keep)
     margin = intercept + F.coalesce(F.sum("weight"), F.lit(0.0)) / onehot.copies(fields)
     return terms.groupBy(*keep).agg(margin.alias("margin")).withColumn("p", probability(F.col("margin")))
 
 
+def score_onehot_models(clicks: DataFrame, fields: Sequence[str], weights: DataFrame, key: str) -> DataFrame:
+    """One row per click, whose `key` must be unique, and `model`: its `active` features, `margin` and `p`.
+
+    The weights are first gathered per feature, so one lookup serves all the models.
+    """
+    is_intercept = (F.col("field_no") == INTERCEPT) & (F.col("field_value") == "")
+    entries = F.collect_list(F.struct("model", "weight", "active"))
+    by_feature = store(weights.withColumn("active", F.lit(1)).groupBy(*onehot.FEATURE).agg(entries.alias("_weights")))
+    # Each model's intercept joins the first field, which every click has.
+    per_model = weights.groupBy("model").agg(F.sum(F.when(is_intercept, F.col("weight")).otherwise(0.0)).alias("weight"))
+    first_field = per_model.withColumns({"field_no": F.lit(0), "active": F.lit(0)}).groupBy("field_no")
+    found = onehot.look_up(clicks, fields, by_feature, "_weights", [key])
+    terms = lookup_join(found, materialize(first_field.agg(entries.alias("_intercepts"))), ["field_no"])
+    return (
+        terms.select(key, F.inline_outer(F.coalesce(F.concat("_intercepts", "_weights"), "_intercepts", "_weights")))
+        .where(F.col("model").isNotNull())
+        .groupBy(key, "model")
+        .agg(F.sum("active").cast("int").alias("active"), F.sum("weight").alias("margin"))
+        .withColumn("p", probability(F.col("margin")))
+    )
+
+
 def _bucket_weights(weights: DataFrame) -> DataFrame:
     return weights.where(F.col("idx") > INTERCEPT).select("model", "idx", "weight")
 

@@ -10,8 +10,8 @@ from convlab.operators import hashed
 from convlab.operators.enrichment import apps_from_responses, coverage, with_attribute_fields
 from convlab.operators.lines import SEPARATOR, click_record, parse_clicks, rejected_lines
 from convlab.operators.sampling import HALVES, Split
-from convlab.operators.scoring import score_hashed
-from convlab.schema import ATTRIBUTE_COLUMNS, HASH_WIDTH
+from convlab.operators.scoring import score_hashed, score_onehot_models
+from convlab.schema import ATTRIBUTE_COLUMNS, CLICK_FIELDS, HASH_WIDTH
 from convlab.sources.outputs import Output
 from convlab.sources.tables import spread
 
@@ -56,3 +56,11 @@ def score_lines(lines: DataFrame, weights: DataFrame, output: Output, width: int
     with output.commit() as version:
         version.write("rejected", rejected_lines(lines, labelled=False))
         return version.write("scores", score_hashed(examples, weights, width).drop("margin"))
+
+
+def score_lines_onehot(lines: DataFrame, weights: DataFrame, output: Output) -> DataFrame:
+    """Like `score_lines` for one-hot models of any size, with each line's `active` features and `margin`."""
+    clicks = parse_clicks(spread(lines, "line_id"), labelled=False)
+    with output.commit() as version:
+        version.write("rejected", rejected_lines(lines, labelled=False))
+        return version.write("scores", score_onehot_models(clicks, CLICK_FIELDS, weights, "line_id"))

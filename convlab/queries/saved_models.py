@@ -1,11 +1,11 @@
-"""Applying the models in `model_weights`, and looking inside them."""
+"""Applying the models in `model_weights` and `onehot_weights`, and looking inside them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from convlab.functions.hashing import positional_tokens
 from convlab.operators import hashed, scoring
 from convlab.operators.metrics import evaluate
-from convlab.plans.exports import score_lines
+from convlab.plans.exports import score_lines, score_lines_onehot
 from convlab.queries import sql_parts as sql
 from convlab.queries.inputs import hashed_examples, spread_clicks
 from convlab.schema import LEAK_FREE_FIELDS
@@ -33,6 +33,23 @@ SELECT line_id, model, p FROM {sql.model_scores(f"{sql.LINES} WHERE field_count
 """
 
 
+def onehot_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the install probability of each raw line, labelled or not, under every saved one-hot model."""
+    lines, weights = read_table(spark, data_dir, "click_lines"), read_table(spark, data_dir, "onehot_weights")
+    return score_lines_onehot(lines, weights, fresh_output(spark, "onehot-scores"))
+
+
+ONEHOT_BATCH_SCORING_SQL = f"""
+SELECT line_id, model, count(weight)::INT AS active, intercept + coalesce(sum(weight), 0) AS margin,
+    {sql.sigmoid("margin")} AS p
+FROM {sql.feature_pairs(f"{sql.LINES} WHERE field_count >= 24")}
+JOIN (SELECT model, coalesce(max(weight) FILTER (field_no = -1 AND field_value = ''), 0) AS intercept
+      FROM onehot_weights GROUP BY model) ON true
+LEFT JOIN onehot_weights USING (model, field_no, field_value)
+GROUP BY line_id, model, intercept
+"""
+
+
 def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and AUC of every saved model on all labelled clicks, to see whether it still holds."""
     scores = scoring.score_hashed(hashed_examples(spark, data_dir), read_table(spark, data_dir, "model_weights"))

@@ -52,6 +52,7 @@ TABLE_SCHEMAS = {
     "app_lookups": "fetch_id bigint, app_id string, fetched_at timestamp_ntz, http_status int, body string",
     "app_catalog": f"app_id string, {_ATTRIBUTES_SCHEMA}, updated_at timestamp_ntz",
     "model_weights": "model string, idx int, weight double",
+    "onehot_weights": "model string, field_no int, field_value string, weight double",
     "score_log": (
         "score_id bigint, click_id bigint, model string, split string, "
         "scored_at timestamp_ntz, p double, label int"

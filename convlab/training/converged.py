@@ -32,6 +32,10 @@ _TOLERANCE = 1e-3
 _LARGEST_INTERCEPT = math.log(1e11)
 
 
+class NotConverged(RuntimeError):
+    """The limit on iterations ended a fit before it reached its optimum."""
+
+
 class Tuned(NamedTuple):
     l2: float
     weights: DataFrame
@@ -76,6 +80,8 @@ def _solve(vectors: DataFrame, l2: float) -> DataFrame:
         model = LogisticRegression(
             family="binomial", regParam=l2, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
         ).fit(vectors)
+        if model.summary.totalIterations >= _MAX_ITERATIONS:
+            raise NotConverged(f"L-BFGS was still improving after {_MAX_ITERATIONS} iterations; try a larger l2")
         intercept = np.clip(model.intercept, -_LARGEST_INTERCEPT, _LARGEST_INTERCEPT)
         weights = np.concatenate([[intercept], model.coefficients.toArray()])
     return vectors_to_table(vectors.sparkSession, weights != 0, weight=weights)

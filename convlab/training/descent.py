@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convlab.schema import INTERCEPT
 from convlab.sources.outputs import Output
 from convlab.training.blocks import loss, residual
 from convlab.training.passes import TrainingSet, View, shared_passes, table_to_vectors, training_set, weight_limit
@@ -30,14 +31,14 @@ def descend(data: TrainingSet, rule: Descent, start: Sequence[np.ndarray] | None
 
 
 def fit(examples: DataFrame, view: View = View(), rule: Descent = Descent()) -> DataFrame:
-    """Rows of (`idx`, `weight`) for the intercept and every feature that occurs.
+    """Rows of (`idx` bigint, `weight`) for the intercept and every feature that occurs.
 
     A model wider than `convlab.training.broadcastWeights` is trained in shards, with the same result.
     """
     if view.width > weight_limit(examples.sparkSession):
         return fit_sharded(examples, view, rule)
     with training_set(examples, [view]) as data:
-        return data.weights_table(0, descend(data, rule)[0])
+        return data.weights_table(0, descend(data, rule)[0]).withColumn("idx", F.col("idx").cast("bigint"))
 
 
 def fit_until_stable(
@@ -77,12 +78,16 @@ def fit_until_stable(
 def continue_training(
     examples: DataFrame, saved: DataFrame, view: View = View(), rule: Descent = Descent()
 ) -> DataFrame:
-    """Train every model in `saved` (`model`, `idx`, `weight`) further, starting from its saved weights."""
+    """Train every model in `saved` (`model`, `idx`, `weight`) further, starting from its saved weights.
+
+    A saved weight that no example can use is kept, and only shrinks under the penalty.
+    """
+    usable = saved.where(F.col("idx").between(INTERCEPT, view.width - 1))
     names = sorted(row.model for row in saved.select("model").distinct().collect())
     tables = [saved.select("model", "idx", "weight").limit(0)]
     for positions in shared_passes(examples.sparkSession, [view] * len(names)):
         group = [names[position] for position in positions]
-        start = [table_to_vectors(saved.where(saved.model == name), view.width, "weight")[0] for name in group]
+        start = [table_to_vectors(usable.where(usable.model == name), view.width, "weight")[0] for name in group]
         with training_set(examples, [view] * len(group)) as data:
             for position, (name, weights) in enumerate(zip(group, descend(data, rule, start))):
                 tables.append(data.weights_table(position, weights).withColumn("model", F.lit(name)))

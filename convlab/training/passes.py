@@ -47,7 +47,7 @@ class View:
 
 
 def weight_limit(spark: SparkSession) -> int:
-    """How many weights one pass may broadcast."""
+    """How many weights the models that share a pass may have together."""
     return int(spark.conf.get(WEIGHT_LIMIT_SETTING, str(DEFAULT_BROADCAST_WEIGHTS)))
 
 
@@ -92,10 +92,11 @@ def even_partitions(examples: DataFrame, models: int = 1) -> DataFrame:
 
 @contextmanager
 def training_set(examples: DataFrame, views: Sequence[View]) -> Iterator["TrainingSet"]:
-    """Pack the examples and cache them for the length of a `with` block."""
+    """Pack the examples and cache them for the length of a `with` block.
+
+    A pass ships one number per feature that occurs, so never more than the views' widths, whatever the log's size.
+    """
     spark = examples.sparkSession
-    if sum(view.width for view in views) > weight_limit(spark):
-        raise ValueError(f"the models have more weights than {WEIGHT_LIMIT_SETTING} allows")
     selected, layouts = select_views(examples, views)
     packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -191,6 +192,8 @@ def vectors_to_table(spark: SparkSession, wanted: np.ndarray, **vectors: np.ndar
 
 def table_to_vectors(table: DataFrame, width: int, *columns: str) -> list[np.ndarray]:
     """The reverse of `vectors_to_table`, for a table with at most one row per `idx`."""
-    rows = table.where(F.col("idx").between(INTERCEPT, width - 1)).select("idx", *columns).toArrow()
+    if not table.where(~F.col("idx").between(INTERCEPT, width - 1)).isEmpty():
+        raise ValueError(f"the saved model has weights outside the width {width}")
+    rows = table.select("idx", *columns).toArrow()
     slots = rows["idx"].to_numpy() + 1
     return [np.bincount(slots, rows[column].to_numpy(), width + 1).astype(float) for column in columns]

@@ -103,6 +103,21 @@ def _scores(rng):
     return rows + [score(7000, 0.5, 1, "only installs", "train"), score(7001, 0.5, 0, "only installs")]
 
 
+def _onehot_weights(rng):
+    values = sorted({value for value in (*VALUES, *TIMES, *APPS, "hot") if value is not None})
+    features = [(no, value) for no in range(len(CLICK_FIELDS) + 1) for value in values]
+    models = {
+        "mild": {(-1, ""): -1.0, (-1, "a"): 9.0} | {feature: rng.randrange(-8, 9) / 16 for feature in features[::2]},
+        "wild": {feature: rng.choice([-400.0, 400.0]) for feature in rng.sample(features, 400)},
+        "intercept only": {(-1, ""): 0.25},
+    }
+    return [
+        {"model": model, "field_no": no, "field_value": value, "weight": weight}
+        for model, weights in models.items()
+        for (no, value), weight in weights.items()
+    ]
+
+
 def write_awkward_tables(folder):
     rng = random.Random(5)
     clicks = _clicks(rng, 240)
@@ -130,6 +145,7 @@ def write_awkward_tables(folder):
         "app_catalog": catalog,
         "model_weights": weights,
         "score_log": _scores(rng),
+        "onehot_weights": _onehot_weights(rng),
     }
     for name, rows in tables.items():
         deliver(folder, name, rows[::2])
