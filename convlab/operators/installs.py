@@ -28,6 +28,13 @@ def merge_notices(clicks: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def correct_labels(clicks: DataFrame, notices: DataFrame) -> DataFrame:
+    """Every row of `clicks`, repeats included, with label 1 if a notice gives a time for its install."""
+    noticed = notices.dropna(subset=["click_id", "installed_at"]).select("click_id", F.lit(1).alias("_noticed"))
+    marked = lookup_join(clicks, materialize(noticed.distinct()), ["click_id"])
+    return marked.withColumn("label", F.coalesce("_noticed", "label")).drop("_noticed")
+
+
 def unusable_notices(clicks: DataFrame, notices: DataFrame) -> DataFrame:
     """The notices that `merge_notices` cannot use, with the `reason`."""
     named = notices.select("click_id").distinct()

@@ -6,7 +6,7 @@ in the plan, so a task that is run again puts every row in the same range.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from convlab.functions.arrays import array_literal
 
+Aggregate = Callable[[str], Column]
+
 _TARGET_ROWS_PER_RANGE = 4_000_000
 _RANGES_PER_CORE = 4
 _MAX_RANGES = 2**15
@@ -40,11 +42,16 @@ def with_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def running_totals(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    amounts: Mapping[str, Column],
+    aggregate: Aggregate = F.sum,
 ) -> DataFrame:
     """Add, for each name in `amounts`, its sum up to and including the row and `<name>_total`, its group sum.
 
-    `order` ascends, and its keys together should be unique within a group.
+    `order` ascends, and its keys together should be unique within a group. In place of the sum, `aggregate`
+    may be any function that can be applied to its own partial results, such as `max`.
     """
     sort_keys = {f"_sort{position}": column for position, column in enumerate(order)}
     rows = with_ranges(frame, order).withColumns({**sort_keys, **amounts})
@@ -55,12 +62,12 @@ def running_totals(
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     openers = (
         rows.groupBy(*by, "_range")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*(aggregate(name).alias(name) for name in amounts))
         .select(
             *by,
             "_range",
-            *(F.sum(name).over(earlier).alias(name) for name in amounts),
-            *(F.sum(name).over(group).alias(total) for name, total in zip(amounts, totals)),
+            *(aggregate(name).over(earlier).alias(name) for name in amounts),
+            *(aggregate(name).over(group).alias(total) for name, total in zip(amounts, totals)),
             F.lit(True).alias("_opener"),
         )
     )
@@ -73,7 +80,7 @@ def running_totals(
     )
     return (
         rows.unionByName(openers, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in [*amounts, *totals]})
+        .withColumns({name: aggregate(name).over(so_far) for name in [*amounts, *totals]})
         .where(F.col("_opener").isNull())
         .select(*frame.columns, *amounts, *totals)
     )

@@ -20,6 +20,7 @@ TOPICS = (
     "raw_log",
     "labels",
     "apps",
+    "history",
     "onehot",
     "hashing",
     "saved_models",
@@ -27,6 +28,7 @@ TOPICS = (
     "estimates",
     "training",
     "experiments",
+    "upkeep",
     "streams",
 )
 
