@@ -81,11 +81,10 @@ def _ngram_keys(words: Ragged, order: int) -> np.ndarray:
 def _subtract_own(counts: np.ndarray, keys: np.ndarray, words: Ragged) -> None:
     """Take each document's own occurrences out of the counts of its n-grams."""
     counts[0] -= np.repeat(words.lengths, words.lengths)
-    document = np.repeat(np.arange(len(words.lengths), dtype=np.uint64), words.lengths)
+    document = np.repeat(kernels.mix(np.arange(len(words.lengths), dtype=np.uint64)), words.lengths)
     for n in range(1, len(keys)):
-        in_document = keys[n] + document
-        order = np.argsort(in_document)
-        repeats = np.diff(np.flatnonzero(kernels.starts_a_run(in_document[order])), append=len(order))
+        order, in_document = kernels.sort_hashes(keys[n] + document)
+        repeats = np.diff(np.flatnonzero(kernels.starts_a_run(in_document)), append=len(order))
         counts[n, order] -= np.repeat(repeats, repeats)
     np.maximum(counts, 0, out=counts)
 

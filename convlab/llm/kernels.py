@@ -65,6 +65,25 @@ def starts_a_run(values: np.ndarray) -> np.ndarray:
     return flags
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit hashes, and the sorted hashes.
+
+    Sorting values is several times as fast as `argsort`, so positions ride in the low bits. The few hashes that
+    differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        repair = np.argsort(ordered, kind="stable")
+        return order[repair], ordered[repair]
+    return order, ordered
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The same rows in nonempty batches of about `text_bytes`, or of one longer text, which bounds work arrays."""
     for batch in batches:

@@ -106,8 +106,9 @@ class Tally:
 
         def join(rows: pa.Table, answered: pa.Table) -> pa.Table:
             def count(keys: np.ndarray) -> np.ndarray:
-                order = np.argsort(keys)
-                ranks = np.cumsum(kernels.starts_a_run(self._shortened(keys[order])), dtype=np.int32) - 1
+                order, ordered = kernels.sort_hashes(keys)
+                ranks = np.cumsum(kernels.starts_a_run(self._shortened(ordered)), dtype=np.int32) - 1
+                del ordered
                 counts = np.empty(len(keys), dtype=np.int64)
                 counts[order] = _unpack(answered.sort_by("shard")["counts"]).values.view(np.int64)[ranks]
                 return counts
