@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convlab import files
 from convlab.operators.sampling import HALVES
-from convlab.plans import apps, exports, ingest, install_models, vocabulary
+from convlab.plans import apps, exports, ingest, install_models, upkeep, vocabulary
 from convlab.queries import all_queries
 from convlab.queries.inputs import hashed_examples
 from convlab.session import build_session
@@ -100,6 +100,25 @@ def _train_until_stable(spark: SparkSession, options: Options) -> None:
     descent.fit_until_stable(hashed_examples(spark, options.data), Output(spark, options.out))
 
 
+def _score_onehot(spark: SparkSession, options: Options) -> None:
+    """score a log with all the models in onehot_weights"""
+    weights = _table(spark, options, "onehot_weights")
+    exports.score_lines_onehot(_lines(spark, options), weights, Output(spark, options.out))
+
+
+def _promote(spark: SparkSession, options: Options) -> None:
+    """retrain the saved models on corrected labels and publish the best of old and new"""
+    tables = (_table(spark, options, name) for name in ("ad_clicks", "late_installs", "model_weights"))
+    upkeep.promote_best_model(*tables, Output(spark, options.out)).orderBy("log_loss").show()
+
+
+def _calibrate(spark: SparkSession, options: Options) -> None:
+    """fit and apply each model's map from scores to install rates"""
+    output = Output(spark, options.out)
+    upkeep.calibrate_scores(_table(spark, options, "score_log"), output)
+    output.read_latest("report").orderBy("model").show()
+
+
 def _append_vocabulary(spark: SparkSession, options: Options) -> None:
     """add the new features of ad_clicks to a stored vocabulary"""
     stored = vocabulary.append_deliveries(_table(spark, options, "ad_clicks"), Output(spark, options.out))
@@ -189,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--strict", action="store_true", help="stop if any line is invalid")
     job("compare", _compare, reads_log=True)
     job("score", _score, reads_log=True).add_argument("--trained", help="the --out folder of a train run")
+    job("score-onehot", _score_onehot, reads_log=True)
+    job("promote", _promote)
+    job("calibrate", _calibrate)
     job("export-examples", _export_examples, reads_log=True)
     job("export-enriched", _export_enriched, reads_log=True)
     job("train-until-stable", _train_until_stable)
