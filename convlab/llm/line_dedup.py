@@ -24,6 +24,7 @@ from convlab.workspace import Keep, scratch, store
 _BLANK = " \t\x0b\x0c\r"
 _DIGEST = ["high", "low"]
 _WIDTH_PRECISION_BITS = 3
+_CODE_POINT_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -31,13 +32,27 @@ class Segments:
     """How a line is cut into `max_edits` + 1 segments of equal width, half of them counted from its end."""
 
     max_edits: int
+    min_length: int
 
     @property
     def count(self) -> int:
         return self.max_edits + 1
 
-    def probes(self, line: Column, length: Column) -> Column:
-        """Hashes of the substrings that may be a segment of a close line. The line's own segments come first."""
+    def probes(self, line: Column) -> Column:
+        """Hashes of the substrings that may be a segment of a close line. The line's own segments come first.
+
+        A line under `min_length` has none.
+        """
+
+        def if_long(codes: Column) -> Column:
+            return bind(_length(codes), lambda length: F.when(length >= self.min_length, self._probes(codes, length)))
+
+        return bind(_code_points(line), if_long)
+
+    def own(self, probes: Column) -> Column:
+        return F.slice(probes, 1, self.count)
+
+    def _probes(self, codes: Column, length: Column) -> Column:
         widths = F.array_distinct(F.array(*(self._width(length + d) for d in (0, -self.max_edits, self.max_edits))))
         # Some whole segment has at most one edit per segment between it and its own end of the line.
         places = [(no, shift) for no in range(self.count) for shift in range(-self._depth(no), self._depth(no) + 1)]
@@ -47,13 +62,10 @@ class Segments:
                 return width * no if no == self._depth(no) else length - width * (self.count - no)
 
             unshifted_first = sorted(places, key=lambda place: place[1] != 0)
-            return F.array(*(F.xxhash64(F.lit(no), line.substr(start(no) + (s + 1), width)) for no, s in unshifted_first))
+            return F.array(*(F.xxhash64(F.lit(no), _part(codes, start(no) + s, width)) for no, s in unshifted_first))
 
         return F.flatten(F.transform(widths, substrings))
 
-    def own(self, probes: Column) -> Column:
-        return F.slice(probes, 1, self.count)
-
     def _depth(self, no: int) -> int:
         return min(no, self.max_edits - no)
 
@@ -98,6 +110,19 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 2
     return marked.select(F.inline(bind(_without_lines(F.col("row.text").cast("string"), F.col("removed")), survivor)))
 
 
+def _code_points(line: Column) -> Column:
+    """The line at a fixed width per character. In UTF-8 every substring would have to walk from the line's start."""
+    return F.encode(line, "UTF-32")
+
+
+def _length(codes: Column) -> Column:
+    return (F.length(codes) / _CODE_POINT_BYTES).cast("int")
+
+
+def _part(codes: Column, start: Column, count: Column) -> Column:
+    return codes.substr(start * _CODE_POINT_BYTES + 1, count * _CODE_POINT_BYTES)
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def others(lines: Column) -> Column:
         return F.transform(F.array_except(positions(F.size(lines)), removed), lambda no: lines[no])
@@ -109,28 +134,29 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """For each `key` that loses lines: their numbers as `removed`, `n_exact` and `n_near`."""
     if not 0 <= max_edits <= MAX_EDITS or min_length <= 2 * max_edits:
         raise ValueError(f"max_edits must be 0 to {MAX_EDITS}, and min_length more than twice that")
-    segments, texts, line = Segments(max_edits), corpus.keyed_texts(docs), F.col("line")
+    segments, texts, line = Segments(max_edits, min_length), corpus.keyed_texts(docs), F.col("line")
     with scratch(docs.sparkSession) as keep:
         occurrences = keep(
             texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-            .where(line.rlike(f"[^{_BLANK}]"))
+            .where(F.ltrim(line, F.lit(_BLANK)) != "")
             .select(
                 F.struct("key", "line_no").alias("place"),
                 *(F.xxhash64(F.lit(half), line).alias(half) for half in _DIGEST),
-                bind(F.length(line), lambda n: F.when(n >= min_length, segments.probes(line, n))).alias("probes"),
+                segments.probes(line).alias("probes"),
             )
         )
+        involved = keep(_involved(occurrences, segments, keep))
         distinct = keep(
-            occurrences.groupBy(*_DIGEST)
-            .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("probes").alias("probes"))
+            involved.groupBy(*_DIGEST, "suspect")
+            .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
             .withColumn("line_id", F.monotonically_increasing_id())
         )
-        suspects = keep(_with_text(keep(_sharing_a_segment(distinct, segments)), texts))
+        suspects = keep(_with_signatures(keep(_with_text(distinct.where("suspect"), texts)), segments))
         near = _close_to_an_earlier_line(suspects, segments, keep).withColumn("near", F.lit(True))
-        repeated = distinct.drop("probes").join(near, "line_id", "left").where(F.col("near") | (F.col("copies") > 1))
+        repeated = distinct.join(near, "line_id", "left").where(F.col("near") | (F.col("copies") > 1))
         is_copy = F.col("place") != F.col("first")
         return store(
-            salted_join(occurrences.drop("probes"), repeated.select(*_DIGEST, "first", "near"), _DIGEST)
+            salted_join(involved, repeated.select(*_DIGEST, "first", "near"), _DIGEST)
             .where(is_copy | F.col("near"))
             .groupBy("place.key")
             .agg(
@@ -141,39 +167,50 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         )
 
 
-def _sharing_a_segment(distinct: DataFrame, segments: Segments) -> DataFrame:
-    """The lines that find, or are found by, another line in the index. Only hashes are shuffled for this."""
+def _involved(occurrences: DataFrame, segments: Segments, keep: Keep) -> DataFrame:
+    """The occurrences of the lines that have a copy or are `suspect`: they find, or are found by, another line.
+
+    Most lines leave here, after only pairs of numbers have been shuffled for them.
+    """
+    line = F.col("high")
     index = (
-        distinct.select("line_id", F.explode(segments.own(F.col("probes"))).alias("segment"))
+        occurrences.select(line, F.explode(segments.own(F.col("probes"))).alias("segment"))
         .groupBy("segment")
-        .agg(F.min("line_id").alias("owner"), (F.count("*") > 1).alias("shared"))
+        .agg(F.min(line).alias("owner"), (F.min(line) != F.max(line)).alias("shared"))
     )
-    involved = (
-        salted_join(distinct.select("line_id", F.explode("probes").alias("segment")), index, ["segment"])
-        .where(F.col("shared") | (F.col("owner") != F.col("line_id")))
-        .select(F.explode(F.array("line_id", "owner")).alias("line_id"))
-        .distinct()
+    # Their places give the copies of a frequent line different salts.
+    probes = occurrences.select("place", line, F.explode("probes").alias("segment"))
+    suspects = (
+        salted_join(probes, index, ["segment"], strategy="shuffle_hash")
+        .where(F.col("shared") | (F.col("owner") != line))
+        .select(F.explode(F.array(line, "owner")).alias("high"), F.lit(True).alias("suspect"))
     )
-    return distinct.join(involved.hint("shuffle_hash"), "line_id", "left_semi")
+    copied = occurrences.groupBy(line).count().where(F.col("count") > 1).select(line, F.lit(False))
+    flags = keep(suspects.union(copied).groupBy(line).agg(F.max("suspect").alias("suspect")))
+    return salted_join(occurrences.drop("probes"), flags, ["high"], strategy="shuffle_hash")
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add `line`, its `length`, and `parity`: one bit flipped for each pair of neighbouring characters."""
-    wanted = lines.groupBy("first.key").agg(
-        F.collect_list(F.struct("line_id", "first", "copies", "probes")).alias("wanted")
-    )
+    """`line_id`, `first` and `copies`, with the `line` itself."""
+    wanted = lines.groupBy("first.key").agg(F.collect_list(F.struct("line_id", "first", "copies")).alias("wanted"))
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", all_lines[entry["first"]["line_no"]]))
 
-    def parity(chars: Column) -> Column:
-        def flip(bits: Column, no: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(chars[no], chars[no + 1])))
+    return attach(texts, wanted).select(F.inline_outer(bind(F.split("text", "\n"), pick))).distinct()
 
-        return F.aggregate(positions(F.size(chars) - 1), F.lit(0).cast("bigint"), flip)
 
-    picked = attach(texts, wanted).select(F.inline_outer(bind(F.split("text", "\n"), pick))).dropDuplicates(["line_id"])
-    return picked.withColumns({"length": F.length("line"), "parity": bind(characters(F.col("line")), parity)})
+def _with_signatures(lines: DataFrame, segments: Segments) -> DataFrame:
+    """Add `probes`, `length`, and `parity`: one bit flipped for each pair of neighbouring characters."""
+    codes = F.col("codes")
+    flipped = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(_part(codes, F.col("no"), F.lit(2))))
+    parities = (
+        lines.select("line_id", _code_points(F.col("line")).alias("codes"))
+        .withColumn("no", F.explode_outer(positions(_length(codes) - 1)))
+        .groupBy("line_id")
+        .agg(F.bit_xor(flipped).alias("parity"))
+    )
+    return lines.join(parities, "line_id").withColumns({"length": F.length("line"), "probes": segments.probes(F.col("line"))})
 
 
 def _close_to_an_earlier_line(suspects: DataFrame, segments: Segments, keep: Keep) -> DataFrame:
