@@ -61,6 +61,7 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
         pieces.select(
             F.when(fits, F.least(F.ceil(F.col("length") / unit), F.lit(capacity))).otherwise(0).alias("size"),
             F.xxhash64("doc_id", "start").alias("draw"),
+            F.monotonically_increasing_id().alias("serial"),
             F.struct("*").dropFields("sequence_id", "offset").alias("piece"),
         )
     )
@@ -71,13 +72,15 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
 
     rank = F.col("idx")
     earlier = Window.partitionBy("sequence_id").orderBy(rank.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        with_dense_index(rows, [F.col("size"), F.col("draw")])
+    places = (
+        with_dense_index(rows.select("size", "draw", "piece.length", "serial"), [F.col("size"), F.col("draw"), F.col("serial")])
         .join(F.broadcast(slots), "size")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (idx - first_rank) div per_sequence"))
-        .select("piece.*", "sequence_id", (F.sum("piece.length").over(earlier) - F.col("piece.length")).alias("offset"))
+        .select("serial", "sequence_id", (F.sum("length").over(earlier) - F.col("length")).alias("offset"))
     )
+    # The places are worked out on lengths alone, so the tokens are shuffled only once.
+    return rows.join(places.hint("shuffle_hash"), "serial").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
