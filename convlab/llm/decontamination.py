@@ -20,6 +20,9 @@ from convlab.workspace import scratch, store
 
 # The ASCII characters other than digits and lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word before its letters are put in lower case.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WINDOWS_PER_BLOCK = 6
 
 
 def words(text: Column) -> Column:
@@ -34,11 +37,38 @@ class Winnowing:
     guarantee: int
     gram: int
 
-    def fingerprints(self, text: Column) -> Column:
-        """The distinct selected hashes of an array of words."""
-        return self._per_window(text, lambda window, _: F.array_min(window))
+    @property
+    def width(self) -> int:
+        """How many k-grams a window holds."""
+        return self.guarantee - self.gram + 1
 
-    def anchors(self, text: Column, reach: int) -> Column:
+    def gram_hash(self, word_hashes: Sequence[Column]) -> Column:
+        """The hash of the k-gram that begins a sequence of word hashes."""
+        return F.xxhash64(*word_hashes[: self.gram])
+
+    def selected(self, text: Column) -> Column:
+        """Where the selected k-grams of an array of words begin: the leftmost least hash of each window."""
+
+        def leftmost_minimum(hashes: Column, start: Column) -> Column:
+            window = F.slice(hashes, start + 1, self.width)
+            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+
+        starts = positions(F.size(text) - self.guarantee + 1)
+        return bind(
+            F.transform(positions(F.size(text) - self.gram + 1), lambda position: self._hash(text, position)),
+            lambda hashes: F.array_distinct(F.transform(starts, lambda start: leftmost_minimum(hashes, start))),
+        )
+
+    def selected_in_blocks(self, text: Column, blocks: Column) -> Column:
+        """Like `selected`, for just the blocks of windows that begin at the given words."""
+
+        def in_block(start: Column) -> Column:
+            passage = F.slice(text, start + 1, _WINDOWS_PER_BLOCK + self.guarantee - 1)
+            return F.transform(bind(passage, self.selected), lambda position: position + start)
+
+        return F.array_distinct(F.flatten(F.transform(blocks, in_block)))
+
+    def anchors(self, text: Column, selected: Column, reach: int) -> Column:
         """Each selected k-gram's `fingerprint`, `position`, and `reach` words `before` (backwards) and `after`."""
 
         def anchor(position: Column) -> Column:
@@ -50,21 +80,40 @@ class Winnowing:
                 F.slice(text, position + 1, reach).alias("after"),
             )
 
-        def leftmost_minimum(window: Column, start: Column) -> Column:
-            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
-
-        return F.transform(self._per_window(text, leftmost_minimum), anchor)
+        return F.transform(selected, anchor)
 
     def _hash(self, text: Column, position: Column) -> Column:
-        return F.xxhash64(*(text[position + no] for no in range(self.gram)))
+        return self.gram_hash([F.xxhash64(text[position + no]) for no in range(self.gram)])
 
-    def _per_window(self, text: Column, select: Callable[[Column, Column], Column]) -> Column:
-        width = self.guarantee - self.gram + 1
-        starts = positions(F.size(text) - self.guarantee + 1)
-        return bind(
-            F.transform(positions(F.size(text) - self.gram + 1), lambda position: self._hash(text, position)),
-            lambda hashes: F.array_distinct(F.transform(starts, lambda at: select(F.slice(hashes, at + 1, width), at))),
-        )
+
+def fingerprint_blocks(texts: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame:
+    """`key`, `block` and `fingerprint` of every k-gram that a scheme selects; `block` is a position in words.
+
+    Spark interprets functions over arrays element by element. So a text is exploded into blocks of a few windows,
+    whose hashes and minima are plain columns, and the whole pass compiles to one loop.
+    """
+    count, block, windows = F.size("words"), F.col("block"), range(_WINDOWS_PER_BLOCK)
+    reach = _WINDOWS_PER_BLOCK + max(scheme.guarantee for scheme in schemes) - 1
+    word_hashes = {f"word{no}": F.xxhash64(F.get("words", block + no)) for no in range(reach)}
+    gram_hashes, minima, selected = {}, {}, []
+    for scheme in schemes:
+        grams = [f"gram{scheme.gram}_{no}" for no in range(_WINDOWS_PER_BLOCK + scheme.width - 1)]
+        gram_hashes |= {name: scheme.gram_hash(list(map(F.col, word_hashes))[no:]) for no, name in enumerate(grams)}
+        for no in windows:
+            name, choices = f"least{scheme.guarantee}_{no}", grams[no : no + scheme.width]
+            minima[name] = F.least(*choices) if scheme.width > 1 else F.col(*choices)
+            is_new = F.col(name) != F.col(f"least{scheme.guarantee}_{no - 1}") if no else F.lit(True)
+            selected.append(F.when(is_new & (F.col("remaining") >= no + scheme.guarantee), F.col(name)))
+    blocks = F.explode_outer(F.sequence(F.lit(0), count, F.lit(_WINDOWS_PER_BLOCK)))
+    return (
+        texts.select("key", words(F.col("text")).alias("words"))
+        .withColumn("block", blocks)
+        .withColumns({"remaining": count - block, **word_hashes})
+        .withColumns(gram_hashes)
+        .withColumns(minima)
+        .select("key", "block", F.explode_outer(F.array(*selected)).alias("fingerprint"))
+        .where(F.col("fingerprint").isNotNull())
+    )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -77,16 +126,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     a null item id is listed as the empty string. Repeated rows and rows with a null or shared `doc_id` each get
     the result of their own text. With an empty benchmark nothing is hit; an empty table gives an empty result.
     """
-    return _report(docs, benchmark, window, gram).select("key.doc_id", "n_words", "spans", "item_ids")
+    sizes = corpus.keyed_texts(docs).select("key", F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"))
+    return attach(sizes, _hits(docs, benchmark, window, gram), "left").select(
+        "key.doc_id",
+        "n_words",
+        corpus.merge_spans(F.col("spans")).alias("spans"),
+        F.sort_array(F.coalesce("item_ids", F.array().cast("array<string>"))).alias("item_ids"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` hits no word."""
-    contaminated = _report(docs, benchmark, window, gram).where(F.size("spans") > 0).select("key")
+    contaminated = _hits(docs, benchmark, window, gram).select("key")
     return attach(corpus.keyed_rows(docs), contaminated, "left_anti").select("row.*")
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """`spans`, which may overlap, and `item_ids` for each `key` that has a hit."""
     if min(window, gram) < 1:
         raise ValueError("window and gram must be positive")
     texts = corpus.keyed_texts(docs)
@@ -94,31 +150,15 @@ def _report(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Da
         schemes, item_anchors = _index_benchmark(benchmark, window, gram)
         item_anchors = keep(item_anchors)
 
-        # All documents are screened by hashes alone; words travel only for those that share a fingerprint.
-        def summary(text: Column) -> Column:
-            selected = F.concat(*(scheme.fingerprints(text) for scheme in schemes))
-            return F.array(F.struct(F.size(text).cast("bigint").alias("n_words"), selected.alias("fingerprints")))
-
         def anchors(text: Column) -> Column:
-            return F.concat(*(scheme.anchors(text, window) for scheme in schemes))
-
-        screened = keep(texts.select("key", F.inline_outer(bind(words(F.col("text")), summary))))
-        fingerprints = screened.select("key", F.explode("fingerprints").alias("fingerprint"))
-        suspects = (
-            lookup_join(fingerprints, item_anchors.select("fingerprint"), ["fingerprint"], "left_semi")
-            .groupBy("key")
-            .agg(F.collect_set("fingerprint").alias("shared"))
-        )
-        shared = F.filter(bind(words(F.col("text")), anchors), lambda a: F.array_contains("shared", a["fingerprint"]))
-        doc_anchors = keep(attach(texts, suspects).select("key", F.inline_outer(shared)))
-        return store(
-            attach(screened.select("key", "n_words"), _extend_hits(doc_anchors, item_anchors), "left").select(
-                "key",
-                "n_words",
-                corpus.merge_spans(F.col("spans")).alias("spans"),
-                F.sort_array(F.coalesce("item_ids", F.array().cast("array<string>"))).alias("item_ids"),
-            )
-        )
+            return F.concat(*(s.anchors(text, s.selected_in_blocks(text, F.col("blocks")), window) for s in schemes))
+
+        # All documents are screened by hashes alone; words are compared only around a shared fingerprint.
+        known = item_anchors.select("fingerprint")
+        shared = lookup_join(fingerprint_blocks(texts, schemes), known, ["fingerprint"], "left_semi")
+        suspects = shared.groupBy("key").agg(F.collect_set("block").alias("blocks"))
+        doc_anchors = keep(attach(texts, suspects).select("key", F.inline_outer(bind(words(F.col("text")), anchors))))
+        return store(_extend_hits(doc_anchors, item_anchors))
 
 
 def _index_benchmark(benchmark: DataFrame, window: int, gram: int) -> tuple[Sequence[Winnowing], DataFrame]:
@@ -135,7 +175,8 @@ def _index_benchmark(benchmark: DataFrame, window: int, gram: int) -> tuple[Sequ
     )
     guarantees = sorted(items.agg(F.collect_set("guarantee")).first()[0]) or [window]
     schemes = [Winnowing(guarantee, min(gram, guarantee)) for guarantee in guarantees]
-    own = F.coalesce(*(F.when(F.col("guarantee") == s.guarantee, s.anchors(F.col("words"), window)) for s in schemes))
+    text, guarantee = F.col("words"), F.col("guarantee")
+    own = F.coalesce(*(F.when(guarantee == s.guarantee, s.anchors(text, s.selected(text), window)) for s in schemes))
     anchors = items.select("item_id", "needed", F.inline_outer(own)).drop("position").distinct()
     return schemes, anchors.withColumnsRenamed({"before": "item_before", "after": "item_after"})
 
