@@ -56,7 +56,7 @@ def test_a_wide_model_is_traced_swept_and_learnt_online(spark, examples):
     last_loss = brute_force.mean_loss(brute_force.probabilities(FEATURES, EXPECTED), LABELS)
     assert tuples(descent.trace_losses(examples, [RULE], WIDE), "t", "log_loss")[-1] == (2, pytest.approx(last_loss))
     assert dict(tuples(learn_batch(examples, None, WIDE, passes=1), "idx", "weight"))[WIDE.width - 1] > 0
-    clicks = table(spark, "ad_clicks", [click(no, no % 2, f02=str(no % 2)) for no in range(20)])
+    clicks = table(spark, "ad_clicks", [click(no, no % 2, f02=f"net{no % 2}") for no in range(20)])
     assert tuples(width_sweep(clicks, "click_id", [WIDE.width], rule=RULE), "width", "auc") == [(WIDE.width, 1.0)]
 
 
