@@ -43,7 +43,7 @@ class Block(NamedTuple):
             margins += weights.take(layer)
         if self.omitted is not None:
             margins -= weights.take(self.omitted) * (self.omitted > 0)
-        return np.where(margins < LOWEST_MARGIN, 0.0, 1 / (1 + np.exp(-np.maximum(margins, LOWEST_MARGIN))))
+        return sigmoid(margins)
 
     def add_to(self, totals: np.ndarray, per_example: np.ndarray) -> None:
         """Add each example's value, once per copy, to the totals of the intercept and of its features."""
@@ -56,6 +56,10 @@ class Block(NamedTuple):
         totals[0] = intercept_total
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.where(margins < LOWEST_MARGIN, 0.0, 1 / (1 + np.exp(-np.maximum(margins, LOWEST_MARGIN))))
+
+
 def narrowest(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them: two bytes per slot for a hashed model."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))

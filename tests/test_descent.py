@@ -16,6 +16,8 @@ from convlab.training.experiments import cross_validation
 from convlab.training.onehot import fit_onehot
 from convlab.training.passes import WEIGHT_LIMIT_SETTING, View, training_set
 from convlab.training.rule import Descent
+from convlab.training.sharded import sort_features
+from convlab.workspace import store
 from tests import brute_force
 from tests.builders import read_rows, tuples
 
@@ -69,6 +71,20 @@ def test_copies_omissions_and_empty_rows_count_as_in_a_dense_matrix(spark, confi
     assert fitted == pytest.approx(dict.fromkeys(fitted, 0.0) | expected, abs=1e-12)
 
 
+def test_only_features_that_are_neither_single_nor_frequent_are_exchanged(spark, configure):
+    configure(WEIGHT_LIMIT_SETTING, 1)
+    features = [[7, 20, 100], [7, 20, 101], [7, 102], [7, 103]]
+    frequent, holders = sort_features(spark.createDataFrame(enumerate(features), "example long, features array<long>"), store)
+    assert frequent.tolist() == [7]
+    assert tuples(holders, "idx", "example") == [(20, 0), (20, 1)]
+
+
+def test_a_wide_model_without_examples_has_only_its_intercept(spark, configure):
+    configure(WEIGHT_LIMIT_SETTING, 1)
+    rule = Descent(2, l2=0.1)
+    assert weights_of(descent.fit(examples(spark, [], []), View(width=8), rule)) == pytest.approx({-1: rule.shrinkage()})
+
+
 def test_a_onehot_model_trains_alike_when_nothing_fits_a_broadcast(spark, awkward_dir, configure):
     clicks = labelled(read_table(spark, awkward_dir, "ad_clicks"))
     vocabulary = build_vocabulary(clicks, CLICK_FIELDS)
