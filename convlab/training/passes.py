@@ -98,7 +98,7 @@ def training_set(examples: DataFrame, views: Sequence[View]) -> Iterator["Traini
     """
     spark = examples.sparkSession
     selected, layouts = select_views(examples, views)
-    packed = even_partitions(selected, len(views)).mapInArrow(_pickled_blocks, "block binary")
+    packed = _grouped_by_use(even_partitions(selected, len(views)), layouts).mapInArrow(_pickled_blocks, "block binary")
     blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     shared_folder(spark)
     blocks.checkpoint()
@@ -143,6 +143,8 @@ class TrainingSet:
             totals = [np.zeros((len(terms), len(vector))) for vector in vectors]
             for packed in blocks:
                 for block, vector, matrix in zip(unpack(packed, layouts), vectors, totals):
+                    if not block.copies.any():
+                        continue
                     p = block.probabilities(vector)
                     for term, total in zip(terms, matrix):
                         block.add_to(total, term(p, block.labels))
@@ -161,6 +163,12 @@ class TrainingSet:
         return vectors_to_table(self.spark, self.occurrences[position] > 0, weight=weights)
 
 
+def _grouped_by_use(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Rows that the same models use end up in the same blocks, which the other models then pass over."""
+    selections = sorted({layout.copies for layout in layouts})
+    return rows.sortWithinPartitions(*selections) if len(selections) > 1 else rows
+
+
 def _pickled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
