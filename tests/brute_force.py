@@ -21,9 +21,13 @@ def pairs(row):
     return {(number, row[field] or "") for number, field in enumerate(CLICK_FIELDS)}
 
 
-def features(row, width=32768):
-    values = ("".join(filter(str.isascii, row[field] or "")) for field in LEAK_FREE_FIELDS)
-    return sorted(md5(token) % width for token in {f"{number}{value}" for number, value in enumerate(values)})
+def tokens(row, fields=LEAK_FREE_FIELDS, without=None):
+    values = {number: row[field] or "" for number, field in enumerate(fields) if field != without}
+    return {str(number) + "".join(filter(str.isascii, value)) for number, value in values.items()}
+
+
+def features(row, width=32768, fields=LEAK_FREE_FIELDS, without=None):
+    return sorted(md5(token) % width for token in tokens(row, fields, without))
 
 
 def labelled(rows):
@@ -72,10 +76,10 @@ def design_matrix(feature_lists):
     return indices, np.array(rows, float)
 
 
-def gradient_descent(feature_lists, labels, steps=50, step_size=1.0, l2=1e-6, tolerance=0.0):
+def gradient_descent(feature_lists, labels, steps=50, step_size=1.0, l2=1e-6, tolerance=0.0, start=None):
     """The weights by index, and the number of steps taken."""
     indices, x = design_matrix(feature_lists)
-    w = np.eye(len(indices))[0]
+    w = np.array([(start or {-1: 1.0}).get(idx, 0.0) for idx in indices])
     for t in range(1, steps + 1):
         change = step_size / math.sqrt(t) * (l2 * w + x.T @ (1 / (1 + np.exp(-x @ w)) - labels) / len(x))
         w = w - change

@@ -26,14 +26,18 @@ def spark():
     return session
 
 
+def sample_tables():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(sample_tables(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(sample_tables(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
