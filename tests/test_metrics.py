@@ -25,6 +25,15 @@ def test_known_areas_and_loss(spark):
     assert (summary.auc, summary.log_loss) == pytest.approx((13 / 18, 0.626350))
 
 
+def test_areas_with_ties_that_span_many_ranges(spark):
+    rng = np.random.default_rng(3)
+    p = np.where(rng.random(900) < 0.6, rng.choice([0.0, -0.0, 0.5], 900), rng.random(900).round(2))
+    labels = (rng.random(900) < 0.2 + p / 2).astype(int)
+    areas = roc.areas(scores(spark, zip(p, labels)), ["model"], "score_id").first()
+    expected = brute_force.auc(p, labels), brute_force.auc(p - np.arange(900) * 1e-9, labels)
+    assert (areas.n, areas.installs, areas.auc, areas.auc_by_row) == pytest.approx((900, labels.sum(), *expected), 1e-12)
+
+
 def test_without_installs_there_is_no_true_positive_rate_and_no_area(spark):
     rows = scores(spark, [(0.2, 0), (0.1, 0)])
     assert tuples(roc.curve_by_row(rows, ["model"], "score_id"), "fpr", "tpr") == [(0.5, None), (1.0, None)]
