@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlab.functions.text import format_log_time, parse_log_time
-from convlab.operators.joins import lookup_join
+from convlab.operators.joins import lookup_join, salted_join
 from convlab.operators.running import running_count
 from convlab.workspace import materialize
 
@@ -50,16 +50,13 @@ def unusable_notices(clicks: DataFrame, notices: DataFrame) -> DataFrame:
 
 def delay_profile(clicks: DataFrame, notices: DataFrame) -> DataFrame:
     """Clicks by whole hours to their first install, from their own install time or a notice."""
-    times = materialize(
-        clicks.select(
-            "click_id",
-            parse_log_time(F.col("click_time")).alias("clicked_at"),
-            parse_log_time(F.col("install_time")).alias("installed_at"),
-        ).distinct()
-    )
-    notified = lookup_join(
-        notices.select("click_id", "installed_at"), times.drop("installed_at"), ["click_id"], "inner"
+    times = clicks.select(
+        "click_id",
+        parse_log_time(F.col("click_time")).alias("clicked_at"),
+        parse_log_time(F.col("install_time")).alias("installed_at"),
     )
+    clicked = times.drop("installed_at").dropDuplicates(["click_id"])
+    notified = salted_join(notices.select("click_id", "installed_at"), clicked, ["click_id"])
     delays = (
         times.unionByName(notified)
         .where(F.col("installed_at") >= F.col("clicked_at"))

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlab.functions.logistic import log_loss
-from convlab.operators.joins import lookup_join
+from convlab.operators.joins import salted_join
 from convlab.operators.running import top_rows
 from convlab.operators.sampling import TRAIN, in_split, is_install
-from convlab.workspace import materialize
 
 # Scores that the library computes itself are compared at this precision, so that the order in which a
 # margin was summed cannot split a tie.
@@ -68,8 +67,8 @@ def evaluate(scores: DataFrame, by: Sequence[str], rounded: bool = False) -> Dat
 
 def evaluate_by_field(scores: DataFrame, clicks: DataFrame, field: str) -> DataFrame:
     """`evaluate` per model and value of a field of the scored click; '' if it is null or the click unknown."""
-    values = materialize(clicks.select("click_id", field).distinct())
-    return evaluate(lookup_join(scores, values, ["click_id"]).fillna({field: ""}), ["model", field])
+    values = clicks.select("click_id", field).dropDuplicates(["click_id"])
+    return evaluate(salted_join(scores, values, ["click_id"], "left").fillna({field: ""}), ["model", field])
 
 
 def auc_of_ties(ties: DataFrame, by: Sequence[str]) -> DataFrame:
