@@ -59,18 +59,18 @@ def tune_l2(
     If there are too few examples to tell, the strongest penalty wins.
     """
     parts = TUNING_SPLIT.assign(examples, key)
-    vectors = _as_vectors(parts.where(in_split(TRAIN)), width)
-    fits = side_by_side(examples.sparkSession, [partial(_solve, vectors, l2) for l2 in candidates])
+    vectors = _as_vectors(parts, width, "split")
+    fits = side_by_side(examples.sparkSession, [partial(_solve, vectors.where(in_split(TRAIN)), l2) for l2 in candidates])
     models = (fit.withColumn("model", F.lit(repr(l2))) for l2, fit in zip(candidates, fits))
     scores = score_hashed(parts.where(in_split(VALIDATION)), reduce(DataFrame.union, models), width)
     report = materialize(loss_summary(scores, [F.col("model").cast("double").alias("l2")]))
     best = report.orderBy(F.round("log_loss", 9), F.desc("l2")).first()
     l2 = best.l2 if best else max(candidates)
-    return Tuned(l2, _solve(_as_vectors(examples, width), l2), report)
+    return Tuned(l2, _solve(vectors, l2), report)
 
 
-def _as_vectors(examples: DataFrame, width: int) -> DataFrame:
-    return materialize(with_vectors(even_partitions(examples.select("label", "features")), width))
+def _as_vectors(examples: DataFrame, width: int, *carried: str) -> DataFrame:
+    return materialize(with_vectors(even_partitions(examples.select("label", "features", *carried)), width))
 
 
 def _solve(vectors: DataFrame, l2: float) -> DataFrame:
