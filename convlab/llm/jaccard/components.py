@@ -1,34 +1,103 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components by partition-aware star steps (after Park, Park, Myaeng and Kang, 2016).
 
+Nodes are dealt by hash into parts of bounded size. A round has two steps, neither of which adds an edge:
+
+1. A part replaces the edges that leave its nodes with a forest. A node points to the smallest connected node of
+   its own part, and only that one to the smallest of all. So the centre of a huge component is no hot key.
+2. An edge that enters a part from outside moves on, as far down as the edges there lead.
+
+Once the edges that touch each part form such a forest, every part sees the true centre of each of its nodes.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convlab.operators.joins import salted_join
 from convlab.workspace import Keep
 
+_EDGES_PER_PART = 1_000_000
+_BATCHES_PER_CONTRACTION = 100
+_EDGE = "high long, low long"
+
 
 def smallest_reachable(edges: DataFrame, keep: Keep) -> DataFrame:
     """From edges `(high, low)` with high > low, one edge from each node to the smallest of its component.
 
-    That smallest node has no row itself. Every step is a written table, so a lost executor costs one step.
+    That smallest node has no row itself. Edges may be repeated. Every round is a written table, so a lost
+    executor costs one round.
     """
-    edges = keep(edges.distinct())
-    while not _are_stars(edges):
-        # Large star: an edge moves on to the least neighbour of its lower end.
-        least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        moved = salted_join(edges, least.withColumnRenamed("high", "low"), ["low"], "left")
-        edges = keep(moved.select("high", F.coalesce("least", "low").alias("low")).distinct())
-
-        # Small star: a node keeps its least lower neighbour and hands it the others.
-        least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        handed = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        moved = salted_join(edges, least, ["high"]).select(handed.alias("high"), F.col("least").alias("low"))
-        edges = keep(moved.distinct())
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    busy = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("busy"))
-    return busy.where("busy").count() == 0
+    edges = keep(edges)
+    parts = max(math.ceil(edges.count() / _EDGES_PER_PART), edges.sparkSession.sparkContext.defaultParallelism)
+
+    def placed(frame: DataFrame) -> DataFrame:
+        homes = (F.pmod(F.xxhash64(end), F.lit(parts)).alias(f"{end}_part") for end in ("high", "low"))
+        return frame.select("high", "low", *homes)
+
+    edges = placed(edges).mapInArrow(_contract_in_place, _EDGE)
+    while True:
+        forests = placed(edges).groupBy("high_part").applyInArrow(contract, _EDGE)
+        touching = placed(forests).withColumn("part", F.explode(F.array_distinct(F.array("high_part", "low_part"))))
+        edges = keep(touching.groupBy("part").applyInArrow(move_down, f"{_EDGE}, bottom long, settled boolean"))
+        if not edges.where(~F.col("settled")).count():
+            return edges.select("high", F.col("bottom").alias("low"))
+
+
+def contract(edges: pa.Table) -> pa.Table:
+    """The forest that connects the same nodes as the edges, which come with `high_part` and `low_part`."""
+    graph = _Graph(edges)
+    parents = graph.nodes[graph.forest()]
+    return pa.table({"high": graph.nodes, "low": parents}).filter(graph.nodes != parents)
+
+
+def move_down(edges: pa.Table) -> pa.Table:
+    """Of the edges that touch a `part`, those that end in it, with the `bottom` that they lead to."""
+    graph, part = _Graph(edges), edges["part"][0].as_py()
+    bottom = _descend(np.arange(len(graph.nodes)), graph.high, graph.low)[graph.low]
+    moved = {
+        "high": graph.nodes[graph.high],
+        "low": graph.nodes[np.where(graph.homes[graph.high] == part, graph.low, bottom)],
+        "bottom": graph.nodes[bottom],
+        "settled": np.full(len(bottom), np.array_equal(graph.forest()[graph.high], graph.low)),
+    }
+    return pa.table(moved).filter(graph.homes[graph.low] == part)
+
+
+def _contract_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thins out the edges that leave a hot node before the first shuffle brings them together."""
+    while some := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+        yield from contract(pa.Table.from_batches(some)).to_batches()
+
+
+class _Graph:
+    """The distinct edges of one task, as positions `high` and `low` in the sorted `nodes` and their `homes`."""
+
+    def __init__(self, edges: pa.Table):
+        ends, homes = (np.concatenate([edges[f"high{suffix}"], edges[f"low{suffix}"]]) for suffix in ("", "_part"))
+        self.nodes, first_seen, numbered = np.unique(ends, return_index=True, return_inverse=True)
+        high, low = numbered.reshape(2, -1)
+        self.high, self.low = np.divmod(np.unique(high * len(self.nodes) + low), len(self.nodes))
+        self.homes = homes[first_seen]
+
+    def forest(self) -> np.ndarray:
+        """The parent of each node; a centre is its own."""
+        own = np.arange(len(self.nodes))
+        centres, high, low = own.copy(), self.high, self.low
+        while len(high):
+            centres = _descend(centres, high, low)
+            ends = np.sort([centres[high], centres[low]], axis=0)
+            low, high = ends[:, ends[0] != ends[1]]
+        _, leaders, group = np.unique(self.homes * len(own) + centres, return_index=True, return_inverse=True)
+        return np.where(leaders[group] == own, centres, leaders[group])
+
+
+def _descend(parents: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Where each node ends up by always going on to its parent or its least lower neighbour."""
+    np.minimum.at(parents, high, low)
+    while not np.array_equal(parents, further := parents[parents]):
+        parents = further
+    return parents

@@ -31,7 +31,7 @@ from convlab.llm.jaccard.components import smallest_reachable
 from convlab.llm.jaccard.tiles import Matcher
 from convlab.llm.kernels import Ragged
 from convlab.llm.tally import BLOCK_BYTES, Tally
-from convlab.operators.joins import salted_join
+from convlab.operators.joins import lookup_join, salted_join
 from convlab.workspace import Keep, scratch, store
 
 # A set takes one place in a tile, and one more for each so many tokens.
@@ -77,7 +77,7 @@ def similar_pairs(docs: DataFrame, settings: Settings = Settings()) -> tuple[Dat
     with scratch(docs.sparkSession) as keep:
         join = _Join.prepare(docs, settings, keep)
         crowded = join.members.where(F.col("tiles") > 1)
-        links = join.within_tiles(matcher).union(join.across_tiles(crowded, matcher))
+        links = join.within_tiles(matcher).union(join.across_tiles(crowded, matcher, keep))
         representative = F.coalesce("representative", "key.doc_id").alias("representative")
         return store(links.distinct()), store(join.per_row(join.copies).select("key.doc_id", representative))
 
@@ -109,9 +109,9 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
         crowded = keep(labelled(join.members.where(F.col("tiles") > 1), "doc_id", stars))
         sizes = crowded.groupBy("pivot", "component_id").count()
         largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
-        apart = keep(salted_join(crowded, largest, ["pivot"]).where(F.col("component_id") != F.col("largest")))
+        apart = lookup_join(crowded, keep(largest), ["pivot"], "inner").where(F.col("component_id") != F.col("largest"))
         if not apart.isEmpty():
-            stars = smallest_reachable(stars.unionByName(join.across_tiles(apart, matcher)), keep)
+            stars = smallest_reachable(stars.unionByName(join.across_tiles(apart, matcher, keep)), keep)
         rows = join.per_row(labelled(join.copies, "representative", stars))
         component = F.coalesce("component_id", "key.doc_id")
         return store(rows.select("key", F.col("size").alias("n_shingles"), component.alias("component_id")))
@@ -134,10 +134,10 @@ class _Join:
     @classmethod
     def prepare(cls, docs: DataFrame, settings: Settings, keep: Keep) -> "_Join":
         profiles = keep(_profiles(docs, settings))
-        contenders = profiles.where(F.col("digest").isNotNull()).withColumn("doc_id", F.col("key.doc_id"))
-        copies = keep(contenders.groupBy("digest").agg(F.min("doc_id").alias("representative")))
-        chosen = copies.withColumnRenamed("representative", "doc_id").hint("shuffle_hash")
-        sets = keep(contenders.drop("key").join(chosen, ["digest", "doc_id"], "left_semi").drop("digest"))
+        contenders = profiles.where(F.col("digest").isNotNull() & F.col("key.doc_id").isNotNull())
+        alike_in_copies = (F.first(name).alias(name) for name in ("size", "shared", "prefix", "oddness"))
+        sets = keep(contenders.groupBy("digest").agg(F.min("key.doc_id").alias("doc_id"), *alike_in_copies))
+        copies = sets.select("digest", F.col("doc_id").alias("representative"))
 
         places = (1 + F.floor(F.size("shared") / _TOKENS_PER_PLACE)).alias("places")
         tokens = F.explode(F.slice("shared", 1, F.col("prefix"))).alias("token")
@@ -149,7 +149,8 @@ class _Join:
         )
         members = keep(salted_join(postings, pivots, ["token"]).select("pivot", "doc_id", "places").distinct())
         tiles = members.groupBy("pivot").agg(F.ceil(F.sum("places") / settings.tile_size).alias("tiles"))
-        return cls(profiles, copies, sets, keep(salted_join(members, tiles, ["pivot"])), settings.tile_size)
+        members = lookup_join(members, keep(tiles.where(F.col("tiles") > 1)), ["pivot"]).fillna(1, "tiles")
+        return cls(profiles, copies, sets.drop("digest", "prefix"), members, settings.tile_size)
 
     def within_tiles(self, matcher: Matcher) -> DataFrame:
         """The pivot joins each of its tiles, which ties their families together."""
@@ -157,10 +158,10 @@ class _Join:
         tiles = F.when(F.col("doc_id") == F.col("pivot"), _all_of("tiles")).otherwise(own)
         return self._links(_seats(self.members, F.explode(tiles), F.lit(0), guest=False), matcher)
 
-    def across_tiles(self, guests: DataFrame, matcher: Matcher) -> DataFrame:
+    def across_tiles(self, guests: DataFrame, matcher: Matcher, keep: Keep) -> DataFrame:
         """Some members, dealt into parties of the size of a tile, visit every tile of their neighbourhood."""
-        parties = guests.groupBy("pivot").agg(F.ceil(F.sum("places") / self.tile_size).alias("parties"))
-        visiting, visited = (salted_join(rows, parties, ["pivot"]) for rows in (guests, self.members))
+        parties = keep(guests.groupBy("pivot").agg(F.ceil(F.sum("places") / self.tile_size).alias("parties")))
+        visiting, visited = (lookup_join(rows, parties, ["pivot"], "inner") for rows in (guests, self.members))
         visitors = _seats(visiting, F.explode(_all_of("tiles")), _dealt_to("parties"), guest=True)
         hosts = _seats(visited, _dealt_to("tiles"), F.explode(_all_of("parties")), guest=False)
         return self._links(visitors.unionByName(hosts), matcher)
@@ -173,7 +174,7 @@ class _Join:
         def examine(tile: pa.Table) -> pa.Table:
             return matcher.links(tile)
 
-        seated = seats.join(self.sets.drop("prefix"), "doc_id")
+        seated = seats.join(self.sets, "doc_id")
         return seated.groupBy("pivot", "tile", "party").applyInArrow(examine, "high long, low long")
 
 

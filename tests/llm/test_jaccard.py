@@ -75,5 +75,15 @@ def test_components_of_a_shuffled_path(spark):
         assert in_order(smallest_reachable(edges, keep).collect()) == in_order((node, 0) for node in range(1, 12))
 
 
+def test_components_of_a_hub_with_repeated_edges_and_of_a_random_graph(spark):
+    rng = random.Random(10)
+    pairs = [(2_000, leaf) for leaf in range(1_000, 3_000, 3)] * 2 + [rng.sample(range(-150, 150), 2) for _ in range(170)]
+    label = components({node for pair in pairs for node in pair}, pairs)
+    edges = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "high long, low long")
+    with scratch(spark) as keep:
+        found = smallest_reachable(edges, keep).collect()
+    assert in_order(found) == in_order((node, least) for node, least in label.items() if node != least)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
