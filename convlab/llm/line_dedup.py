@@ -7,9 +7,14 @@ bit-parallel edit distance.
 
 A line goes as soon as one earlier line is close to it, so the links inside a family of variants are never
 listed: each line first tries the most copied line under each segment, and only those still in doubt try the rest.
+
+Lines made from one template crowd under its segments without being close. Such a crowd is split by the lines'
+traces, which tell them apart wherever they differ, and is tried in growing shares, so that a line with many close
+ones leaves early. Every entry is tried in the end; neither device changes the result.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +23,16 @@ from convlab.functions.arrays import bind
 from convlab.llm import corpus
 from convlab.llm.corpus import attach, positions
 from convlab.llm.edit_distance import MAX_EDITS, bounded_distance, characters
-from convlab.operators.joins import salted_join
+from convlab.operators.joins import lookup_join, salted_join
 from convlab.workspace import Keep, scratch, store
 
 _BLANK = " \t\x0b\x0c\r"
 _DIGEST = ["high", "low"]
 _WIDTH_PRECISION_BITS = 3
 _CODE_POINT_BYTES = 4
+# A segment with more entries than this is crowded, and its first share has about as many.
+_CROWD = 1024
+_SHARE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -52,6 +60,24 @@ class Segments:
     def own(self, probes: Column) -> Column:
         return F.slice(probes, 1, self.count)
 
+    def traces(self, line: Column) -> Column:
+        """For every two classes of characters, a hash of what is left of the line in each. Close lines share one.
+
+        An edit touches at most two of the 2 `max_edits` + 2 classes, so two stay untouched.
+        """
+        classes = 2 * self.max_edits + 2
+
+        def per_class(letters: Column) -> Column:
+            def left_in(no: Column) -> Column:
+                return F.xxhash64(no, F.filter(letters, lambda letter: letter % classes == no))
+
+            return F.transform(positions(F.lit(classes)), left_in)
+
+        def paired(hashes: Column) -> Column:
+            return F.array(*(F.xxhash64(hashes[a], hashes[b]) for a, b in combinations(range(classes), 2)))
+
+        return bind(bind(F.transform(characters(line), lambda letter: F.ascii(letter)), per_class), paired)
+
     def _probes(self, codes: Column, length: Column) -> Column:
         widths = F.array_distinct(F.array(*(self._width(length + d) for d in (0, -self.max_edits, self.max_edits))))
         # Some whole segment has at most one edit per segment between it and its own end of the line.
@@ -216,26 +242,50 @@ def _with_signatures(lines: DataFrame, segments: Segments) -> DataFrame:
 def _close_to_an_earlier_line(suspects: DataFrame, segments: Segments, keep: Keep) -> DataFrame:
     """The `line_id` of each suspect that an earlier one is close to."""
     index = suspects.select(
+        "line",
         F.explode(segments.own(F.col("probes"))).alias("segment"),
         F.struct((-F.col("copies")).alias("rarity"), "first", "line_id", "length", "parity").alias("other"),
     )
+    crowds = keep(index.groupBy("segment").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _CROWD))
+    largest_crowd = crowds.agg(F.max("crowd")).first()[0] or 0
+
+    def probes(lines: DataFrame) -> DataFrame:
+        return lines.select("line", "line_id", "first", "length", "parity", F.explode("probes").alias("segment"))
+
+    def split_crowds(rows: DataFrame) -> DataFrame:
+        parts = F.transform(segments.traces(F.col("line")), lambda trace: F.xxhash64("segment", trace))
+        keys = F.when(F.col("crowd").isNull(), F.array("segment")).otherwise(parts)
+        return rows.withColumn("segment", F.explode_outer(keys)).drop("line", "crowd")
+
+    most_copied = index.groupBy("segment").agg(F.min("other").alias("other"))
+    found = latest = _verified(probes(suspects).drop("line"), most_copied, suspects, segments.max_edits, keep)
+    entries, turn = lookup_join(index, crowds, ["segment"]), F.nvl(F.pmod(F.xxhash64("other.first"), "crowd"), F.lit(0))
+    in_doubt, tried, quota = suspects, 0, _CROWD
+    while True:
+        in_doubt = keep(in_doubt.join(latest, "line_id", "left_anti"))
+        asking = split_crowds(lookup_join(probes(in_doubt), crowds, ["segment"], "inner" if tried else "left"))
+        share = split_crowds(entries.where(turn.between(tried, quota - 1)))
+        latest = _verified(asking, share, suspects, segments.max_edits, keep)
+        found, tried, quota = found.union(latest), quota, quota * _SHARE_GROWTH
+        if tried >= largest_crowd:
+            return found
+
+
+def _verified(probes: DataFrame, entries: DataFrame, suspects: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
+    """The `line_id`s of the probes that find a close earlier line among the entries of their `segment`."""
     gap = F.abs(F.col("length") - F.col("other.length"))
     # A replacement changes at most four pairs of neighbours, and an insertion or deletion three.
     may_be_close = (
-        (gap <= segments.max_edits)
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity"))) <= 4 * segments.max_edits - gap)
+        (gap <= max_edits)
+        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other.parity"))) <= 4 * max_edits - gap)
         & (F.col("other.first") < F.col("first"))
     )
-
-    def matched(lines: DataFrame, entries: DataFrame) -> DataFrame:
-        probes = lines.select("line_id", "first", "length", "parity", F.explode("probes").alias("segment"))
-        pairs = salted_join(probes, entries, ["segment"]).where(may_be_close)
-        pairs = keep(pairs.select("line_id", F.col("other.line_id").alias("other_id")).distinct())
-        others = suspects.select(F.col("line_id").alias("other_id"), F.col("line").alias("other_line"))
-        both = salted_join(pairs, others, ["other_id"]).join(suspects.select("line_id", "line"), "line_id")
-        distance = bounded_distance(F.col("line"), F.col("other_line"), segments.max_edits)
-        nearest = both.select("line_id", distance.alias("edits")).groupBy("line_id").agg(F.min("edits").alias("edits"))
-        return keep(nearest.where(F.col("edits").isNotNull()).select("line_id"))
-
-    settled = matched(suspects, index.groupBy("segment").agg(F.min("other").alias("other")))
-    return settled.union(matched(keep(suspects.drop("line").join(settled, "line_id", "left_anti")), index))
+    pairs = salted_join(probes, entries, ["segment"]).where(may_be_close)
+    pairs = keep(pairs.select("line_id", F.col("other.line_id").alias("other_id")).distinct())
+    if pairs.isEmpty():
+        return pairs.select("line_id")
+    others = suspects.select(F.col("line_id").alias("other_id"), F.col("line").alias("other_line"))
+    both = salted_join(pairs, others, ["other_id"]).join(suspects.select("line_id", "line"), "line_id")
+    distance = bounded_distance(F.col("line"), F.col("other_line"), max_edits)
+    nearest = both.select("line_id", distance.alias("edits")).groupBy("line_id").agg(F.min("edits").alias("edits"))
+    return keep(nearest.where(F.col("edits").isNotNull()).select("line_id"))

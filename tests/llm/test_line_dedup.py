@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from convlab.llm import line_dedup
 from convlab.llm.edit_distance import bounded_distance
-from convlab.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order
 
 
@@ -62,6 +63,22 @@ def test_removed_lines_are_those_of_a_brute_force(spark, max_edits, min_length):
     assert sum(row.n_near for row in result) > 30
 
 
+def test_lines_that_crowd_under_one_segment_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_CROWD", 12)
+    rng = random.Random(4)
+    endings = ["".join(rng.choices("0123456789é😀", k=12)) for _ in range(30)]
+    rows = [(no, "Your parcel is number " + "".join(edited(rng, rng.choice(endings), no % 4, "05é😀"))) for no in range(90)]
+    result = deduplicate_lines(frame(spark, rows)).collect()
+    assert in_order(result) == in_order(brute_force(rows, 2, 24))
+    assert sum(row.n_near for row in result) > 15
+
+
+def test_traces_tell_the_lines_of_a_template_apart(spark):
+    lines = spark.range(2_000).select(F.concat(F.lit("The checksum is "), F.md5(F.col("id").cast("string"))).alias("line"))
+    sizes = lines.select(F.explode(Segments(2, 24).traces(F.col("line"))).alias("trace")).groupBy("trace").count()
+    assert sum(n * (n - 1) // 2 for _, n in sizes.collect()) < 2_000
+
+
 def test_dropping_keeps_other_columns_and_settles_ties(spark):
     long_line = "".join(random.Random(0).choices("abcdefgh ", k=200_000))
     rows = [(None, "first"), (1, "first\nown"), (1, "first\nown"), (2, "own\n\n"), (3, None), (4, "")]
