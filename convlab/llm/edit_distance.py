@@ -1,4 +1,4 @@
-"""Edit distance up to a small bound, bit-parallel within a band, as a column expression.
+"""Edit distance within a band, as a column expression: bit-parallel for small bounds, built-in for the others.
 
 One 64-bit word holds a row of bits for each number of edits e, with a bit for each diagonal d of the band. After
 i characters, bit (e, d) says that e edits turn the first i characters of one string into the first i + d of the
@@ -16,6 +16,23 @@ from convlab.llm.corpus import positions
 
 MAX_EDITS = 4
 
+_CODE_POINT_BYTES = 4
+_TRIMMED_BYTES = 256
+_LONG_BYTES = 4096
+
+
+def code_points(line: Column) -> Column:
+    """The line at a fixed width per character. In UTF-8 every substring would have to walk from the line's start."""
+    return F.encode(line, "UTF-32")
+
+
+def code_count(codes: Column) -> Column:
+    return (F.length(codes) / _CODE_POINT_BYTES).cast("int")
+
+
+def code_part(codes: Column, start: Column, count: Column) -> Column:
+    return codes.substr(start * _CODE_POINT_BYTES + 1, count * _CODE_POINT_BYTES)
+
 
 def characters(text: Column) -> Column:
     return F.array_remove(F.split(text, ""), "")
@@ -33,6 +50,22 @@ def bounded_distance(left: Column, right: Column, max_edits: int) -> Column:
     return _past_common_prefix(left, right, lambda a, b: _past_common_prefix(F.reverse(a), F.reverse(b), in_band))
 
 
+def is_within(left: Column, right: Column, max_edits: Column) -> Column:
+    """Whether the Levenshtein distance in code points is at most `max_edits`, which may be of any size."""
+
+    def in_band(a: Column, b: Column) -> Column:
+        return F.call_function("levenshtein", a, b, max_edits) >= 0
+
+    # The built-in walks to its band from the start of the text for every character. All but short texts therefore
+    # lose their common ends first, and a long rest tries the narrow band, whose time is linear.
+    def widening(a: Column, b: Column) -> Column:
+        few_edits = bind(characters(a), lambda x: bind(characters(b), lambda y: _walk_band(x, y, MAX_EDITS)))
+        return F.coalesce(F.when(F.octet_length(a) >= _LONG_BYTES, few_edits <= max_edits), in_band(a, b))
+
+    trimmed = _past_common_prefix(left, right, lambda a, b: _past_common_prefix(F.reverse(a), F.reverse(b), widening))
+    return F.when(F.octet_length(left) < _TRIMMED_BYTES, in_band(left, right)).otherwise(trimmed)
+
+
 def _past_common_prefix(left: Column, right: Column, body: Callable[[Column, Column], Column]) -> Column:
     def trimmed(a: Column, b: Column) -> Column:
         def bisect(agreed: Column, level: Column) -> Column:

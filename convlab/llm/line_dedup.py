@@ -1,4 +1,7 @@
-"""Removing lines that repeat an earlier line up to a few edits, in built-in functions only.
+"""Removing lines that repeat an earlier line up to a share of edits, in built-in functions only.
+
+Short lines are allowed a fixed number of edits and are joined here. Those whose length allows more are joined in
+`long_lines`.
 
 The join is Pass-Join (Li, Deng, Wang and Feng, 2011). Of t + 1 disjoint segments of a line, t edits leave one
 whole, and close to its old place. So every line is indexed under its segments and probes with its few
@@ -20,16 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlab.functions.arrays import bind
-from convlab.llm import corpus
+from convlab.llm import corpus, long_lines
 from convlab.llm.corpus import attach, positions
-from convlab.llm.edit_distance import MAX_EDITS, bounded_distance, characters
+from convlab.llm.edit_distance import MAX_EDITS, bounded_distance, characters, code_count, code_part, code_points
 from convlab.operators.joins import lookup_join, salted_join
 from convlab.workspace import Keep, scratch, store
 
 _BLANK = " \t\x0b\x0c\r"
 _DIGEST = ["high", "low"]
 _WIDTH_PRECISION_BITS = 3
-_CODE_POINT_BYTES = 4
 # A segment with more entries than this is crowded, and its first share has about as many.
 _CROWD = 1024
 _SHARE_GROWTH = 16
@@ -53,9 +55,9 @@ class Segments:
         """
 
         def if_long(codes: Column) -> Column:
-            return bind(_length(codes), lambda length: F.when(length >= self.min_length, self._probes(codes, length)))
+            return bind(code_count(codes), lambda length: F.when(length >= self.min_length, self._probes(codes, length)))
 
-        return bind(_code_points(line), if_long)
+        return bind(code_points(line), if_long)
 
     def own(self, probes: Column) -> Column:
         return F.slice(probes, 1, self.count)
@@ -88,7 +90,7 @@ class Segments:
                 return width * no if no == self._depth(no) else length - width * (self.count - no)
 
             unshifted_first = sorted(places, key=lambda place: place[1] != 0)
-            return F.array(*(F.xxhash64(F.lit(no), _part(codes, start(no) + s, width)) for no, s in unshifted_first))
+            return F.array(*(F.xxhash64(F.lit(no), code_part(codes, start(no) + s, width)) for no, s in unshifted_first))
 
         return F.flatten(F.transform(widths, substrings))
 
@@ -102,18 +104,20 @@ class Segments:
         return (exact - exact % step).cast("int")
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24, chars_per_edit: int = 20) -> DataFrame:
     """One row per input row: `doc_id`, the remaining `text`, `n_lines`, `n_exact` and `n_near` lines removed.
 
     Lines end at a line feed and are ordered by `doc_id` and position. A line is removed if an earlier line,
-    removed or not, is equal to it, or if both have `min_length` characters and are at most `max_edits`
-    insertions, deletions or replacements apart. Blank lines always stay. Equality goes by a 128-bit hash.
+    removed or not, is equal to it, or if both have `min_length` characters and are few insertions, deletions
+    or replacements apart: one for every `chars_per_edit` characters of the shorter, or `max_edits` if that is
+    more. Blank lines always stay. Equality goes by a 128-bit hash.
 
     A null text stays null; like an empty one it has one blank line. A null id comes first, and a tie on the id
     is broken by a hash of the text. Rows equal in id and text are one document, and each gets its result. An
     empty table gives an empty result.
     """
-    marked = attach(corpus.keyed_rows(docs.select("doc_id", "text")), _removals(docs, max_edits, min_length), "left")
+    removals = _removals(docs, max_edits, min_length, chars_per_edit)
+    marked = attach(corpus.keyed_rows(docs.select("doc_id", "text")), removals, "left")
     text = F.col("row.text").cast("string")
     line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return marked.select(
@@ -125,9 +129,11 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24)
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 24, chars_per_edit: int = 20
+) -> DataFrame:
     """`docs` with the `text` that `deduplicate_lines` leaves, less the rows that lose all but blank lines."""
-    marked = attach(corpus.keyed_rows(docs), _removals(docs, max_edits, min_length), "left")
+    marked = attach(corpus.keyed_rows(docs), _removals(docs, max_edits, min_length, chars_per_edit), "left")
 
     def survivor(text: Column) -> Column:
         stays = F.col("removed").isNull() | (F.btrim(text, F.lit(_BLANK + "\n")) != "")
@@ -136,19 +142,6 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 2
     return marked.select(F.inline(bind(_without_lines(F.col("row.text").cast("string"), F.col("removed")), survivor)))
 
 
-def _code_points(line: Column) -> Column:
-    """The line at a fixed width per character. In UTF-8 every substring would have to walk from the line's start."""
-    return F.encode(line, "UTF-32")
-
-
-def _length(codes: Column) -> Column:
-    return (F.length(codes) / _CODE_POINT_BYTES).cast("int")
-
-
-def _part(codes: Column, start: Column, count: Column) -> Column:
-    return codes.substr(start * _CODE_POINT_BYTES + 1, count * _CODE_POINT_BYTES)
-
-
 def _without_lines(text: Column, removed: Column) -> Column:
     def others(lines: Column) -> Column:
         return F.transform(F.array_except(positions(F.size(lines)), removed), lambda no: lines[no])
@@ -156,19 +149,27 @@ def _without_lines(text: Column, removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(F.array_join(bind(F.split(text, "\n"), others), "\n"))
 
 
-def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _removals(docs: DataFrame, max_edits: int, min_length: int, chars_per_edit: int) -> DataFrame:
     """For each `key` that loses lines: their numbers as `removed`, `n_exact` and `n_near`."""
     if not 0 <= max_edits <= MAX_EDITS or min_length <= 2 * max_edits:
         raise ValueError(f"max_edits must be 0 to {MAX_EDITS}, and min_length more than twice that")
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
     segments, texts, line = Segments(max_edits, min_length), corpus.keyed_texts(docs), F.col("line")
+    lines = (
+        texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.ltrim(line, F.lit(_BLANK)) != "")
+        .select(F.struct("key", "line_no").alias("place"), line)
+    )
+    # From this length on, a line is allowed more than `max_edits`. The first few such lengths are in both joins.
+    long_length = max((max_edits + 1) * chars_per_edit, min_length)
     with scratch(docs.sparkSession) as keep:
+        long_and_near = long_lines.close_to_an_earlier_line(lines, chars_per_edit, long_length, keep)
         occurrences = keep(
-            texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.ltrim(line, F.lit(_BLANK)) != "")
-            .select(
-                F.struct("key", "line_no").alias("place"),
+            lines.select(
+                "place",
                 *(F.xxhash64(F.lit(half), line).alias(half) for half in _DIGEST),
-                segments.probes(line).alias("probes"),
+                F.when(F.length(line) < long_length + max_edits, segments.probes(line)).alias("probes"),
             )
         )
         involved = keep(_involved(occurrences, segments, keep))
@@ -184,10 +185,12 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         return store(
             salted_join(involved, repeated.select(*_DIGEST, "first", "near"), _DIGEST)
             .where(is_copy | F.col("near"))
+            .select("place", is_copy.alias("is_copy"))
+            .union(long_and_near.withColumn("is_copy", F.lit(False)))
             .groupBy("place.key")
             .agg(
                 F.collect_set("place.line_no").alias("removed"),
-                F.size(F.collect_set(F.when(is_copy, F.col("place.line_no")))).cast("bigint").alias("n_exact"),
+                F.size(F.collect_set(F.when(F.col("is_copy"), F.col("place.line_no")))).cast("bigint").alias("n_exact"),
             )
             .withColumn("n_near", F.size("removed") - F.col("n_exact"))
         )
@@ -229,10 +232,10 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
 def _with_signatures(lines: DataFrame, segments: Segments) -> DataFrame:
     """Add `probes`, `length`, and `parity`: one bit flipped for each pair of neighbouring characters."""
     codes = F.col("codes")
-    flipped = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(_part(codes, F.col("no"), F.lit(2))))
+    flipped = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code_part(codes, F.col("no"), F.lit(2))))
     parities = (
-        lines.select("line_id", _code_points(F.col("line")).alias("codes"))
-        .withColumn("no", F.explode_outer(positions(_length(codes) - 1)))
+        lines.select("line_id", code_points(F.col("line")).alias("codes"))
+        .withColumn("no", F.explode_outer(positions(code_count(codes) - 1)))
         .groupBy("line_id")
         .agg(F.bit_xor(flipped).alias("parity"))
     )

@@ -73,7 +73,7 @@ FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line of the corpus up to two edits."""
+    """Each document without the lines that repeat an earlier line of the corpus up to 5% of edits, or two."""
     return deduplicate_lines(read_documents(spark, data_dir))
 
 

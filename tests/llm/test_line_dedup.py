@@ -3,10 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from convlab.llm import line_dedup
-from convlab.llm.edit_distance import bounded_distance
+from convlab.llm import line_dedup, long_lines
+from convlab.llm.edit_distance import bounded_distance, is_within
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
-from tests.llm.corpora import ODD_ROWS, edited, frame, in_order
+from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
 
 
 def distance(a, b):
@@ -20,7 +20,9 @@ def distance(a, b):
 
 def brute_force(rows, max_edits, min_length):
     def close(a, b):
-        return min(len(a), len(b)) >= min_length and abs(len(a) - len(b)) <= max_edits and distance(a, b) <= max_edits
+        shorter = min(len(a), len(b))
+        bound = max(max_edits, shorter // 20)
+        return shorter >= min_length and abs(len(a) - len(b)) <= bound and distance(a, b) <= bound
 
     seen = set()
     for doc_id, text in sorted(rows):
@@ -63,6 +65,49 @@ def test_removed_lines_are_those_of_a_brute_force(spark, max_edits, min_length):
     assert sum(row.n_near for row in result) > 30
 
 
+def test_a_bound_of_any_size_agrees_with_the_full_table(spark):
+    rng = random.Random(5)
+    bases = ["".join(rng.choices("abéè😀", k=rng.randrange(1, 60))) for _ in range(150)]
+    pairs = [(base, "".join(edited(rng, base, rng.randrange(25), "abéè😀"))) for base in bases]
+    cases = [
+        (shared + a, shared + b, edits - short, not short)
+        for (a, b), shared in zip(pairs, ["", "é" * 3_000] * 75)
+        if (edits := distance(a, b))
+        for short in (0, 1)
+    ]
+    rows = spark.createDataFrame(cases, "a string, b string, bound int, close boolean")
+    assert rows.where(is_within(F.col("a"), F.col("b"), F.col("bound")) == F.col("close")).count() == len(cases)
+
+
+def test_paragraphs_go_up_to_one_edit_in_twenty_characters(spark):
+    rng = random.Random(6)
+    rows, expected = [], {}
+    for length in (59, 60, 61, 80, 199, 200, 1_500, 6_000):
+        for extra in (0, 1):
+            # The edits are spread evenly, so that as few segments as possible stay whole.
+            line, edits = " ".join(prose(rng, length))[:length], length // 20 + extra
+            changed = {no * (length // (edits + 1)) + 8 for no in rng.sample(range(edits + 1), edits)}
+            expected[len(rows)] = 1 - extra
+            rows.append((len(rows), line + "\n" + "".join("#" if no in changed else x for no, x in enumerate(line))))
+    words = prose(rng, 150)
+    reworded = ["another" if no % 40 == 0 else word for no, word in enumerate(words)]
+    rows += [(100, " ".join(words)), (101, " ".join(reworded))]
+    result = deduplicate_lines(frame(spark, rows)).select("doc_id", "n_near").collect()
+    assert dict(result) == {**expected, 100: 0, 101: 1}
+
+
+def test_long_lines_lose_no_match_between_ranges_of_lengths(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_MIN_RANGE_CHARACTERS", 7_000)
+    rng = random.Random(7)
+    bases = ["".join(rng.choices("abcdé😀 ", k=length)) for length in (59, 61, 80, 100, 121, 160, 240)]
+    bases += ["la la " * 23, "ab" * 45]
+    lines = [edited(rng, base, rng.randrange(len(base) // 14 + 1), "abé") for base in bases for _ in range(20)]
+    rows = list(enumerate("".join(line) for line in rng.sample(lines, len(lines))))
+    result = deduplicate_lines(frame(spark, rows)).collect()
+    assert in_order(result) == in_order(brute_force(rows, 2, 24))
+    assert sum(row.n_near for row in result) > 60
+
+
 def test_lines_that_crowd_under_one_segment_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CROWD", 12)
     rng = random.Random(4)
