@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 
 from convlab.llm import corpus, kernels
 from convlab.llm.quality.network import Network, fit_network
-from convlab.llm.quality.vectors import N_FEATURES, learn_word_vectors, pool
+from convlab.llm.quality.vectors import N_FEATURES, WordVectors, learn_word_vectors, pool
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """About 13 MB, whatever the corpus."""
+    """About 25 MB, whatever the corpus."""
 
-    word_vectors: np.ndarray
+    word_vectors: WordVectors
     network: Network
 
 

@@ -2,26 +2,32 @@
 
 Each word has a fixed sparse random index vector. Its context vector is the sum of the index vectors of its
 neighbours throughout the corpus, so words that keep the same company get similar vectors. The sums are whole
-numbers and do not depend on how the corpus is partitioned. Words are hashed into a fixed number of rows, which
-bounds the table however large the vocabulary grows.
+numbers and do not depend on how the corpus is partitioned. The most frequent words of the whole corpus have
+rows of their own. Only the rarer ones are hashed into shared rows, which bounds the table however large the
+vocabulary grows.
 """
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convlab.llm import corpus, kernels
 
-ROWS = 2**15
+OWN_ROWS = 2**15
+SHARED_ROWS = 2**15
+ROWS = SHARED_ROWS + OWN_ROWS
 DIMENSIONS = 48
 N_FEATURES = 2 * DIMENSIONS + 3
 
 _NONZEROS = 4
 _SEED = 0
+_COUNTED_BYTES = 2**22
 _PUNCTUATION = string.punctuation.encode()
 # Runs of letters, of digits, of punctuation and of line feeds are words of their own. Case is kept.
 _BYTE_CLASSES = bytes(
@@ -30,8 +36,20 @@ _BYTE_CLASSES = bytes(
 )
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """For each of `ROWS`, its index vector beside its context vector over all of `docs`, both of unit length."""
+@dataclass(frozen=True)
+class WordVectors:
+    """Each of the `ROWS` of `table` is an index vector beside a context vector, both of unit length.
+
+    `vocabulary` holds the hashes of the words that have rows of their own, in the order of those rows.
+    """
+
+    vocabulary: np.ndarray
+    table: np.ndarray
+
+
+def learn_word_vectors(docs: DataFrame) -> WordVectors:
+    """Count the words of all of `docs`, and then sum their contexts."""
+    vocabulary = _frequent_words(docs)
     names = [f"d{no}" for no in range(DIMENSIONS)]
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +57,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
         sums = np.zeros(ROWS * DIMENSIONS, dtype=np.int64)
         for batch in kernels.small_batches(batches):
             words = _words(batch["text"])
-            rows = _rows(words.values)
+            rows = _rows(words.values, vocabulary)
             later = np.flatnonzero(kernels.places_in_rows(words.lengths))
             left, right = rows[later - 1], rows[later]
             # Rotating the index vector of a right neighbour keeps the two sides apart.
@@ -52,34 +70,51 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
     partial = corpus.texts(docs).select("text").mapInArrow(sum_contexts, ", ".join(f"{n} long" for n in ["word", *names]))
     totals = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    index, context = np.zeros((2, ROWS, DIMENSIONS))
+    index, context = np.zeros((2, ROWS, DIMENSIONS), dtype=np.float32)
     context[totals["word"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
     for dimension, sign in zip(*_index_entries()):
         index[np.arange(ROWS), dimension] = sign
-    return np.hstack([_unit(index), _unit(context)]).astype(np.float32)
+    return WordVectors(vocabulary, np.hstack([_unit(index), _unit(context)]))
 
 
-def pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, word_vectors: WordVectors) -> np.ndarray:
     """`N_FEATURES` numbers per text: the mean of its words' vectors, and what a mean hides.
 
     That is its length and how much it repeats itself, as the shares of distinct words and word triples.
     """
     features = np.zeros((len(texts), N_FEATURES), dtype=np.float32)
-    for row, words in zip(features, _words(texts)):
+    all_words = _words(texts)
+    all_rows = kernels.Ragged(_rows(all_words.values, word_vectors.vocabulary), all_words.offsets)
+    for row, words, word_rows in zip(features, all_words, all_rows):
         if len(words):
-            rows, counts = np.unique(_rows(words), return_counts=True)
+            rows, counts = np.unique(word_rows, return_counts=True)
+            distinct = np.count_nonzero(kernels.starts_a_run(np.sort(words)))
             triples = np.sort(words[:-2] * 5 + words[1:-1] * 3 + words[2:])
-            row[:-3] = counts.astype(np.float32) @ word_vectors[rows] / len(words)
-            row[-3:] = np.log(len(words)), len(rows) / len(words), np.sum(triples[1:] == triples[:-1]) / len(words)
+            row[:-3] = counts.astype(np.float32) @ word_vectors.table[rows] / len(words)
+            row[-3:] = np.log(len(words)), distinct / len(words), np.sum(triples[1:] == triples[:-1]) / len(words)
     return features
 
 
+def _frequent_words(docs: DataFrame) -> np.ndarray:
+    """The hashes of the `OWN_ROWS` most frequent words, by exact counts. A tie goes by the hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in kernels.small_batches(batches, _COUNTED_BYTES):
+            words, counts = np.unique(_words(batch["text"]).values, return_counts=True)
+            yield pa.record_batch([words.view(np.int64), counts], ["word", "count"])
+
+    partial = corpus.texts(docs).select("text").mapInArrow(count, "word long, count long")
+    totals = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    return totals.orderBy(F.desc("count"), "word").limit(OWN_ROWS).toArrow()["word"].to_numpy().view(np.uint64)
+
+
 def _words(texts: pa.Array) -> kernels.Ragged:
     return kernels.word_hashes(texts, _BYTE_CLASSES, lower=False)
 
 
-def _rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & (ROWS - 1)).view(np.int64)
+def _rows(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    own = pc.index_in(pa.array(hashes), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    return np.where(own >= 0, SHARED_ROWS + own, (hashes & (SHARED_ROWS - 1)).view(np.int64))
 
 
 def _index_entries() -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from convlab.llm import queries
 from convlab.llm.quality.classifier import drop_low_quality, score_quality, train_quality_model
 from convlab.llm.quality.network import fit_network
-from convlab.llm.quality.vectors import learn_word_vectors
+from convlab.llm.quality.vectors import learn_word_vectors, pool
 from convlab.llm.tables import read_labels
 from tests.llm.corpora import ODD_ROWS, frame, in_order, prose
 
@@ -46,7 +47,16 @@ def test_every_row_gets_a_score_from_its_whole_text(spark, rows, model):
 
 
 def test_word_vectors_do_not_depend_on_the_partitioning(spark, rows):
-    np.testing.assert_array_equal(learn_word_vectors(frame(spark, rows, 1)), learn_word_vectors(frame(spark, rows, 5)))
+    whole, split = (learn_word_vectors(frame(spark, rows, partitions)) for partitions in (1, 5))
+    np.testing.assert_array_equal(whole.vocabulary, split.vocabulary)
+    np.testing.assert_array_equal(whole.table, split.table)
+
+
+def test_frequent_words_have_vectors_of_their_own_and_all_words_count_as_distinct(spark):
+    frequent, rare = [str(no) for no in range(2_000)], " ".join(str(no) for no in range(2_000, 102_000))
+    vectors = learn_word_vectors(frame(spark, [(0, rare), (1, " ".join(frequent)), (2, " ".join(frequent))]))
+    assert len(np.unique(pool(pa.array(frequent), vectors), axis=0)) == len(frequent)
+    assert pool(pa.array([rare]), vectors)[0, -2] == 1
 
 
 def test_probabilities_are_calibrated_on_noisy_labels():
