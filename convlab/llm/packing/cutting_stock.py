@@ -6,6 +6,7 @@ that are worth more than a bin at those prices. The work depends on the number o
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ import numpy as np
 _TOLERANCE = 1e-7
 # The share of bins by which the linear program may miss its proven lower bound.
 _GAP = 2e-4
+# The linear program takes memory by the square of its number of sizes.
+_SIZE_CLASSES = 512
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,33 @@ class Plan:
     uses: np.ndarray
 
 
+def fill_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Patterns and their uses for any number of sizes. No bin has room left for an item of a later one.
+
+    `solve` drafts the bins on sizes rounded up into classes. Each then takes the largest items left in its
+    classes, and its true remaining room is filled with items drafted for later bins, which may so fall away.
+    """
+    unit = -(-capacity // _SIZE_CLASSES)
+    classes, starts = np.unique(np.minimum(-(-sizes // unit), capacity // unit), return_index=True)
+    ends, left = [*starts[1:], len(sizes)], demand.copy()
+    draft = solve(classes, np.add.reduceat(demand, starts), capacity // unit)
+    # Bins of few, large items come first, while there are still small items for their gaps.
+    for no in np.argsort(draft.patterns.sum(axis=1), kind="stable"):
+        drafted, bins = draft.patterns[no], int(draft.uses[no])
+        while bins:
+            pattern = np.zeros_like(left)
+            for held in np.flatnonzero(drafted):
+                members = np.arange(starts[held], ends[held])[::-1]
+                pattern[members] = np.diff(np.minimum(np.cumsum(left[members]), drafted[held]), prepend=0)
+            if not pattern.any():
+                break
+            pattern = _filled(pattern, sizes, left, capacity)
+            times = min(bins, int((left[pattern > 0] // pattern[pattern > 0]).min()))
+            left -= times * pattern
+            bins -= times
+            yield pattern, times
+
+
 def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Plan:
     """Whole bins that hold exactly `demand[j]` items of `sizes[j]`, for ascending sizes from 1 to `capacity`."""
     relaxed = solve_relaxation(sizes, demand, capacity)
@@ -108,11 +138,15 @@ def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.nd
 
 
 def _fullest_pattern(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    """The largest item left, and the others that fill its bin best, by subset sum on a bit set."""
-    largest = np.flatnonzero(left)[-1]
+    """The largest item left, and the others that fill its bin best."""
     pattern = np.zeros_like(left)
-    pattern[largest] = 1
-    room = int(capacity - sizes[largest])
+    pattern[np.flatnonzero(left)[-1]] = 1
+    return _filled(pattern, sizes, left, capacity)
+
+
+def _filled(pattern: np.ndarray, sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
+    """`pattern` and those other items of `left` that fill its bin best, by subset sum on a bit set."""
+    pattern, room = pattern.copy(), int(capacity - pattern @ sizes)
     items = np.repeat(np.arange(len(sizes)), np.minimum(left - pattern, room // sizes))[::-1]
     reachable = [1]
     for size in sizes[items].tolist():

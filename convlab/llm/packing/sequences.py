@@ -1,7 +1,6 @@
 """From documents to pieces, from pieces to places in sequences, and from those to padded sequences."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,6 @@ from convlab.workspace import store
 SEQUENCE_LENGTH = 2048
 
 _ID_TYPE = np.dtype("<u4")
-_LENGTH_CLASSES = 512
 
 
 def cut_documents(
@@ -49,17 +47,15 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     """Give every piece a `sequence_id`, dense from 0, and its `offset` there, leaving no gaps and little room.
 
     `pieces` needs `doc_id`, `start` and a `length` from 1 to `sequence_length`; other columns are carried
-    along, unless they have one of the two new names. Lengths are rounded up into at most 512 classes, and only
-    that histogram reaches the planner. Pieces are ranked within their class by a hash, which mixes the
-    documents, and each range of ranks fills the sequences of one pattern. Repeated pieces each get a place.
-    No pieces give no rows.
+    along, unless they have one of the two new names. Only the histogram of exact lengths reaches the
+    planner, and no sequence keeps room for a piece of a later one. Pieces of one length are ranked by a hash,
+    which mixes the documents, and each range of ranks fills the sequences of one pattern. Repeated pieces each
+    get a place. No pieces give no rows.
     """
-    unit = math.ceil(sequence_length / _LENGTH_CLASSES)
-    capacity = sequence_length // unit
     fits = F.col("length").between(1, sequence_length)
     rows = store(
         pieces.select(
-            F.when(fits, F.least(F.ceil(F.col("length") / unit), F.lit(capacity))).otherwise(0).alias("size"),
+            F.when(fits, F.col("length").cast("bigint")).otherwise(0).alias("size"),
             F.xxhash64("doc_id", "start").alias("draw"),
             F.monotonically_increasing_id().alias("serial"),
             F.struct("*").dropFields("sequence_id", "offset").alias("piece"),
@@ -68,7 +64,7 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     sizes, demand = np.array(sorted(rows.groupBy("size").count().collect()), dtype=np.int64).reshape(-1, 2).T
     if 0 in sizes:
         raise ValueError(f"{demand[0]} pieces have a length outside 1 to {sequence_length}")
-    slots = pieces.sparkSession.createDataFrame(_slots(sizes, cutting_stock.solve(sizes, demand, capacity)))
+    slots = pieces.sparkSession.createDataFrame(_slots(sizes, cutting_stock.fill_bins(sizes, demand, sequence_length)))
 
     rank = F.col("idx")
     earlier = Window.partitionBy("sequence_id").orderBy(rank.desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -103,17 +99,20 @@ def assemble(packed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id:
     )
 
 
-def _slots(sizes: np.ndarray, plan: cutting_stock.Plan) -> pa.Table:
+def _slots(sizes: np.ndarray, plan: Iterable[tuple[np.ndarray, int]]) -> pa.Table:
     """A row for each size in each pattern, with the ranks that it takes; pieces are ranked by ascending size."""
-    size_no, pattern_no = np.nonzero(plan.patterns.T)
-    per_sequence = plan.patterns[pattern_no, size_no]
-    ranks = kernels.offsets_of(per_sequence * plan.uses[pattern_no])
+    slots, sequences = [], 0
+    for pattern, times in plan:
+        slots += [(sizes[no], sequences, pattern[no], times) for no in np.flatnonzero(pattern)]
+        sequences += times
+    size, first_sequence, per_sequence, uses = np.array(sorted(slots), dtype=np.int64).reshape(-1, 4).T
+    ranks = kernels.offsets_of(per_sequence * uses)
     return pa.table(
         {
-            "size": sizes[size_no],
+            "size": size,
             "first_rank": ranks[:-1],
             "end_rank": ranks[1:],
             "per_sequence": per_sequence,
-            "first_sequence": kernels.offsets_of(plan.uses)[pattern_no],
+            "first_sequence": first_sequence,
         }
     )

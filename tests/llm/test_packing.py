@@ -51,6 +51,26 @@ def test_plans_meet_the_demand_exactly_and_stay_near_the_relaxation(seed):
     assert plan.uses.sum() <= cutting_stock.solve_relaxation(sizes, demand, 64).uses.sum() + 2
 
 
+@pytest.mark.parametrize("capacity", [64, 1_025, 2_048, 10_001])
+def test_no_bin_keeps_room_for_an_item_of_a_later_one(capacity):
+    rng = np.random.default_rng(capacity)
+    sizes = np.unique([1, 2, 3, capacity - 1, capacity, *rng.integers(1, capacity, 40)])
+    left = rng.integers(1, 1_000, len(sizes))
+    for pattern, times in list(cutting_stock.fill_bins(sizes, left, capacity)):
+        left -= times * pattern
+        room = capacity - pattern @ sizes
+        assert times > 0 and room >= 0 and (sizes[left > 0] > room).all()
+    assert not left.any()
+
+
+@pytest.mark.parametrize("lengths", [[1] * 4_096, [2_045] * 8 + [1, 2] * 8, [1_021, 1_027] * 8])
+def test_sequences_are_filled_by_the_exact_lengths(spark, lengths):
+    rows = [(no, 0, length) for no, length in enumerate(lengths)]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, start long, length long"))
+    filled = packed.groupBy("sequence_id").sum("length").collect()
+    assert dict(filled) == dict.fromkeys(range(sum(lengths) // 2_048), 2_048)
+
+
 def test_documents_can_be_read_back_from_the_sequences(spark, plain_ids):
     rng = random.Random(13)
     rows = [(no, " ".join(prose(rng, rng.randrange(50)))) for no in range(80)]
