@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from convlab.llm import line_dedup, long_lines
 from convlab.llm.edit_distance import bounded_distance, is_within
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
+from convlab.workspace import store
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
 
 
@@ -108,6 +109,23 @@ def test_long_lines_lose_no_match_between_ranges_of_lengths(spark, monkeypatch):
     assert sum(row.n_near for row in result) > 60
 
 
+def test_the_pairs_in_a_family_of_variants_are_never_listed(spark):
+    rng = random.Random(8)
+    start, end = ("".join(rng.choices("abcdé😀 ", k=35)) for _ in range(2))
+    middles = ["".join(rng.choices("0123456789ABCDEF", k=12)) for _ in range(200)]
+    middles += ["".join(edited(rng, middle, 3, "xy")) for middle in middles[100:140]]
+    rows = [(no, start + middle + end) for no, middle in enumerate(middles)]
+    sizes = []
+
+    def keep(rows):
+        sizes.append((stored := store(rows)).count())
+        return stored
+
+    found = long_lines.close_to_an_earlier_line(spark.createDataFrame(rows, "place int, line string"), 20, 60, keep)
+    assert {row.place for row in found.collect()} == set(range(200, 240))
+    assert max(sizes) < 5 * len(rows)
+
+
 def test_lines_that_crowd_under_one_segment_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CROWD", 12)
     rng = random.Random(4)
