@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from convlab.llm import line_dedup, long_lines
-from convlab.llm.edit_distance import bounded_distance, is_within
+from convlab.llm.edit_distance import bounded_distance, is_within, last_bytes
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
 from convlab.workspace import store
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
@@ -80,6 +80,12 @@ def test_a_bound_of_any_size_agrees_with_the_full_table(spark):
     assert rows.where(is_within(F.col("a"), F.col("b"), F.col("bound")) == F.col("close")).count() == len(cases)
 
 
+def test_grams_are_cut_from_one_byte_per_character(spark):
+    lines = ["", "plain", "é", "aé€😀\x00\x7f\x80ÿ\u0085z😀😀", "日本語の文"]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", last_bytes(F.col("line")))
+    assert dict(found.collect()) == {line: bytes(letter.encode()[-1] for letter in line) for line in lines}
+
+
 def test_paragraphs_go_up_to_one_edit_in_twenty_characters(spark):
     rng = random.Random(6)
     rows, expected = [], {}
