@@ -41,3 +41,10 @@ def test_many_shards_agree_with_a_dense_fit_and_write_no_table_per_step(spark, c
     assert list(indices) == sorted(expected)
     assert dict(zip(indices, weights)) == pytest.approx(expected, abs=1e-12)
     assert len(tables) == 3
+
+
+def test_a_model_near_the_broadcast_limit_stays_on_the_executors(spark, monkeypatch):
+    examples = spark.range(500).selectExpr("int(id % 2) AS label", "sequence(id * 1000, id * 1000 + 999) AS features")
+    collected = watch(monkeypatch, RDD, "collect")
+    assert descent.fit(examples, View(width=500_000), Descent(1)).count() == 500_001
+    assert len(pickle.dumps(collected)) < 10_000
