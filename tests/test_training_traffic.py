@@ -48,3 +48,14 @@ def test_a_model_near_the_broadcast_limit_stays_on_the_executors(spark, monkeypa
     collected = watch(monkeypatch, RDD, "collect")
     assert descent.fit(examples, View(width=500_000), Descent(1)).count() == 500_001
     assert len(pickle.dumps(collected)) < 10_000
+
+
+def test_the_sums_of_a_wide_model_reach_the_driver_once(spark, monkeypatch):
+    width = 600_000
+    examples = spark.range(600).selectExpr("1 AS label", "sequence(id * 1000, id * 1000 + 999) AS wide", "array(0) AS one")
+    with training_set(examples, [View("wide", width), View("one", 1)]) as data:
+        collected = watch(monkeypatch, RDD, "collect")
+        wide, narrow = data.sums([np.zeros(width + 1), np.zeros(2)], presence, residual)
+    np.testing.assert_array_equal(wide, np.outer([1, -0.5], [600, *[1] * width]))
+    assert narrow.tolist() == [[600, 600], [-300, -300]]
+    assert len(pickle.dumps(collected)) < 1.1 * wide.nbytes
