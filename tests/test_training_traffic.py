@@ -59,3 +59,13 @@ def test_the_sums_of_a_wide_model_reach_the_driver_once(spark, monkeypatch):
     np.testing.assert_array_equal(wide, np.outer([1, -0.5], [600, *[1] * width]))
     assert narrow.tolist() == [[600, 600], [-300, -300]]
     assert len(pickle.dumps(collected)) < 1.1 * wide.nbytes
+
+
+def test_a_sharded_onehot_fit_stores_its_clicks_only_once(spark, configure, monkeypatch):
+    configure(WEIGHT_LIMIT_SETTING, 0)
+    clicks = spark.range(20).selectExpr("id", "int(id % 2) AS label", "string(id % 4) AS device")
+    copies = watch(monkeypatch, onehot, "materialize")
+    weights = onehot.fit_onehot(clicks, ["device"], build_vocabulary(clicks, ["device"]), "id", Descent(1))
+    expected, _ = brute_force.gradient_descent([[no % 4] for no in range(20)], [no % 2 for no in range(20)], 1)
+    assert {int(value or -1): weight for value, weight in tuples(weights, "field_value", "weight")} == pytest.approx(expected)
+    assert not copies
