@@ -75,3 +75,13 @@ def test_appending_keeps_stored_indices_and_ignores_a_repeated_delivery(spark, o
     first = tuples(append_deliveries(monday, output, ["f02"]), "idx", "field_value")
     for delivery in (tuesday, tuesday, monday):
         assert tuples(append_deliveries(delivery, output, ["f02"]), "idx", "field_value") == [*first, (2, "a")]
+
+
+def test_a_large_lookup_answers_all_small_fields_with_one_broadcast_join(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 4_000)
+    fields = [*(f"flag{no}" for no in range(10)), "device"]
+    clicks = spark.range(500).selectExpr("id", *(f"string(id % 2) AS {name}" for name in fields[:-1]), "string(id) AS device")
+    weights = materialize(onehot.feature_pairs(clicks, fields).distinct().withColumn("weight", F.expr("double(field_value)")))
+    scores = score_onehot(clicks, fields, weights, ["id"])
+    assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", physical_plan(scores), re.MULTILINE)) == 1
+    assert tuples(scores, "id", "margin") == [(no, no + 10 * (no % 2)) for no in range(500)]
