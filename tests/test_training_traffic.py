@@ -69,3 +69,13 @@ def test_a_sharded_onehot_fit_stores_its_clicks_only_once(spark, configure, monk
     expected, _ = brute_force.gradient_descent([[no % 4] for no in range(20)], [no % 2 for no in range(20)], 1)
     assert {int(value or -1): weight for value, weight in tuples(weights, "field_value", "weight")} == pytest.approx(expected)
     assert not copies
+
+
+def test_the_sums_of_many_narrow_models_reach_the_driver_once(spark, monkeypatch):
+    examples = spark.range(64).selectExpr("1 AS label", "sequence(id * 512, id * 512 + 511) AS features")
+    with training_set(examples, [View(omit=F.col("features")[no]) for no in range(24)]) as data:
+        collected = watch(monkeypatch, RDD, "collect")
+        sums = data.sums([np.zeros(width + 1) for width in data.widths], presence)
+    for no, (counts,) in enumerate(sums):
+        np.testing.assert_array_equal(counts[1:], np.arange(2**15) % 512 != no)
+    assert len(pickle.dumps(collected)) < 1.1 * sum(counts.nbytes for counts in sums)
