@@ -85,3 +85,17 @@ def test_a_large_lookup_answers_all_small_fields_with_one_broadcast_join(spark,
     scores = score_onehot(clicks, fields, weights, ["id"])
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", physical_plan(scores), re.MULTILINE)) == 1
     assert tuples(scores, "id", "margin") == [(no, no + 10 * (no % 2)) for no in range(500)]
+
+
+def test_a_large_lookup_shuffles_no_answers_with_the_clicks(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 2_000)
+    fields = ["country", "device", "page"]
+    clicks = spark.range(600).selectExpr("id", "string(id % 4) AS country", "string(id) AS device", "string(id DIV 2) AS page")
+    known = onehot.feature_pairs(clicks, fields).distinct().where("field_value <> '3'")
+    lifts = materialize(known.withColumn("lifts", F.expr("array(double(field_no), double(field_value))")))
+    found = onehot.look_up(clicks, fields, lifts, "lifts", ["id"])
+
+    tree = physical_plan(found).split("\n\n")[0]
+    assert tree.index("BroadcastHashJoin") < tree.index("Exchange")
+    values = [(no, field, value) for no in range(600) for field, value in enumerate([no % 4, no, no // 2])]
+    assert tuples(found) == [(no, field, None if value == 3 else [field, value]) for no, field, value in values]
