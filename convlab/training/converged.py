@@ -25,6 +25,8 @@ from convlab.workspace import materialize
 L2_CANDIDATES = (1e-6, 1e-4, 1e-3, 1e-2)
 TUNING_SPLIT = Split(7, {TRAIN: 0.8, VALIDATION: 0.2})
 
+# As a vector, an example takes about six times the room that it takes in a packed block.
+_MAX_VECTORS_PER_TASK = 500_000
 _MAX_ITERATIONS = 500
 # L-BFGS stops once 20 iterations together gain less than this share of the starting loss.
 _TOLERANCE = 1e-3
@@ -70,7 +72,8 @@ def tune_l2(
 
 
 def _as_vectors(examples: DataFrame, width: int, *carried: str) -> DataFrame:
-    return materialize(with_vectors(even_partitions(examples.select("label", "features", *carried)), width))
+    rows = even_partitions(examples.select("label", "features", *carried), max_rows=_MAX_VECTORS_PER_TASK)
+    return materialize(with_vectors(rows, width))
 
 
 def _solve(vectors: DataFrame, l2: float) -> DataFrame:

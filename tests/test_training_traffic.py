@@ -79,3 +79,12 @@ def test_the_sums_of_many_narrow_models_reach_the_driver_once(spark, monkeypatch
     for no, (counts,) in enumerate(sums):
         np.testing.assert_array_equal(counts[1:], np.arange(2**15) % 512 != no)
     assert len(pickle.dumps(collected)) < 1.1 * sum(counts.nbytes for counts in sums)
+
+
+def test_a_task_reads_a_bounded_number_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(converged, "_MAX_VECTORS_PER_TASK", 100)
+    stored = watch(monkeypatch, converged, "materialize")
+    examples = spark.range(0, 600, numPartitions=1).selectExpr("int(id % 3 = 0) AS label", "array(int(id % 2)) AS features")
+    converged.fit_converged(examples, width=2)
+    (vectors,) = stored
+    assert [rows for _, rows in vectors.groupBy(F.spark_partition_id()).count().collect()] == [100] * 6
