@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from convlab.llm.kernels import offsets_of
+from convlab.llm.repeats import removal
 from convlab.llm.repeats.index import Passages, RunLengthIndex, sort_suffixes
 from convlab.llm.repeats.removal import remove_repeats
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, runs_of
@@ -61,5 +62,23 @@ def test_removed_bytes_are_those_of_a_brute_force(spark, min_bytes, shard_bytes)
     assert in_order(found) == in_order(brute_force(rows, min_bytes))
 
 
+def test_cutting_again_reads_only_the_documents_with_crowded_anchors(spark, monkeypatch):
+    rng = random.Random(15)
+    base = rng.choices("abcdefgh", k=120)
+    texts = ["".join(edited(rng, base, 3, "xyz")) for _ in range(40)]
+    rows = list(enumerate([*texts, *("".join(rng.choices("klmnopqr", k=120)) for _ in range(100))]))
+    sizes, real_cut = [], removal._cut_passages
+
+    def counting_cut(texts, *arguments):
+        sizes.append(texts.count())
+        return real_cut(texts, *arguments)
+
+    monkeypatch.setattr(removal, "_cut_passages", counting_cut)
+    result = remove_repeats(frame(spark, rows), 24, 1).collect()
+    found = ((r.doc_id, r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for r in result)
+    assert in_order(found) == in_order(brute_force(rows, 24))
+    assert sizes[0] == 140 and 0 < max(sizes[1:]) <= 40
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
