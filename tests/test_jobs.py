@@ -97,7 +97,7 @@ def test_the_enriched_log_has_32_fields_on_every_line(spark, output):
     responses = table(spark, "app_lookups", [response(n, *entry) for n, entry in enumerate(bodies.items())])
     exports.export_enriched_log(lines, responses, output)
 
-    assert tuples(spark.read.text(output.latest().location("records"))) == [
+    assert tuples(spark.read.text(output.latest().location("text"))) == [
         (record("1", app_id="a") + "\t4+\tUSD\t4.0\t6014\tGames\tFree\t120",),
         (record("0", app_id="b") + "\t4+\tUSD\t4.5\t6014\tCa fé s\tFree\t120",),
     ]

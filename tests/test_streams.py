@@ -23,10 +23,11 @@ def stop_after_the_next_commit(monkeypatch):
     """The worst moment to stop: the output has the batch, but Spark has not noted that and will repeat it."""
     real_write = files.write_text
 
-    def write_and_stop(*arguments):
-        real_write(*arguments)
-        monkeypatch.setattr(files, "write_text", real_write)
-        raise InterruptedError
+    def write_and_stop(spark, location, text, **options):
+        real_write(spark, location, text, **options)
+        if location.endswith("/_COMMITTED"):
+            monkeypatch.setattr(files, "write_text", real_write)
+            raise InterruptedError
 
     monkeypatch.setattr(files, "write_text", write_and_stop)
     return pytest.raises(Exception, match="InterruptedError")
