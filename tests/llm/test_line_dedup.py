@@ -119,7 +119,7 @@ def test_the_pairs_in_a_family_of_variants_are_never_listed(spark):
     rng = random.Random(8)
     start, end = ("".join(rng.choices("abcdé😀 ", k=35)) for _ in range(2))
     middles = ["".join(rng.choices("0123456789ABCDEF", k=12)) for _ in range(200)]
-    middles += ["".join(edited(rng, middle, 3, "xy")) for middle in middles[100:140]]
+    middles += ["x" + middle[:5] + "y" + middle[7:] for middle in middles[100:140]]
     rows = [(no, start + middle + end) for no, middle in enumerate(middles)]
     sizes = []
 
