@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlab.functions.hashing import seeded_draw
-from convlab.operators.onehot import FEATURE, by_field, copies, feature_pairs, look_up
+from convlab.operators.onehot import FEATURE, by_field, copies, feature_pairs, look_up_by_size
 from convlab.operators.sampling import is_install
 from convlab.sources.outputs import Version
 from convlab.training.passes import task_count
@@ -54,10 +54,11 @@ class InstallForest:
             F.lit(1).alias("copies"),
             array_to_vector(F.array_repeat(F.lit(0.0), len(fields) + 1)).alias("features"),
         )
-        encoded = _encode(folded, fields, lifts, [key, "label"])
-        examples = materialize(encoded.unionByName(neutral, allowMissingColumns=True))
+        examples = _encode(folded, fields, lifts, [key, "label"]).unionByName(neutral, allowMissingColumns=True)
+        # Counting the keys in their place saves storing the examples twice.
+        keys = clicks.select(key, "label").distinct().unionByName(neutral, allowMissingColumns=True)
         # Bagging draws by position, so a fixed layout makes the forest depend on the training clicks alone.
-        ordered = examples.repartition(task_count(examples, trees), key).sortWithinPartitions(key)
+        ordered = examples.repartition(task_count(keys, trees), key).sortWithinPartitions(key)
         # A regression tree on labels 0 and 1 has install rates for leaves, even if only one label occurs.
         learner = RandomForestRegressor(
             weightCol="copies", numTrees=trees, maxDepth=depth, minInstancesPerNode=50, seed=seed
@@ -89,7 +90,7 @@ def _lift_without(fold: int, rate: float) -> Column:
 def _encode(clicks: DataFrame, fields: Sequence[str], lifts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each field's lift, 0 for an unseen value, and their sum, which hands the trees the additive part."""
     grouped = (
-        look_up(clicks, fields, lifts, "lifts", [*keep, "fold"])
+        look_up_by_size(clicks, fields, lifts, "lifts", [*keep, "fold"])
         .withColumn("lift", F.coalesce(F.col("lifts")[F.col("fold")], F.lit(0.0)))
         .groupBy(*keep)
         .agg(copies(fields).alias("copies"), by_field("lift", fields).alias("lifts"))

@@ -9,7 +9,7 @@ from convlab.operators.joins import BROADCAST_LIMIT_SETTING
 from convlab.operators.scoring import score_onehot
 from convlab.plans.vocabulary import append_deliveries
 from convlab.queries.onehot import onehot_encode, onehot_vocabulary, vocabulary_daily_append
-from convlab.workspace import materialize, store
+from convlab.workspace import materialize, store, store
 from tests import brute_force
 from tests.builders import NOON, click, read_rows, table, tuples
 from tests.query_plans import physical_plan
@@ -99,3 +99,17 @@ def test_a_large_lookup_shuffles_no_answers_with_the_clicks(spark, configure):
     assert tree.index("BroadcastHashJoin") < tree.index("Exchange")
     values = [(no, field, value) for no in range(600) for field, value in enumerate([no % 4, no, no // 2])]
     assert tuples(found) == [(no, field, None if value == 3 else [field, value]) for no, field, value in values]
+
+
+def test_a_lookup_by_size_keeps_the_small_fields_out_of_the_shuffle(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 2_000)
+    fields = ["device", "country", "page"]
+    clicks = store(spark.range(600).selectExpr("id", "string(id) device", "string(id % 4) country", "string(id DIV 2) page"))
+    known = onehot.feature_pairs(clicks, fields).distinct().where("field_value <> '3'")
+    lifts = materialize(known.withColumn("lifts", F.expr("array(double(field_no), double(field_value))")))
+    found = onehot.look_up_by_size(clicks, fields, lifts, "lifts", ["id"])
+
+    scans = sorted(re.findall(r"ReadSchema: struct<(.*)>", physical_plan(found)))
+    assert scans == ["id:bigint,country:string", "id:bigint,device:string,page:string"]
+    values = [(no, field, value) for no in range(600) for field, value in enumerate([no, no % 4, no // 2])]
+    assert tuples(found) == [(no, field, None if value == 3 else [field, value]) for no, field, value in values]

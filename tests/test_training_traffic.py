@@ -8,7 +8,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from convlab.operators.onehot import build_vocabulary
-from convlab.training import converged, descent, onehot, sharded
+from convlab.training import converged, descent, forest, onehot, sharded
 from convlab.training.blocks import presence, residual
 from convlab.training.passes import WEIGHT_LIMIT_SETTING, View, training_set
 from convlab.training.rule import Descent
@@ -88,3 +88,10 @@ def test_a_task_reads_a_bounded_number_of_vectors(spark, monkeypatch):
     converged.fit_converged(examples, width=2)
     (vectors,) = stored
     assert [rows for _, rows in vectors.groupBy(F.spark_partition_id()).count().collect()] == [100] * 6
+
+
+def test_a_forest_stores_its_encoded_clicks_only_once(spark, monkeypatch):
+    clicks = spark.range(200).selectExpr("id", "int(id % 2) AS label", "string(id % 4) AS device")
+    stored = watch(monkeypatch, forest, "materialize")
+    forest.InstallForest.fit(clicks, ["device"], "id", trees=2, depth=1)
+    assert [rows.count() for rows in stored if "features" in rows.columns] == [201]
