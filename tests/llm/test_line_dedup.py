@@ -8,6 +8,7 @@ from convlab.llm.edit_distance import bounded_distance, is_within, last_bytes
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
 from convlab.workspace import store
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
+from tests.query_plans import physical_plan
 
 
 def distance(a, b):
@@ -132,6 +133,44 @@ def test_the_pairs_in_a_family_of_variants_are_never_listed(spark):
     assert max(sizes) < 5 * len(rows)
 
 
+def test_variants_that_share_neither_end_are_a_family_too(spark):
+    rng = random.Random(9)
+    middle = "".join(rng.choices("abcdé😀 ", k=60))
+    lines = [middle.join("".join(rng.choices("0123456789ABCDEF", k=24)) for _ in range(2)) for _ in range(200)]
+    lines += ["x" + line[:50] + line[51:] + "y" for line in lines[100:140]]
+    sizes = []
+
+    def keep(rows):
+        sizes.append((stored := store(rows)).count())
+        return stored
+
+    rows = spark.createDataFrame(list(enumerate(lines)), "place int, line string")
+    assert {row.place for row in long_lines.close_to_an_earlier_line(rows, 20, 60, keep).collect()} == set(range(200, 240))
+    assert max(sizes) < 5 * len(lines)
+
+
+def test_grams_are_cut_by_compiled_code(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "sha2(string(id), 256) AS line", "64 AS length")
+    grams = long_lines.Grams(20, 60)
+    for rows, starts in ((grams.probes(lines), range(0, 52, 3)), (grams.entries(lines), [n for n in range(64) if n % 16 < 3])):
+        assert "lambdafunction" not in physical_plan(rows)
+        assert sorted(row.start for row in rows.collect()) == sorted([*starts] * 3)
+
+
+def test_hot_and_repeated_grams_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(long_lines, "_MIN_SAMPLED_ENTRIES", 6)
+    monkeypatch.setattr(long_lines, "_MERGED_LENGTH", 90)
+    rng = random.Random(10)
+    bases = [*("".join(rng.choices("abcdé😀 ", k=length)) for length in (70, 90, 140)), "la la " * 20, "ab" * 45]
+    lines = sorted({"".join(edited(rng, base, rng.randrange(len(base) // 12), "abé")) for base in bases for _ in range(20)})
+    rows = list(enumerate(rng.sample(lines, len(lines))))
+    found = long_lines.close_to_an_earlier_line(spark.createDataFrame(rows, "place int, line string"), 20, 60, store)
+    expected = {place for place, *_, near in brute_force(rows, 2, 60) if near}
+    assert {row.place for row in found.collect()} == expected
+    assert 30 < len(expected) < len(rows) - len(bases)
+
+
 def test_lines_that_crowd_under_one_segment_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CROWD", 12)
     rng = random.Random(4)
