@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from convlab.llm import line_dedup, long_lines
-from convlab.llm.edit_distance import bounded_distance, is_within, last_bytes
+from convlab.llm.edit_distance import bounded_distance, is_within, is_within_piecewise, last_bytes
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
 from convlab.workspace import store
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
@@ -81,6 +81,18 @@ def test_a_bound_of_any_size_agrees_with_the_full_table(spark):
     assert rows.where(is_within(F.col("a"), F.col("b"), F.col("bound")) == F.col("close")).count() == len(cases)
 
 
+def test_pieces_prove_reworded_texts_close_but_never_distant_ones(spark):
+    rng, cases = random.Random(11), []
+    for count in (1, 12, 60, 250, 300):
+        words = prose(rng, count)
+        a, b = " ".join(words), " ".join(rng.choice(["", "é😀"]) if no % 25 == 0 else w for no, w in enumerate(words))
+        edits = distance(a, b)
+        cases += [(a, b, edits, True), (b, a, edits, True), (a, b, edits - 1, False), (a, "#" * len(a), 0, False)]
+    columns = F.col("a"), F.col("b"), F.col("bound")
+    rows = spark.createDataFrame(cases, "a string, b string, bound int, close boolean")
+    assert rows.select(is_within_piecewise(*columns), is_within(*columns)).collect() == [(close,) * 2 for *_, close in cases]
+
+
 def test_grams_are_cut_from_one_byte_per_character(spark):
     lines = ["", "plain", "é", "aé€😀\x00\x7f\x80ÿ\u0085z😀😀", "日本語の文"]
     found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", last_bytes(F.col("line")))
