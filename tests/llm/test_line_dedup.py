@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from convlab.llm import line_dedup, long_lines
 from convlab.llm.edit_distance import bounded_distance, is_within, is_within_piecewise, last_bytes
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
+from convlab.operators.joins import BROADCAST_LIMIT_SETTING
 from convlab.workspace import store
 from tests.llm.corpora import ODD_ROWS, edited, frame, in_order, prose
 from tests.query_plans import physical_plan
@@ -161,6 +162,33 @@ def test_variants_that_share_neither_end_are_a_family_too(spark):
     assert max(sizes) < 5 * len(lines)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_bitmaps_pick_exactly_the_listed_lines(spark, configure, broadcast_bytes):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    every = [start + no for start in (0, 2**15 - 10, 2**33, 2**40) for no in range(20)]
+    chosen = every[:60:3]
+    lines, ids = (spark.createDataFrame([(no,) for no in nos], "line_id long") for nos in (every, chosen * 2))
+    for listed in (True, False):
+        picked = long_lines._picked(lines, ids, store, listed).collect()
+        assert sorted(row.line_id for row in picked) == [no for no in every if (no in chosen) == listed]
+
+
+def test_no_table_with_a_row_per_line_is_broadcast(spark, monkeypatch):
+    rng, sizes, broadcast = random.Random(12), [], F.broadcast
+    lines = ["".join(rng.choices("abcdefgh ", k=80)) for _ in range(300)]
+    rows = list(enumerate(lines + [line[:40] + "#" + line[41:] for line in lines]))
+
+    def counting_broadcast(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counting_broadcast)
+    found = long_lines.close_to_an_earlier_line(spark.createDataFrame(rows, "place int, line string"), 20, 60, store)
+    assert {row.place for row in found.collect()} == set(range(300, 600))
+    assert max(sizes) < 10
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_grams_are_cut_by_compiled_code(spark):
     lines = spark.range(3).selectExpr("id AS line_id", "sha2(string(id), 256) AS line", "64 AS length")
     grams = long_lines.Grams(20, 60)

@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import numpy as np
@@ -59,6 +60,13 @@ def test_frequent_words_have_vectors_of_their_own_and_all_words_count_as_distinc
     assert pool(pa.array([rare]), vectors)[0, -2] == 1
 
 
+def test_only_the_learned_half_of_the_word_vectors_is_shipped(spark, rows):
+    shipped = pickle.dumps(learn_word_vectors(frame(spark, rows)))
+    table = pickle.loads(shipped).table
+    assert len(shipped) < 0.55 * table.nbytes
+    np.testing.assert_array_equal(np.linalg.norm(np.hsplit(table, 2)[0], axis=1), 1)
+
+
 def test_probabilities_are_calibrated_on_noisy_labels():
     rng = np.random.default_rng(11)
     features = rng.normal(size=(12_000, 20))
