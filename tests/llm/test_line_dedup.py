@@ -239,3 +239,24 @@ def test_dropping_keeps_other_columns_and_settles_ties(spark):
 
 def test_an_empty_table(spark):
     assert deduplicate_lines(frame(spark, [])).collect() == []
+
+
+def test_the_driver_plans_each_step_once_and_no_more_scans_for_more_ranges(spark, monkeypatch):
+    rng = random.Random(13)
+    lines = ["".join(rng.choices("abcdefgh ", k=length)) for length in range(420, 720, 5)]
+    rows = spark.createDataFrame(list(enumerate(lines + [f"#{line}#" for line in lines])), "place int, line string")
+
+    def plans_with(range_characters):
+        plans = []
+
+        def keep(table):
+            plans.append(physical_plan(table))
+            return store(table)
+
+        monkeypatch.setattr(long_lines, "_MIN_RANGE_CHARACTERS", range_characters)
+        assert {row.place for row in long_lines.close_to_an_earlier_line(rows, 20, 60, keep).collect()} == set(range(60, 120))
+        return plans
+
+    one_range, four_ranges = plans_with(100_000), plans_with(18_000)
+    assert max(plan.count("Scan parquet") for plan in four_ranges) == max(plan.count("Scan parquet") for plan in one_range) > 0
+    assert not any("AdaptiveSparkPlan" in plan for plan in four_ranges[1:])
