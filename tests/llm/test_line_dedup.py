@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from convlab.llm import line_dedup, long_lines
-from convlab.llm.edit_distance import bounded_distance, is_within, is_within_piecewise, last_bytes
+from convlab.llm.edit_distance import bounded_distance, class_counts, is_within, is_within_piecewise, last_bytes, least_edits
 from convlab.llm.line_dedup import Segments, deduplicate_lines, drop_repeated_lines
 from convlab.operators.joins import BROADCAST_LIMIT_SETTING
 from convlab.workspace import store
@@ -260,3 +260,21 @@ def test_the_driver_plans_each_step_once_and_no_more_scans_for_more_ranges(spark
     one_range, four_ranges = plans_with(100_000), plans_with(18_000)
     assert max(plan.count("Scan parquet") for plan in four_ranges) == max(plan.count("Scan parquet") for plan in one_range) > 0
     assert not any("AdaptiveSparkPlan" in plan for plan in four_ranges[1:])
+
+
+def test_counts_of_characters_never_claim_more_edits_than_there_are(spark):
+    rng, letters = random.Random(14), "abq\x00\\ é😀日"
+    bases = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(300)]
+    pairs = [("a" * 9, "b" * 7), *((base, "".join(edited(rng, base, rng.randrange(9), letters))) for base in bases)]
+    bound = least_edits(class_counts(F.col("a")), class_counts(F.col("b")))
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", bound).collect()
+    assert all(abs(len(a) - len(b)) <= least <= distance(a, b) for a, b, least in found)
+    assert ("a" * 9, "b" * 7, 9) in found
+
+
+def test_lines_of_a_family_with_unlike_characters_are_spared_their_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "is_within", lambda a, b, _: F.raise_error(F.concat(a, b)).cast("boolean"))
+    rows = [(no, no, 300, "buy " * 25 + letter * 200) for no, letter in enumerate("abcdefghijkl")]
+    lines = store(spark.createDataFrame(rows, "line_id long, place int, length int, line string"))
+    family = lines.select("line_id", F.lit(-1).cast("bigint").alias("family"))
+    assert long_lines._verified_in_families(family, lines, family, long_lines.Grams(20, 60), store).collect() == []
